@@ -53,11 +53,14 @@ def lookup_join(
     ``big`` is never shuffled.  Otherwise both sides shuffle on the keys plus a
     salt: each ``big`` row gets one deterministic salt from a hash of all its
     columns and ``small`` is replicated once per salt, which keeps the result
-    identical and splits hot keys.  ``how`` is ``left`` or ``inner``.
+    identical and splits hot keys.  ``how`` is ``left`` or ``inner``; a
+    ``left_semi`` or ``left_anti`` join beyond the bound is a plain shuffle join.
     """
     keys = list(keys)
     if fits_broadcast(small, small_rows):
         return big.join(F.broadcast(small), keys, how)
+    if how in ("left_semi", "left_anti"):
+        return big.join(small, keys, how)
     buckets = _conf_int(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
     salted_big = big.withColumn("_salt", salt.cast("int"))

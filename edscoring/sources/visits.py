@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from edscoring.schema import VISITS_REQUIRED, VISITS_SCHEMA
 from edscoring.sources.tables import table_path
@@ -12,3 +17,89 @@ from edscoring.sources.tables import table_path
 def read_visits(spark: SparkSession, root: str, name: str = "ed_visits") -> DataFrame:
     """Read discharge records with the declared schema (no footer inference)."""
     return spark.read.schema(VISITS_SCHEMA).parquet(table_path(root, name))
+
+
+class SchemaMismatchError(ValueError):
+    """Input files do not have the declared visit columns and types."""
+
+
+def check_visit_schema(found: T.StructType) -> None:
+    """Fail unless every declared visit column is present with its declared type."""
+    have = {f.name: f.dataType for f in found.fields}
+    problems = []
+    for field in VISITS_SCHEMA.fields:
+        if field.name not in have:
+            problems.append(f"missing {field.name}")
+        elif have[field.name] != field.dataType:
+            problems.append(f"{field.name} is {have[field.name].simpleString()}, not {field.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatchError("; ".join(problems))
+
+
+SOURCE_COL = "source"
+"""Partition column of the visits table: a digest of the file a row came from."""
+
+_SOURCE_RE = re.compile(rf"/{SOURCE_COL}=([0-9a-f]+)/")
+
+
+def _required(df: DataFrame) -> DataFrame:
+    """Fail the job on a NULL in a column that valid files always fill."""
+    cols = []
+    for c in df.columns:
+        if c in VISITS_REQUIRED:
+            cols.append(
+                F.when(F.col(c).isNull(), F.raise_error(F.lit(f"visit file without {c}"))).otherwise(F.col(c)).alias(c)
+            )
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def ingested_sources(spark: SparkSession, table: str) -> set[str]:
+    """Digests of the files already in the visits table, from its file listing alone."""
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return set()
+    return {m.group(1) for f in files if (m := _SOURCE_RE.search(f))}
+
+
+EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
+"""``file:///x`` and ``file:/x`` name the same file; digests use the short form."""
+
+
+def file_digest(path: str) -> str:
+    """Digest of a file path as Spark lists it."""
+    return hashlib.sha1(re.sub(EMPTY_AUTHORITY, r"\1:/", path).encode("utf-8")).hexdigest()
+
+
+def file_digest_col():
+    """The same digest computed from each row's own file path."""
+    return F.sha1(F.regexp_replace(F.col("_metadata.file_path"), EMPTY_AUTHORITY, "$1:/"))
+
+
+def ingest_visits(spark: SparkSession, source: str, table: str) -> int:
+    """Append the files under ``source`` not yet in the visits table at ``table``.
+
+    The files must carry every declared column with its declared type; the
+    rows are read with the declared schema and stored unchanged, partitioned
+    by a digest of their file, so a rerun over the same files appends
+    nothing.  Returns the number of files appended.
+    """
+    probe = spark.read.parquet(source)
+    check_visit_schema(probe.schema)
+    done = ingested_sources(spark, table)
+    new_files = [f for f in probe.inputFiles() if file_digest(f) not in done]
+    if not new_files:
+        return 0
+    for f in new_files:
+        check_visit_schema(spark.read.parquet(f).schema)
+    rows = spark.read.schema(VISITS_SCHEMA).parquet(*new_files)
+    tagged = _required(rows).withColumn(SOURCE_COL, file_digest_col())
+    tagged.write.mode("append").partitionBy(SOURCE_COL).parquet(table)
+    return len(new_files)
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The visits table without its file digest."""
+    return spark.read.parquet(table).select(*[f.name for f in VISITS_SCHEMA.fields])

@@ -85,7 +85,9 @@ def prefix_matches(
 
     Catalyst cannot hash a ``startswith`` condition, so instead of a nested
     loop over codes x patterns each distinct code is exploded into its
-    prefixes and equi-joined to the patterns.  Returns the distinct non-NULL
+    prefixes and equi-joined to the patterns.  Both sides are per distinct
+    code and per pattern, so neither grows with the fact table; Catalyst and
+    adaptive execution pick the join strategy from their sizes.  Returns the distinct non-NULL
     codes of ``codes`` (as ``code_col``), the prefix length ``_plen`` and every
     column of ``patterns``; codes without a match are absent.
     """
@@ -97,6 +99,4 @@ def prefix_matches(
         F.posexplode(prefixes_of(F.col(code_col))).alias("_plen", "_prefix"),
     )
     keyed = patterns.withColumnRenamed(pattern_col, "_prefix")
-    return lookup_join(exploded, keyed, ["_prefix"], "inner").withColumnRenamed(
-        "_prefix", pattern_col
-    )
+    return exploded.join(keyed, "_prefix", "inner").withColumnRenamed("_prefix", pattern_col)

@@ -9,7 +9,9 @@ match yields a row, and the key check then reports the code.
 Prefix conditions cannot be hashed, so both prefix joins explode each
 distinct code into its prefixes and equi-join them
 (:func:`edscoring.operators.joins.prefix_matches`); nothing is ever compared
-pairwise.
+pairwise.  Every join here is between reference tables (catalog, rules,
+weights, prefixes), whose size does not depend on visit volume, so the
+strategy is left to Catalyst and adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edscoring.functions.columns import score_lit
-from edscoring.operators.joins import lookup_join, prefix_matches
+from edscoring.operators.joins import prefix_matches
 from edscoring.operators.scoring import conform_scores
 from edscoring.schema import FLAGS, SCORE
 
@@ -60,7 +62,7 @@ def apply_recode(codes: DataFrame, rules: DataFrame, code_col: str = "dx") -> Da
     whole = F.col("_plen") == F.length(F.col(code_col))
     keep = (F.col("startswith") == PREFIX_RULE) | ((F.col("startswith") == EXACT_RULE) & whole)
     matches = pairs.where(keep).select(code_col, "target")
-    return lookup_join(codes, matches, [code_col], "left")
+    return codes.join(matches, code_col, "left")
 
 
 def attach_weights(recoded: DataFrame, weights: DataFrame) -> DataFrame:
@@ -70,14 +72,14 @@ def attach_weights(recoded: DataFrame, weights: DataFrame) -> DataFrame:
         *[F.col(x) for x in ("xed1", "xed2", "xed3", "xed4")],
         F.lit(True).alias("_weighted"),
     )
-    return lookup_join(recoded, side, ["target"], "left")
+    return recoded.join(side, "target", "left")
 
 
 def attach_special_flags(recoded: DataFrame, flags: DataFrame) -> DataFrame:
     """Left-join every flag group whose prefix starts ``target``; flags stay NULL without one."""
     groups = flags.select(F.col("dx").alias("_flag_prefix"), *FLAGS)
     pairs = prefix_matches(recoded, "target", groups, "_flag_prefix").drop("_plen", "_flag_prefix")
-    return lookup_join(recoded, pairs, ["target"], "left")
+    return recoded.join(pairs, "target", "left")
 
 
 def expand_rules(catalog: DataFrame, rules: DataFrame, weights: DataFrame, special: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ is not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,15 @@ DEFAULTS = {c: (1 if c == "unc" else 0) for c in SCORES}
 """Score of a visit whose code is not in the set: unclassified."""
 
 
-def conform_scores(df: DataFrame, reject_null_dx: bool = True) -> DataFrame:
-    """Order and type the 12 score-set columns; optionally fail on a NULL code."""
+def conform_scores(df: DataFrame, reject_null_dx: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Order and type the 12 score-set columns; optionally fail on a NULL code.
+
+    Columns named in ``keep`` are passed through unchanged in front.
+    """
     dx = F.col("dx").cast("string")
     if reject_null_dx:
         dx = F.when(dx.isNull(), F.raise_error(F.lit("score set has a NULL dx"))).otherwise(dx)
-    cols = [dx.alias("dx")]
+    cols = [F.col(c) for c in keep] + [dx.alias("dx")]
     cols += [F.col(c).cast("string").alias(c) for c in ("dxname", "dxshort")]
     cols += [F.col(c).cast(SCORE).alias(c) for c in SCORES]
     return df.select(*cols)

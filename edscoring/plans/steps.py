@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edscoring.functions.columns import normalize_dx as normalized
-from edscoring.operators import audit, checks, rules
+from edscoring.operators import audit, checks, rules, scoring
 from edscoring.plans import builds, common
-from edscoring.session import run_folder
+from edscoring.session import run_folder, table_name
 from edscoring.sources.score_files import load_scores as read_score_csv
-from edscoring.sources.sinks import export_scores
+from edscoring.sources.score_files import parse_score_lines
+from edscoring.sources.sinks import export_scores, materialize_table, publish_view, read_exported
 from edscoring.sources.tables import read_table
 
 ICD10_PAIR = (builds.icd10_2015_set, builds.icd10_2017_set)
@@ -119,3 +120,76 @@ def load_scores(spark: SparkSession, root: str) -> DataFrame:
     """The ICD-9 2015 revision exported as a CSV file and loaded back through the CSV reader."""
     folder = export_scores(builds.icd9_2015_set(spark, root), run_folder(spark, "icd9_2015_csv"))
     return read_score_csv(spark, folder)
+
+
+def extract_icd9_2009(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sheet 4 mapped to the 12-column layout, before any key check."""
+    return builds.icd9_2009_set(spark, root)
+
+
+def extract_icd9_2015(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sheet 3 mapped to the 12-column layout, before any key check."""
+    return builds.icd9_2015_set(spark, root)
+
+
+def extract_icd10_2015(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sheet 5 mapped to the 12-column layout, before any key check."""
+    return builds.icd10_2015_set(spark, root)
+
+
+def standardize_icd9_patch(spark: SparkSession, root: str) -> DataFrame:
+    """The ICD-9 patch with its numbered weights renamed, names NULL and ``unc`` 0."""
+    return builds.icd9_2017_set(spark, root)
+
+
+def standardize_icd10_patch(spark: SparkSession, root: str) -> DataFrame:
+    """The ICD-10 patch in the 12-column layout, names NULL and ``unc`` 0."""
+    return builds.icd10_2017_set(spark, root)
+
+
+def build_score_set(spark: SparkSession, root: str) -> DataFrame:
+    """The rule expansion over the newer catalog, unchecked: overlapping rules show as repeated codes."""
+    return builds.icd9_2000_set(spark, root, builds.NEW_CATALOG)
+
+
+def conform_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every published score file's rows typed and ordered, with the file name; a NULL code fails."""
+    parsed = parse_score_lines(common.score_files(spark, root))
+    return scoring.conform_scores(parsed, keep=["file_name"])
+
+
+def changed_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes behind the strict ICD-9 2000 to 2009 audit counters, one flag per kind of change."""
+    return audit.changed_codes(builds.icd9_2000_set(spark, root), builds.icd9_2009_set(spark, root), "strict")
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated (revision, code) keys across all six revisions as built."""
+    union = None
+    for name, build in builds.REVISIONS.items():
+        part = build(spark, root).withColumn("score_set", F.lit(name))
+        union = part if union is None else union.unionByName(part)
+    return checks.check_primary_key(union, ["score_set", "dx"])
+
+
+def export_scores_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The sparse ICD-9 2017 set written as one headed CSV file and read back with line numbers."""
+    folder = export_scores(builds.icd9_2017_set(spark, root), run_folder(spark, "icd9_2017_csv"))
+    return read_exported(spark, folder)
+
+
+def materialize_score_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ICD-9 2015 set key-checked and stored as a catalog table, read back from the table."""
+    name = table_name("icd9_2015_checked")
+    return materialize_table(builds.icd9_2015_set(spark, root), name, run_folder(spark, name), key="dx")
+
+
+def publish_scored_view(spark: SparkSession, root: str) -> DataFrame:
+    """Visits scored against the ICD-10 2015 file, exposed as a view and queried through SQL."""
+    scores, rows = common.checked_score_file(spark, root, common.ICD10_FILE)
+    scored = scoring.score_visits(common.visits(spark, root), scores, scores_rows=rows)
+    publish_view(scored, "scored_visits_view")
+    return spark.sql(
+        "SELECT facility_id, count(*) AS visits, sum(noner) AS noner, sum(unc) AS unc "
+        "FROM scored_visits_view GROUP BY facility_id"
+    )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edscoring.functions.columns import score_lit
+from edscoring.functions.columns import normalize_dx, score_lit
 from edscoring.operators.joins import lookup_join
 from edscoring.schema import SCORE, SCORE_SET_COLUMNS, SCORES
 
@@ -124,5 +124,31 @@ def unmatched_code_counts(visits: DataFrame, scores: DataFrame) -> DataFrame:
     return joined.where(F.col("_listed").isNull()).select(F.col("_score_dx").alias("dx"), "visits")
 
 
+def secondary_code_counts(visits: DataFrame, scores: DataFrame, scores_rows: int | None = None) -> DataFrame:
+    """Per visit: secondary codes sent, how many the score set lists, and how many it classifies.
+
+    ``visits`` holds one row per ``visit_id`` (see :func:`latest_visits`).
+    Each code of ``other_dx`` is matched after removing its periods; a code is
+    classified when its row's ``unc`` is not 1 (a NULL ``unc`` counts as 1).
+    Visits without secondary codes keep a row with zero counts.  The codes are
+    exploded next to their visit and looked up in the (size-checked,
+    broadcast) score set, so the count per visit runs on the partitioning
+    the visits already have.
+    """
+    codes = visits.select("visit_id", "facility_id", F.explode_outer("other_dx").alias("_code"))
+    keyed = codes.withColumn("_score_dx", normalize_dx(F.col("_code")))
+    side = scores.select(
+        F.col("dx").alias("_score_dx"),
+        F.lit(True).alias("_listed"),
+        (F.coalesce(F.col("unc"), score_lit(1)) != score_lit(1)).alias("_classified"),
+    )
+    joined = lookup_join(keyed, side, ["_score_dx"], "left", small_rows=scores_rows)
+    return joined.groupBy("visit_id", "facility_id").agg(
+        F.count("_code").alias("secondary_codes"),
+        F.count(F.when(F.col("_listed"), 1)).alias("secondary_listed"),
+        F.count(F.when(F.col("_classified"), 1)).alias("secondary_classified"),
+    )
+
+
 def score_set_columns(df: DataFrame) -> DataFrame:
     return df.select(*SCORE_SET_COLUMNS)

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edscoring.functions.columns import utc_date
+from edscoring.functions.columns import MICROS_PER_HOUR, utc_date
 from edscoring.operators.joins import lookup_join
 from edscoring.schema import SCORE, SCORE_SUM, SCORES
 
 TOP_K = 10
 FREQUENT_VISITS = 4
 LATE_AFTER_HOURS = 24
+REVISIT_HOURS = 72
 
 
 def class_totals(scored: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -185,3 +186,46 @@ def frequent_codes(visits: DataFrame, total: int, support: float = 0.01) -> Data
     return counts.where(F.col("n") >= F.lit(support * total)).select(
         "dx", F.col("n").cast("double").alias("est_visits")
     )
+
+
+def revisits(scored: DataFrame, hours: int = REVISIT_HOURS) -> DataFrame:
+    """Each visit whose patient comes back within ``hours``, paired with that return visit.
+
+    A patient's visits are ordered by (``discharge_at``, ``visit_id``) and a
+    visit's return is the next one in that order, kept when it is at most
+    ``hours`` later.  Visits without a patient are skipped.  Columns: the
+    patient, both visits (id, facility, discharge time), ``hours_to_return``
+    and the nine scores of each as ``first_<score>`` and ``return_<score>``.
+
+    The next visit is found with ``lead`` over windows keyed by patient and a
+    time bucket ``hours`` wide, so one patient with very many visits still
+    spreads over many tasks.  A return is in the same bucket or the next one,
+    so every visit is also sent, as a copy, to the bucket before its own; the
+    copies sort after that bucket's own visits, and the last own visit's
+    ``lead`` is then the first visit of the next bucket.  That is one shuffle
+    of twice the rows, with no join and no pairing beyond one neighbour.
+    """
+    span = hours * MICROS_PER_HOUR
+    fields = ["visit_id", "facility_id", "discharge_at", *SCORES]
+    bucket = F.floor(F.unix_micros(F.col("discharge_at")) / F.lit(span))
+    copies = scored.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", *fields, F.explode(F.array(F.lit(0), F.lit(1))).alias("_copy")
+    )
+    placed = copies.withColumn("_bucket", bucket - F.col("_copy"))
+    visit = F.struct(F.col("discharge_at").alias("at"), *[F.col(c) for c in fields if c != "discharge_at"])
+    w = Window.partitionBy("patient_id", "_bucket").orderBy("discharge_at", "visit_id")
+    with_next = placed.withColumn("_return", F.lead(visit, 1).over(w)).where(F.col("_copy") == 0)
+    gap = F.unix_micros(F.col("_return.at")) - F.unix_micros(F.col("discharge_at"))
+    within = with_next.where(F.col("_return").isNotNull() & (gap <= F.lit(span)))
+    return within.select(
+        "patient_id",
+        "visit_id",
+        "facility_id",
+        "discharge_at",
+        F.col("_return.visit_id").alias("return_visit_id"),
+        F.col("_return.facility_id").alias("return_facility_id"),
+        F.col("_return.at").alias("return_discharge_at"),
+        (gap / F.lit(MICROS_PER_HOUR)).cast("double").alias("hours_to_return"),
+        *[F.col(c).alias(f"first_{c}") for c in SCORES],
+        *[F.col(f"_return.{c}").alias(f"return_{c}") for c in SCORES],
+    )

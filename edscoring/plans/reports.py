@@ -52,6 +52,27 @@ def facility_month_class_shares(spark: SparkSession, root: str, file_name: str =
     return summaries.class_shares(scored, ["facility_id", C.utc_month(F.col("discharge_at")).alias("month")])
 
 
+def facility_payer_month_class_totals(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE
+) -> DataFrame:
+    """Class totals by facility, payer group and UTC month in one pass, for dashboard cubes."""
+    scored = latest_scored(spark, root, file_name)
+    keys = ["facility_id", C.payer_group(F.col("payer")).alias("payer"), C.utc_month(F.col("discharge_at")).alias("month")]
+    return summaries.class_totals(scored, keys)
+
+
+def score_visits_secondary_dx(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+    """Per latest visit, how many of its secondary codes the score file lists and classifies."""
+    scores, rows = common.checked_score_file(spark, root, file_name)
+    latest = scoring.latest_visits(common.visits(spark, root))
+    return scoring.secondary_code_counts(latest, scores, scores_rows=rows)
+
+
+def patient_revisit_within_72h(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+    """Latest visits whose patient returns within 72 hours, with the scores of both visits."""
+    return summaries.revisits(latest_scored(spark, root, file_name), 72)
+
+
 def top_nonemergent_codes_by_facility(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     return summaries.top_codes(latest_scored(spark, root, file_name), "facility_id", "noner")
 

@@ -1,12 +1,18 @@
 """Approximate reports stay within their stated error against exact Spark results; plans stay JVM-side."""
 
+import datetime as dt
 import math
 import os
+import random
+from decimal import Decimal
 
+from helpers import score_row, score_set
 from pyspark.sql import functions as F
 
-from edscoring.operators.summaries import daily_shares
+from edscoring.operators.scoring import secondary_code_counts
+from edscoring.operators.summaries import daily_shares, revisits
 from edscoring.plans import reports, scoring
+from edscoring.schema import SCORE_SET_SCHEMA, SCORES
 from edscoring.sources.visits import read_visits
 
 
@@ -62,3 +68,72 @@ def test_visit_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = plan_text(reports.late_arrival_report(spark, root))
     assert "ReadSchema: struct<facility_id:int,discharge_at:timestamp,received_at:timestamp>" in plan
+
+
+def _scored_rows(spark, rows):
+    """rows: (patient_id, visit_id, facility_id, discharge_at); every score is the visit id's last digit / 10."""
+    score_type = SCORE_SET_SCHEMA["unc"].dataType.simpleString()
+    schema = "patient_id bigint, visit_id bigint, facility_id int, discharge_at timestamp, " + ", ".join(
+        f"{c} {score_type}" for c in SCORES
+    )
+    full = [r + tuple(Decimal(r[1] % 10) / 10 for _ in SCORES) for r in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def test_revisits_match_a_brute_force_scan(spark):
+    rng = random.Random(7)
+    start = dt.datetime(2016, 1, 1)
+    rows = []
+    vid = 0
+    for patient in [None, 1, 2, 3, 4, 5]:
+        t = start
+        for _ in range(40):
+            vid += 1
+            # Gaps from 0 (same instant) to well past the window, plus exact 72 h steps.
+            step = rng.choice([0, 1, 71, 72, 73, 200, 3 * 72 + 5]) * 3600 + rng.choice([0, 0, 1, -1])
+            t = t + dt.timedelta(seconds=max(step, 0))
+            rows.append((patient, vid, patient and patient % 3, t))
+    rng.shuffle(rows)
+    got = {
+        r["visit_id"]: (r["return_visit_id"], r["hours_to_return"])
+        for r in revisits(_scored_rows(spark, rows), 72).collect()
+    }
+    want = {}
+    by_patient = {}
+    for p, v, _, t in rows:
+        if p is not None:
+            by_patient.setdefault(p, []).append((t, v))
+    for visits in by_patient.values():
+        visits.sort()
+        for (t, v), (t2, v2) in zip(visits, visits[1:]):
+            if (t2 - t).total_seconds() <= 72 * 3600:
+                want[v] = (v2, (t2 - t).total_seconds() / 3600)
+    assert got == want
+
+
+def test_revisits_carry_both_visits_scores(spark):
+    t = dt.datetime(2016, 3, 1, 12)
+    rows = [(9, 11, 1, t), (9, 23, 2, t + dt.timedelta(hours=5)), (9, 35, 1, t + dt.timedelta(hours=100))]
+    out = revisits(_scored_rows(spark, rows), 72).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["visit_id"], r["return_visit_id"], r["return_facility_id"]) == (11, 23, 2)
+    assert r["first_noner"] == Decimal("0.1") and r["return_noner"] == Decimal("0.3")
+
+
+def test_secondary_code_counts(spark):
+    scores = score_set(spark, [score_row("78650", "E1"), score_row("V700", "U"), score_row("X1", "E1", unc=None)])
+    visits = spark.createDataFrame(
+        [
+            (1, 10, ["786.50", "V700", "ZZZ", None]),
+            (2, 10, None),
+            (3, 11, []),
+            (4, 11, ["78650", "78650", "X1", ""]),
+        ],
+        "visit_id bigint, facility_id int, other_dx array<string>",
+    )
+    got = {
+        r["visit_id"]: (r["secondary_codes"], r["secondary_listed"], r["secondary_classified"])
+        for r in secondary_code_counts(visits, scores).collect()
+    }
+    assert got == {1: (3, 2, 1), 2: (0, 0, 0), 3: (0, 0, 0), 4: (4, 3, 2)}

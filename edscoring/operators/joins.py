@@ -3,8 +3,9 @@
 Score sets, rule tables and category prefixes are small (tens of thousands
 of rows) while visits grow without bound.  The lookup side is broadcast only
 after its row count has been checked against a bound; beyond the bound the
-join runs as a shuffle join whose hot keys are spread over salt buckets, so
-a code that holds a third of all visits still splits over many tasks.
+join runs as a shuffle join whose hot keys (found by one aggregate over the
+key columns) are spread over salt buckets, so a code that holds a third of
+all visits still splits over many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ twelve short columns stays well under executor memory."""
 SALT_BUCKETS_CONF = "edscoring.join.saltBuckets"
 DEFAULT_SALT_BUCKETS = 64
 
+HOT_KEY_ROWS_CONF = "edscoring.join.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+"""A key with more rows than this on the large side is split over salt buckets."""
+
+MAX_HOT_KEYS = 10_000
+"""Hot keys are collected to the driver; more than this many means every key is salted."""
+
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(df.sparkSession.conf.get(key, str(default)))
@@ -40,6 +48,35 @@ def fits_broadcast(small: DataFrame, rows: int | None = None) -> bool:
     return rows <= bound
 
 
+def hot_keys(big: DataFrame, keys: Sequence[str], min_rows: int) -> list[tuple] | None:
+    """Non-NULL key values holding more than ``min_rows`` rows of ``big``, or None if there are too many.
+
+    Rows are counted per key with map-side partial aggregation, so only the
+    key columns are read and one row per distinct key is shuffled.  At most
+    ``MAX_HOT_KEYS + 1`` rows reach the driver.
+    """
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(min_rows)).select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    if len(hot) > MAX_HOT_KEYS:
+        return None
+    return [tuple(r) for r in hot if None not in tuple(r)]
+
+
+def _mark_hot(df: DataFrame, keys: Sequence[str], hot: list[tuple] | None, key_schema) -> DataFrame:
+    """``df`` with a boolean ``_hot``: its key is one of ``hot`` (every row when ``hot`` is None).
+
+    The hot keys are a list of at most ``MAX_HOT_KEYS`` rows, so they are
+    broadcast.
+    """
+    if hot is None:
+        return df.withColumn("_hot", F.lit(True))
+    if not hot:
+        return df.withColumn("_hot", F.lit(False))
+    table = df.sparkSession.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True))
+    marked = df.join(F.broadcast(table), keys, "left")
+    return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -51,10 +88,14 @@ def lookup_join(
 
     ``small`` is broadcast when its checked row count is within the bound, so
     ``big`` is never shuffled.  Otherwise both sides shuffle on the keys plus a
-    salt: each ``big`` row gets one deterministic salt from a hash of all its
-    columns and ``small`` is replicated once per salt, which keeps the result
-    identical and splits hot keys.  ``how`` is ``left`` or ``inner``; a
-    ``left_semi`` or ``left_anti`` join beyond the bound is a plain shuffle join.
+    salt.  Keys holding more than the hot-key bound of ``big``'s rows are
+    found first (:func:`hot_keys`); each of their ``big`` rows gets one
+    deterministic salt from a hash of all its columns and their ``small`` rows
+    are copied once per salt, while every other key keeps salt 0 and is
+    copied once.  The result is identical to a plain join, and a code holding
+    a third of all visits still splits over many tasks.  ``how`` is ``left``
+    or ``inner``; a ``left_semi`` or ``left_anti`` join beyond the bound is a
+    plain shuffle join, whose skewed partitions adaptive execution splits.
     """
     keys = list(keys)
     if fits_broadcast(small, small_rows):
@@ -62,9 +103,21 @@ def lookup_join(
     if how in ("left_semi", "left_anti"):
         return big.join(small, keys, how)
     buckets = _conf_int(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
-    salted_big = big.withColumn("_salt", salt.cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    hot = hot_keys(big, keys, _conf_int(big, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS))
+    key_schema = big.select(*keys).schema
+    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    # A row with a NULL key matches nothing, so it may take any salt.
+    unmatched = F.lit(False)
+    for k in keys:
+        unmatched = unmatched | F.col(k).isNull()
+    salted_big = (
+        big.withColumn("_spread", spread_salt.cast("int"))
+        .transform(lambda df: _mark_hot(df, keys, hot, key_schema))
+        .withColumn("_salt", F.when(F.col("_hot") | unmatched, F.col("_spread")).otherwise(F.lit(0)))
+        .drop("_hot", "_spread")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = _mark_hot(small, keys, hot, key_schema).withColumn("_salt", F.explode(copies)).drop("_hot")
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
 

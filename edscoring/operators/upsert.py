@@ -73,13 +73,18 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame
 
     Returns ``(merged, winners, replaced)``: the new table, the batch rows that
     entered it, and the stored rows they replaced (``None`` without a current
-    table).  Both inputs must have the same columns.
+    table).  Both inputs must have the same columns.  The batch's visit ids
+    are the small side of every join with the table (broadcast after a size
+    check), so the table is read but not shuffled, and the merged version is
+    written by the scan tasks themselves.
     """
     incoming = latest_visits(batch)
     if current is None:
         return incoming, incoming, None
+    # Only stored rows of visits in the batch meet the batch, so the table is filtered, never shuffled.
     stored = current.select("visit_id", F.col("received_at").alias("_stored_at"))
-    tagged = incoming.join(stored, "visit_id", "left")
+    stored_hits = lookup_join(stored, incoming.select("visit_id"), ["visit_id"], "left_semi")
+    tagged = incoming.join(stored_hits, "visit_id", "left")
     newer = F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at"))
     winners = tagged.where(newer).drop("_stored_at")
     ids = winners.select("visit_id")

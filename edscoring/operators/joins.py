@@ -95,12 +95,13 @@ def lookup_join(
     copied once.  The result is identical to a plain join, and a code holding
     a third of all visits still splits over many tasks.  ``how`` is ``left``
     or ``inner``; a ``left_semi`` or ``left_anti`` join beyond the bound is a
-    plain shuffle join, whose skewed partitions adaptive execution splits.
+    plain shuffle join, whose skewed partitions adaptive execution splits, and
+    so is a join of a stream, whose keys cannot be counted ahead.
     """
     keys = list(keys)
     if fits_broadcast(small, small_rows):
         return big.join(F.broadcast(small), keys, how)
-    if how in ("left_semi", "left_anti"):
+    if how in ("left_semi", "left_anti") or big.isStreaming:
         return big.join(small, keys, how)
     buckets = _conf_int(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     hot = hot_keys(big, keys, _conf_int(big, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS))

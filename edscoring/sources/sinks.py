@@ -1,8 +1,8 @@
 """Sinks: tables, views, the score-set collection and CSV export.
 
-Tables are written as Parquet under an explicit path and then registered in
-the catalog, so a failed write or key check leaves the previous table in
-place.  Writes go through Spark's commit protocol: a lost executor only
+Tables are written as Parquet under a new explicit path, checked, and only
+then registered in the catalog, so a failed write or key check leaves the
+previous table in place.  Writes go through Spark's commit protocol: a lost executor only
 retries its task and readers never see a half-written folder.
 """
 
@@ -34,16 +34,17 @@ def materialize_table(
 ) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and make catalog table ``name`` point at it.
 
-    With ``key`` the primary-key check runs first; if it fails nothing is
-    written and an existing table ``name`` is unchanged.
+    With ``key`` the primary-key check runs on the written files, before the
+    table is registered: ``df`` is computed once, and if the check fails the
+    folder is left unregistered and an existing table ``name`` is unchanged.
     """
     spark = df.sparkSession
-    if key is not None:
-        assert_primary_key(df, key, what=f"table {name}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if key is not None:
+        assert_primary_key(spark.read.parquet(path), key, what=f"table {name}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_CONF = "edscoring.broadcast.maxRows"
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-"""About 70,000 rows is the largest published score set; two million rows of
-twelve short columns stays well under executor memory."""
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
+"""About 70,000 rows is the largest published score set and all six together
+stay under 200,000.  A lookup row is a code, nine 16-byte decimals and a
+marker, roughly 200 bytes as a hashed relation, so the bound keeps a
+broadcast near 100 MB on the driver and on every executor."""
 
 SALT_BUCKETS_CONF = "edscoring.join.saltBuckets"
 DEFAULT_SALT_BUCKETS = 64

@@ -131,11 +131,21 @@ def prefixes_of(code: Column) -> Column:
     )
 
 
+MAX_WILDCARD_PATTERNS = 10_000
+"""Patterns with ``_`` or ``%`` are compared to every code, so their number is bounded."""
+
+
+def has_wildcard(pattern: Column) -> Column:
+    """True for a pattern containing a SQL LIKE wildcard (``_`` or ``%``)."""
+    return F.instr(pattern, "_") + F.instr(pattern, "%") > 0
+
+
 def prefix_matches(
     codes: DataFrame,
     code_col: str,
     patterns: DataFrame,
     pattern_col: str,
+    wildcards: bool = False,
 ) -> DataFrame:
     """Pairs (code, pattern row) where the pattern is a literal prefix of the code.
 
@@ -146,13 +156,29 @@ def prefix_matches(
     adaptive execution pick the join strategy from their sizes.  Returns the distinct non-NULL
     codes of ``codes`` (as ``code_col``), the prefix length ``_plen`` and every
     column of ``patterns``; codes without a match are absent.
+
+    With ``wildcards`` a pattern containing ``_`` (any one character) or
+    ``%`` (any run) matches as SQL ``LIKE pattern || '%'`` instead.  Such
+    patterns are few (ICD codes contain neither character), so after a size
+    check they are broadcast and compared to each distinct code; their
+    ``_plen`` is the code's length when the code equals the pattern, else NULL.
     """
     if pattern_col == code_col or code_col in patterns.columns:
         raise ValueError(f"pattern table must not have a column named {code_col!r}")
     distinct = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
+    literal = patterns.where(~has_wildcard(F.col(pattern_col))) if wildcards else patterns
     exploded = distinct.select(
         code_col,
         F.posexplode(prefixes_of(F.col(code_col))).alias("_plen", "_prefix"),
     )
-    keyed = patterns.withColumnRenamed(pattern_col, "_prefix")
-    return exploded.join(keyed, "_prefix", "inner").withColumnRenamed("_prefix", pattern_col)
+    keyed = literal.withColumnRenamed(pattern_col, "_prefix")
+    matched = exploded.join(keyed, "_prefix", "inner").withColumnRenamed("_prefix", pattern_col)
+    if not wildcards:
+        return matched
+    wild = patterns.where(has_wildcard(F.col(pattern_col)))
+    if row_count_at_most(wild, MAX_WILDCARD_PATTERNS) > MAX_WILDCARD_PATTERNS:
+        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard patterns")
+    code, pattern = F.col(code_col), F.col(pattern_col)
+    liked = distinct.join(F.broadcast(wild), F.like(code, F.concat(pattern, F.lit("%"))), "inner")
+    liked = liked.withColumn("_plen", F.when(code == pattern, F.length(code)))
+    return matched.unionByName(liked.select(*matched.columns))

@@ -49,16 +49,17 @@ def special_flags(special: DataFrame) -> DataFrame:
     )
 
 
-def apply_recode(codes: DataFrame, rules: DataFrame, code_col: str = "dx") -> DataFrame:
+def apply_recode(codes: DataFrame, rules: DataFrame, code_col: str = "dx", wildcards: bool = False) -> DataFrame:
     """Add ``target`` from every matching rule; a code without a rule gets NULL.
 
     Mode 0 rules match the whole code, mode 1 rules a literal prefix of it
-    (an empty prefix matches every code); other modes never match.
+    (an empty prefix matches every code); other modes never match.  With
+    ``wildcards`` a mode 1 prefix's ``_`` and ``%`` act as SQL LIKE wildcards.
     """
     valid = rules.where(F.col("startswith").isin(EXACT_RULE, PREFIX_RULE)).select(
         "original", "target", "startswith"
     )
-    pairs = prefix_matches(codes, code_col, valid, "original")
+    pairs = prefix_matches(codes, code_col, valid, "original", wildcards)
     whole = F.col("_plen") == F.length(F.col(code_col))
     keep = (F.col("startswith") == PREFIX_RULE) | ((F.col("startswith") == EXACT_RULE) & whole)
     matches = pairs.where(keep).select(code_col, "target")
@@ -75,22 +76,29 @@ def attach_weights(recoded: DataFrame, weights: DataFrame) -> DataFrame:
     return recoded.join(side, "target", "left")
 
 
-def attach_special_flags(recoded: DataFrame, flags: DataFrame) -> DataFrame:
-    """Left-join every flag group whose prefix starts ``target``; flags stay NULL without one."""
+def attach_special_flags(recoded: DataFrame, flags: DataFrame, wildcards: bool = False) -> DataFrame:
+    """Left-join every flag group whose prefix starts ``target``; flags stay NULL without one.
+
+    With ``wildcards`` a prefix's ``_`` and ``%`` act as SQL LIKE wildcards.
+    """
     groups = flags.select(F.col("dx").alias("_flag_prefix"), *FLAGS)
-    pairs = prefix_matches(recoded, "target", groups, "_flag_prefix").drop("_plen", "_flag_prefix")
+    pairs = prefix_matches(recoded, "target", groups, "_flag_prefix", wildcards).drop("_plen", "_flag_prefix")
     return recoded.join(pairs, "target", "left")
 
 
-def expand_rules(catalog: DataFrame, rules: DataFrame, weights: DataFrame, special: DataFrame) -> DataFrame:
+def expand_rules(
+    catalog: DataFrame, rules: DataFrame, weights: DataFrame, special: DataFrame, wildcards: bool = False
+) -> DataFrame:
     """Catalog codes with rule targets, weights and flags, one row per combination, untyped."""
     codes = catalog.select("dx", "label")
-    recoded = apply_recode(codes, rules)
+    recoded = apply_recode(codes, rules, wildcards=wildcards)
     weighted = attach_weights(recoded, weights)
-    return attach_special_flags(weighted, special_flags(special))
+    return attach_special_flags(weighted, special_flags(special), wildcards)
 
 
-def build_score_set(catalog: DataFrame, rules: DataFrame, weights: DataFrame, special: DataFrame) -> DataFrame:
+def build_score_set(
+    catalog: DataFrame, rules: DataFrame, weights: DataFrame, special: DataFrame, wildcards: bool = False
+) -> DataFrame:
     """The dense score set derived from the rule tables, in the 12-column layout.
 
     Names are the catalog label without surrounding spaces (tabs kept).  ED
@@ -98,8 +106,10 @@ def build_score_set(catalog: DataFrame, rules: DataFrame, weights: DataFrame, sp
     from the matching category prefixes (0 without one), and ``unc`` is 0
     exactly when a weights row matched.  A code without a rule gets zeros
     and ``unc = 1`` even if the weights table lists the code itself.
+    Prefixes are literal unless ``wildcards`` makes ``_`` and ``%`` SQL LIKE
+    wildcards, as in rule tables written for a LIKE match.
     """
-    rows = expand_rules(catalog, rules, weights, special)
+    rows = expand_rules(catalog, rules, weights, special, wildcards)
     name = F.trim(F.col("label"))
     zero = score_lit(0)
     out = rows.select(

@@ -1,5 +1,6 @@
 """Rule expansion: no self-mapping, no precedence, prefix joins equal to a brute-force match."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from edscoring.operators.rules import build_score_set, rule_table_issues, specia
 W = "dx string, xed1 decimal(22,20), xed2 decimal(22,20), xed3 decimal(22,20), xed4 decimal(22,20)"
 
 
-def build(spark, codes, rules, weights, special):
+def build(spark, codes, rules, weights, special, wildcards=False):
     catalog = spark.createDataFrame([(c, f"  label {c}\t ") for c in codes], "dx string, label string")
     r = spark.createDataFrame(rules, "original string, target string, startswith int")
     w = spark.createDataFrame(weights, W)
     s = spark.createDataFrame(special, "dx string, category string")
-    return build_score_set(catalog, r, w, s)
+    return build_score_set(catalog, r, w, s, wildcards=wildcards)
 
 
 def d(x):
@@ -79,6 +80,39 @@ def test_prefix_join_equals_brute_force(spark):
     assert fast == brute
 
 
+def like_prefix(code, pattern):
+    """SQL ``code LIKE pattern || '%'`` without an escape character."""
+    rx = "".join("." if ch == "_" else ".*" if ch == "%" else re.escape(ch) for ch in pattern)
+    return re.fullmatch(rx + ".*", code, re.S) is not None
+
+
+def test_wildcard_prefix_join_equals_brute_force_like(spark):
+    codes = spark.createDataFrame([(c,) for c in ["", "A", "AB", "ABC", "A_C", "AXC", "B%", "b", None, "AB_"]],
+                                  "code string")
+    pats = spark.createDataFrame(
+        [(p, i) for i, p in enumerate(["", "A", "AB", "A_C", "_", "%", "A%C", "B%", "AB_", "__"])], "pat string, id int"
+    )
+    got = prefix_matches(codes, "code", pats, "pat", wildcards=True).collect()
+    fast = {(r["code"], r["id"]) for r in got}
+    brute = {
+        (c, i)
+        for (c,) in [tuple(r) for r in codes.collect()]
+        for (p, i) in [tuple(r) for r in pats.collect()]
+        if c is not None and like_prefix(c, p)
+    }
+    assert fast == brute and len(got) == len(brute)
+
+
+def test_wildcards_apply_to_prefix_rules_only(spark):
+    rules = [("4_1", "T1", 1), ("4_2", "T2", 0)]
+    weights = [("T1", d("0.1"), d("0.2"), d("0.3"), d("0.4")), ("T2", d("0.4"), d("0.3"), d("0.2"), d("0.1"))]
+    codes = ["4a1", "4_1x", "4b2", "4_2"]
+    literal = {r["dx"]: r["unc"] for r in build(spark, codes, rules, weights, []).collect()}
+    assert literal == {"4a1": 1, "4_1x": 0, "4b2": 1, "4_2": 0}
+    liked = {r["dx"]: r["noner"] for r in build(spark, codes, rules, weights, [("4_", "psych")], True).collect()}
+    assert liked == {"4a1": d("0.1"), "4_1x": d("0.1"), "4b2": 0, "4_2": d("0.4")}
+
+
 def test_rule_table_issues(spark):
     r = spark.createDataFrame([("1", "T1", 2), ("2", "T2", 0), ("3", "T3", 1)], "original string, target string, startswith int")
     w = spark.createDataFrame([("T2", None, None, None, None), ("T9", None, None, None, None)], W)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edscoring.functions import audit_predicates as P
-from edscoring.functions.columns import count_when
+from edscoring.functions.columns import code_family, count_when
 from edscoring.schema import SCORE_SET_COLUMNS, SCORES
 
 ICD9_LAYOUT = [
@@ -109,6 +109,17 @@ def changed_codes(old: DataFrame, new: DataFrame, gate: str = "strict") -> DataF
     return marked.where(any_change)
 
 
+def changes_by_family(old: DataFrame, new: DataFrame, gate: str = "strict") -> DataFrame:
+    """Per three-character code family: changed codes and how many of each kind of change.
+
+    Built on :func:`changed_codes`, so a family without any change is absent.
+    """
+    changed = changed_codes(old, new, gate)
+    return changed.groupBy(code_family(F.col("dx")).alias("family")).agg(
+        F.count(F.lit(1)).alias("changed"), *[F.count(F.when(F.col(k), 1)).alias(k) for k in CHANGE_KINDS]
+    )
+
+
 def catalog_drift(old_catalog: DataFrame, new_catalog: DataFrame, scores: DataFrame) -> DataFrame:
     """Codes added to and removed from a catalog, and removed codes the score set classifies.
 

@@ -61,6 +61,22 @@ def frequent_patients(scored: DataFrame, min_visits: int = FREQUENT_VISITS) -> D
     return totals.where(F.col("visits") >= min_visits)
 
 
+def unmatched_shares(scored: DataFrame, keys: Sequence[str | Column], matched_col: str = "matched") -> DataFrame:
+    """Per group: visits, visits whose code the file does not list, listed visits with ``unc = 1``.
+
+    ``scored`` carries the boolean ``matched_col`` from scoring.  Telling
+    unlisted codes (a coding or feed problem) apart from listed but
+    unclassified ones (a gap in the score set) shows which one drifts.
+    """
+    matched = F.col(matched_col)
+    totals = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count(F.when(~matched, 1)).alias("unmatched"),
+        F.count(F.when(matched & (F.col("unc") == 1), 1)).alias("unclassified"),
+    )
+    return totals.withColumn("share_unmatched", (F.col("unmatched") / F.col("visits")).cast("double"))
+
+
 def rolling_share(scored: DataFrame, group: str = "facility_id", days: int = 7, score: str = "noner") -> DataFrame:
     """Per group and visit day, visits and ``score`` total over that day and the ``days - 1`` before."""
     daily = scored.groupBy(group, utc_date(F.col("discharge_at")).alias("day")).agg(

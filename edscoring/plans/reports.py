@@ -73,6 +73,13 @@ def patient_revisit_within_72h(spark: SparkSession, root: str, file_name: str =
     return summaries.revisits(latest_scored(spark, root, file_name), 72)
 
 
+def facility_month_unmatched_share(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+    """Per facility and UTC month, latest visits whose code the file does not list or leaves unclassified."""
+    scored = latest_scored(spark, root, file_name, matched_col="matched")
+    keys = ["facility_id", C.utc_month(F.col("discharge_at")).alias("month")]
+    return summaries.unmatched_shares(scored, keys, "matched")
+
+
 def top_nonemergent_codes_by_facility(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     return summaries.top_codes(latest_scored(spark, root, file_name), "facility_id", "noner")
 

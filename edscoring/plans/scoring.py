@@ -11,6 +11,7 @@ from edscoring.plans import common
 from edscoring.session import run_folder, table_name
 from edscoring.sources.score_files import score_file
 from edscoring.sources.sinks import materialize_table, publish_view
+from edscoring.sources.visits import spread
 
 
 def score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
@@ -21,7 +22,7 @@ def score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT
     published as the view ``scored_visits``.
     """
     scores, rows = common.checked_score_file(spark, root, file_name)
-    scored = scoring.score_visits(common.visits(spark, root), scores, scores_rows=rows)
+    scored = scoring.score_visits(spread(common.visits(spark, root)), scores, scores_rows=rows)
     table = materialize_table(scored, table_name("scored_visits"), run_folder(spark, "scored_visits"))
     return publish_view(table, "scored_visits")
 

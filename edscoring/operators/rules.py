@@ -9,7 +9,7 @@ match yields a row, and the key check then reports the code.
 Prefix conditions cannot be hashed, so both prefix joins explode each
 distinct code into its prefixes and equi-join them
 (:func:`edscoring.operators.joins.prefix_matches`); nothing is ever compared
-pairwise.  Every join here is between reference tables (catalog, rules,
+pairwise.  Every join here is between lookup tables (catalog, rules,
 weights, prefixes), whose size does not depend on visit volume, so the
 strategy is left to Catalyst and adaptive execution.
 """

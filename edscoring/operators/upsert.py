@@ -6,10 +6,14 @@ is idempotent and order-free: applying the same rows again, in any split or
 order, yields the same table, and an older version never replaces a newer
 one (on a tie the stored row stays; tying rows are identical copies).
 
-Plain Parquet has no in-place MERGE, so the table is copy-on-write: each
-merge writes a complete new version as partition ``version=N`` of one
-folder, through Spark's commit protocol, and readers pick the greatest
-committed version.  A failed merge leaves the previous version current.
+Plain Parquet has no in-place MERGE, so tables are copy-on-write, written
+through Spark's commit protocol as partition ``version=N`` of one folder; a
+failed merge leaves the previous version current.  :class:`VersionedTable`
+writes a complete version per merge, which suits small tables such as
+running totals.  :class:`MonthlyVisitTable` also partitions each version by
+UTC discharge month and rewrites only the months a merge touches, so a
+merge costs the months that late records and corrections reach, not the
+whole history.
 """
 
 from __future__ import annotations
@@ -20,11 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from edscoring.functions.columns import utc_month
 from edscoring.operators.joins import lookup_join
 from edscoring.operators.scoring import latest_visits
 
 VERSION_COL = "version"
 _VERSION_RE = re.compile(rf"/{VERSION_COL}=(\d+)/")
+MONTH_COL = "discharge_month"
+_MONTH_RE = re.compile(rf"/{VERSION_COL}=(\d+)/{MONTH_COL}=([^/]+)/")
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+"""Folder name Spark gives a NULL partition value."""
 
 
 class VersionedTable:
@@ -68,6 +77,103 @@ class VersionedTable:
         )
 
 
+class MonthlyVisitTable:
+    """Latest version per visit, stored as numbered versions partitioned by UTC discharge month.
+
+    Version N holds only the months merge N rewrote; a reader takes, for
+    each month, the greatest version at or below the one it reads.  Every
+    rewritten month also gets one marker row (NULL ``visit_id``, which no
+    visit has), so a month a merge empties still shadows its older copy, and
+    every merge writes at least a marker in the NULL month, so its version
+    exists.  Rewriting version N again (a replayed batch) gives the same
+    files, because the merge is idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _parts(self) -> dict[int, set[str]]:
+        """Months present in each version, from the file listing alone."""
+        try:
+            files = self.spark.read.parquet(self.root).inputFiles()
+        except AnalysisException:
+            return {}
+        found: dict[int, set[str]] = {}
+        for f in files:
+            m = _MONTH_RE.search(f)
+            if m:
+                found.setdefault(int(m.group(1)), set()).add(m.group(2))
+        return found
+
+    def latest_version(self) -> int | None:
+        parts = self._parts()
+        return max(parts) if parts else None
+
+    def _read_months(self, version: int | None) -> DataFrame | None:
+        """Rows of each month at its greatest version <= ``version``, with the month column."""
+        parts = self._parts()
+        if version is None:
+            version = max(parts) if parts else None
+        if version is None:
+            return None
+        chosen: dict[str, int] = {}
+        for v in sorted(parts):
+            if v <= version:
+                for month in parts[v]:
+                    chosen[month] = v
+        folders = [f"{self.root}/{VERSION_COL}={v}/{MONTH_COL}={m}" for m, v in sorted(chosen.items())
+                   if m != NO_MONTH]
+        if not folders:
+            return None
+        stored = self.spark.read.option("basePath", self.root).parquet(*folders)
+        return stored.where(F.col("visit_id").isNotNull()).drop(VERSION_COL)
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version`` (the latest by default); only the chosen folders are read."""
+        stored = self._read_months(version)
+        return None if stored is None else stored.drop(MONTH_COL)
+
+    def merge(self, batch: DataFrame, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """Merge ``batch`` as ``version`` (one past the latest by default); return (winners, replaced).
+
+        Only the stored rows of visits in the batch are compared with it, and
+        only the months of winners and of the rows they replace are read and
+        rewritten; partition pruning skips every other month.
+        """
+        if version is None:
+            latest = self.latest_version()
+            version = 1 if latest is None else latest + 1
+        stored = self._read_months(version - 1) if version > 1 else None
+        current = None if stored is None else stored.drop(MONTH_COL)
+        _, winners, replaced = merge_latest(current, batch)
+        month = utc_month(F.col("discharge_at"))
+        rows = winners.withColumn(MONTH_COL, month)
+        no_month = self.spark.createDataFrame([(None,)], f"{MONTH_COL} date")
+        if stored is None:
+            # A first version: every month comes from the batch, in the same write job.
+            markers = rows.select(MONTH_COL).distinct().unionByName(no_month)
+        else:
+            touched = rows.select(MONTH_COL).unionByName(replaced.select(month.alias(MONTH_COL)))
+            months = [r[0] for r in touched.distinct().collect()]
+            if months:
+                kept = stored.where(F.col(MONTH_COL).isin(months))
+                kept = lookup_join(kept, winners.select("visit_id"), ["visit_id"], "left_anti")
+                rows = kept.unionByName(rows)
+            markers = self.spark.createDataFrame([(m,) for m in months], f"{MONTH_COL} date").unionByName(no_month)
+        for field in batch.schema.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        (
+            rows.unionByName(markers)
+            .withColumn(VERSION_COL, F.lit(version))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION_COL, MONTH_COL)
+            .parquet(self.root)
+        )
+        return winners, replaced
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Merge ``batch`` into ``current`` keeping the latest version per ``visit_id``.
 
@@ -93,13 +199,18 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame
     return kept.unionByName(winners), winners, replaced
 
 
-def upsert(table: VersionedTable, batch: DataFrame, version: int | None = None) -> DataFrame:
+def upsert(table: VersionedTable | MonthlyVisitTable, batch: DataFrame, version: int | None = None) -> DataFrame:
     """Merge ``batch`` into the latest version of ``table`` and store the result as the next version.
 
     ``version`` pins the number to write (a streaming batch uses its batch
     id, so a replayed batch rewrites the same version); by default it is one
     past the latest.
     """
+    if isinstance(table, MonthlyVisitTable):
+        latest = table.latest_version()
+        version = version if version is not None else (1 if latest is None else latest + 1)
+        table.merge(batch, version)
+        return table.read(version)
     latest = table.latest_version()
     if version is None:
         version = 1 if latest is None else latest + 1

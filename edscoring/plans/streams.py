@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from edscoring.operators.scoring import score_visits
-from edscoring.operators.upsert import VersionedTable, upsert
+from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable, upsert
 from edscoring.plans import common
 from edscoring.session import run_folder
 from edscoring.sources import visits as visit_files
@@ -40,7 +40,7 @@ def ingest_visits(spark: SparkSession, root: str) -> DataFrame:
 def upsert_scored_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     """Merge the scored visits into a table keyed by visit, latest version winning."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    table = VersionedTable(spark, run_folder(spark, "scored_visits_latest"))
+    table = MonthlyVisitTable(spark, run_folder(spark, "scored_visits_latest"))
     scored = score_visits(common.visits(spark, root), scores, scores_rows=rows)
     return upsert(table, scored)
 
@@ -57,7 +57,7 @@ def stream_upsert_scored_visits(spark: SparkSession, root: str, file_name: str =
     """Keep the latest scored version of each visit current from the visit stream."""
     scores, rows = common.checked_score_file(spark, root, file_name)
     folder = run_folder(spark, "stream_scored_latest")
-    table = VersionedTable(spark, f"{folder}/table")
+    table = MonthlyVisitTable(spark, f"{folder}/table")
     vs.stream_upserts(arriving_visits(spark, root), scores, table, f"{folder}/checkpoint", rows)
     return table.read()
 
@@ -66,7 +66,7 @@ def stream_daily_class_totals(spark: SparkSession, root: str, file_name: str = c
     """Running daily class totals per facility, corrected as later versions arrive."""
     scores, rows = common.checked_score_file(spark, root, file_name)
     folder = run_folder(spark, "stream_daily_totals")
-    state = VersionedTable(spark, f"{folder}/latest")
+    state = MonthlyVisitTable(spark, f"{folder}/latest")
     totals = VersionedTable(spark, f"{folder}/totals")
     vs.stream_daily_totals(arriving_visits(spark, root), scores, state, totals, f"{folder}/checkpoint", rows)
     return totals.read()

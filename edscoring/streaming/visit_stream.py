@@ -9,7 +9,8 @@ a restart after a stop neither loses nor repeats input:
   sink's commit log);
 * the latest-version table and the daily totals are written per micro-batch
   as a numbered version equal to the batch id, so a replayed batch rewrites
-  the same version and changes nothing;
+  the same version and changes nothing; the latest-version table rewrites
+  only the discharge months a batch reaches;
 * unmatched-code counts are a streaming aggregation whose state lives in the
   checkpoint.
 
@@ -29,7 +30,7 @@ from edscoring.functions.columns import utc_date
 from edscoring.operators.joins import lookup_join
 from edscoring.operators.scoring import listed_codes, score_visits
 from edscoring.operators.summaries import class_totals
-from edscoring.operators.upsert import VersionedTable, merge_latest
+from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable
 from edscoring.schema import SCORE_SUM, SCORES, VISITS_SCHEMA
 
 
@@ -60,14 +61,16 @@ def stream_scores(stream: DataFrame, scores: DataFrame, sink: str, checkpoint: s
     run_available(writer)
 
 
-def stream_upserts(stream: DataFrame, scores: DataFrame, table: VersionedTable, checkpoint: str,
+def stream_upserts(stream: DataFrame, scores: DataFrame, table: MonthlyVisitTable, checkpoint: str,
                    scores_rows: int | None = None) -> None:
-    """Keep ``table`` at the latest scored version of each visit as batches arrive."""
+    """Keep ``table`` at the latest scored version of each visit as batches arrive.
+
+    Batch ``b`` is merged as version ``b + 1``, so a replayed batch rewrites
+    its own version; only the discharge months it reaches are rewritten.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = table.read(batch_id) if batch_id > 0 else None
-        merged, _, _ = merge_latest(base, score_visits(batch, scores, scores_rows=scores_rows))
-        table.write(merged, batch_id + 1)
+        table.merge(score_visits(batch, scores, scores_rows=scores_rows), batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)
@@ -93,7 +96,7 @@ def combine_totals(parts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
     return summed.where(F.col("visits") != 0)
 
 
-def stream_daily_totals(stream: DataFrame, scores: DataFrame, state: VersionedTable, totals: VersionedTable,
+def stream_daily_totals(stream: DataFrame, scores: DataFrame, state: MonthlyVisitTable, totals: VersionedTable,
                         checkpoint: str, scores_rows: int | None = None) -> None:
     """Daily class totals per facility over the latest version of each visit, kept current.
 
@@ -107,9 +110,7 @@ def stream_daily_totals(stream: DataFrame, scores: DataFrame, state: VersionedTa
         scored = score_visits(batch, scores, scores_rows=scores_rows).withColumn(
             "day", utc_date(F.col("discharge_at"))
         )
-        base = state.read(batch_id) if batch_id > 0 else None
-        merged, winners, replaced = merge_latest(base, scored)
-        state.write(merged, batch_id + 1)
+        winners, replaced = state.merge(scored, batch_id + 1)
         parts = [_signed_totals(winners, keys, 1)]
         if replaced is not None:
             parts.append(_signed_totals(replaced, keys, -1))

@@ -1,5 +1,6 @@
 """Upserts, ingest and streaming: idempotent, order-free and restart-safe."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from edscoring.functions.columns import utc_date
 from edscoring.operators.scoring import latest_visits, unmatched_code_counts
 from edscoring.operators.summaries import class_totals
-from edscoring.operators.upsert import VersionedTable, upsert
+from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable, upsert
 from edscoring.plans import reports, streams
 from edscoring.plans.common import checked_score_file
 from edscoring.sources.visits import SchemaMismatchError, ingest_visits, read_ingested, read_visits
@@ -68,3 +69,32 @@ def test_streamed_daily_totals_match_batch(spark, data_dir):
     scored = reports.latest_scored(spark, root)
     batch = class_totals(scored.withColumn("day", utc_date(F.col("discharge_at"))), ["facility_id", "day"])
     assert same(streamed, batch.select(*streamed.columns))
+
+
+def test_monthly_table_any_split_and_order(spark, data_dir, tmp_path):
+    v = read_visits(spark, os.path.join(data_dir, "sf0.001"))
+    early, late = v.where(F.col("received_at") < "2016-01-01"), v.where(F.col("received_at") >= "2016-01-01")
+    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
+    upsert(table, late)
+    upsert(table, early)
+    upsert(table, late)
+    assert same(table.read(), latest_visits(v))
+    assert table.latest_version() == 3
+    assert same(table.read(1), latest_visits(late))
+
+
+def test_monthly_table_moves_a_corrected_visit_between_months(spark, tmp_path):
+    # Made-up visits: visit 2's correction moves its discharge into another month.
+    schema = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
+    first = spark.createDataFrame(
+        [(1, dt.datetime(2016, 1, 5), dt.datetime(2016, 1, 6), "A"), (2, dt.datetime(2016, 2, 5), dt.datetime(2016, 2, 6), "B")],
+        schema,
+    )
+    fix = spark.createDataFrame([(2, dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 2), "C")], schema)
+    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
+    upsert(table, first)
+    winners, replaced = table.merge(fix)
+    assert [r["visit_id"] for r in replaced.collect()] == [2]
+    got = {r["visit_id"]: r["dx"] for r in table.read().collect()}
+    assert got == {1: "A", 2: "C"}
+    assert table.read().count() == 2

@@ -49,22 +49,20 @@ def test_hot_keys_are_the_heavy_non_null_codes(spark):
     assert hot_keys(skewed_visits(spark), ["dx"], 1000) == []
 
 
-def test_shuffle_path_matches_broadcast_path(spark):
+@pytest.fixture
+def broadcast_results(spark):
+    """Results of the broadcast path, computed before the shuffle path is forced."""
     visits, table = skewed_visits(spark), scores(spark)
-    broadcast_rows = multiset(score_visits(visits, table))
-    broadcast_inner = multiset(lookup_join(visits, table, ["dx"], "inner"))
-    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
-    spark.conf.set(HOT_KEY_ROWS_CONF, "5")
-    spark.conf.set(SALT_BUCKETS_CONF, "4")
-    try:
-        salted = score_visits(visits, table)
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert multiset(salted) == broadcast_rows
-        assert multiset(lookup_join(visits, table, ["dx"], "inner")) == broadcast_inner
-        assert "_salt" in plan
-    finally:
-        for key in (MAX_BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF, SALT_BUCKETS_CONF):
-            spark.conf.unset(key)
+    return multiset(score_visits(visits, table)), multiset(lookup_join(visits, table, ["dx"], "inner"))
+
+
+def test_shuffle_path_matches_broadcast_path(spark, broadcast_results, shuffle_join):
+    visits, table = skewed_visits(spark), scores(spark)
+    salted = score_visits(visits, table)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "SortMergeJoin" in plan
+    assert multiset(salted) == broadcast_results[0]
+    assert multiset(lookup_join(visits, table, ["dx"], "inner")) == broadcast_results[1]
 
 
 def test_hot_rows_spread_over_salt_buckets(spark, shuffle_join):

@@ -98,3 +98,23 @@ def test_monthly_table_moves_a_corrected_visit_between_months(spark, tmp_path):
     got = {r["visit_id"]: r["dx"] for r in table.read().collect()}
     assert got == {1: "A", 2: "C"}
     assert table.read().count() == 2
+
+
+def test_monthly_merge_rewrites_only_reached_months_and_replays_cleanly(spark, tmp_path):
+    # Made-up visits in three months; a late correction reaches only January.
+    schema = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
+    first = spark.createDataFrame(
+        [(i, dt.datetime(2016, m, 10), dt.datetime(2016, m, 11), "A") for i, m in [(1, 1), (2, 2), (3, 3), (4, 1)]],
+        schema,
+    )
+    late = spark.createDataFrame([(4, dt.datetime(2016, 1, 10), dt.datetime(2016, 5, 1), "B")], schema)
+    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
+    table.merge(first, 1)
+    table.merge(late, 2)
+    table.merge(late, 2)
+    months_v2 = {f.split("discharge_month=")[1].split("/")[0] for f in spark.read.parquet(str(tmp_path / "m")).inputFiles()
+                 if "/version=2/" in f}
+    assert months_v2 == {"2016-01-01", "__HIVE_DEFAULT_PARTITION__"}
+    got = sorted((r["visit_id"], r["dx"]) for r in table.read().collect())
+    assert got == [(1, "A"), (2, "A"), (3, "A"), (4, "B")]
+    assert sorted((r["visit_id"], r["dx"]) for r in table.read(1).collect()) == [(1, "A"), (2, "A"), (3, "A"), (4, "A")]

@@ -11,6 +11,7 @@ start of a word: words are encoded by themselves and remembered.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -195,6 +196,12 @@ class PieceCodec:
         return origins[ends - sizes], origins[ends]
 
 
+@functools.lru_cache(maxsize=1)
+def codec_of(path: str) -> PieceCodec:
+    """One codec for all tasks that a worker process runs, with what it remembers."""
+    return PieceCodec(path)
+
+
 def encode_texts(text: Column, model_path: str) -> Column:
     """Struct of ``ids`` (with begin and end), their original byte spans and the decoded text.
 
@@ -211,7 +218,7 @@ def _piece_udf(model_path: str, digests: bool):
 
     @F.arrow_udf(short if digests else full)
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model_path)
+        codec = codec_of(model_path)
         begin, end = codec.model.bos_id(), codec.model.eos_id()
         for column in columns:
             rows = []

@@ -11,6 +11,7 @@ some planes of it, without reading the rest.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -41,7 +42,12 @@ _CUTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 
 
 class TokenEncoder:
-    """Ids of texts by the tokenizers library, which sees every distinct cut of a text once."""
+    """Ids of texts by the tokenizers library, which sees every distinct cut of a text once.
+
+    No cut holds a space that follows another character, unless white space
+    follows too.  Texts are therefore split at spaces first, and the ids of
+    what stands between them are remembered as well.
+    """
 
     def __init__(self, path: str):
         import tokenizers
@@ -51,19 +57,38 @@ class TokenEncoder:
         self.special = regex.compile("|".join(special)) if special else None
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.cuts = BoundedCache(self._encode)
+        self.words = BoundedCache(self._encode_word)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise ValueError("the space before belongs to other white space")
+        return self._encode_cuts(f" {word}")
+
+    def _encode_cuts(self, text: str) -> bytes:
+        return b"".join(map(self.cuts.__getitem__, _CUTS.findall(text)))
+
     def encode(self, text: str) -> bytes:
         if self.special and self.special.search(text):
             return self._encode(text)
-        return b"".join(map(self.cuts.__getitem__, _CUTS.findall(text)))
+        first, *words = text.split(" ")
+        try:
+            return self._encode_cuts(first) + b"".join(map(self.words.__getitem__, words))
+        except ValueError:
+            return self._encode_cuts(text)
+
+
+@functools.lru_cache(maxsize=1)
+def encoder_of(path: str) -> TokenEncoder:
+    """One encoder for all tasks that a worker process runs, with what it remembers."""
+    return TokenEncoder(path)
 
 
 def _encoder(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(path)
+        encoder = encoder_of(path)
         end = np.array([END_ID], encoder.width).tobytes()
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
@@ -197,7 +222,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     encoded = stored(texts.mapInArrow(_encoder(path), "doc_id bigint, ids binary"), "token_ids")
-    width = TokenEncoder(path).width
+    width = encoder_of(path).width
     total = encoded.agg(F.sum(F.length("ids"))).first()[0] or 0
     spread = max(docs.sparkSession.sparkContext.defaultParallelism, total // PARTITION_IDS)
     files = stored(

@@ -22,7 +22,7 @@ def split_words(text: str | None, table: bytes = LOWER) -> list[bytes]:
 class BoundedCache(dict):
     """Values by key, made on first use by ``make`` and forgotten together once there are ``most``."""
 
-    def __init__(self, make, most: int = 500_000):
+    def __init__(self, make, most: int = 700_000):
         super().__init__()
         self.make, self.most = make, most
 

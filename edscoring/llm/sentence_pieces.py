@@ -196,61 +196,69 @@ class PieceCodec:
         return origins[ends - sizes], origins[ends]
 
 
+    def encode_marked(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids with begin and end, which are empty spans, and the first and last byte of each."""
+        inner = self.encode(text)
+        starts, ends = self.spans(text, inner)
+        size = len(text.encode())
+        ids = np.concatenate([[self.model.bos_id()], inner, [self.model.eos_id()]]).astype("<u4")
+        return ids, np.concatenate([[0], starts, [size]]), np.concatenate([[0], ends, [size]])
+
+
 @functools.lru_cache(maxsize=1)
 def codec_of(path: str) -> PieceCodec:
     """One codec for all tasks that a worker process runs, with what it remembers."""
     return PieceCodec(path)
 
 
-def encode_texts(text: Column, model_path: str) -> Column:
-    """Struct of ``ids`` (with begin and end), their original byte spans and the decoded text.
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*rows, np.empty(0, np.int32)]).astype(np.int32))
 
-    ``starts`` and ``ends`` have an entry for each id; begin and end are
-    empty spans.  A null text is encoded as the empty one.
-    """
-    return _piece_udf(model_path, digests=False)(text)
 
+def encode_texts(text: Column, model_path: str) -> Column:
+    """Struct of ``ids`` with begin and end, their ``offsets`` and the ``decoded`` text.
 
-def _piece_udf(model_path: str, digests: bool):
-    """Whole encodings, or only their digests, which need far less room."""
-    full = "struct<ids array<int>, starts array<bigint>, ends array<bigint>, decoded string>"
-    short = "struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string, covered_bytes bigint>"
+    Id k stands for the original bytes from ``offsets[k]`` to
+    ``offsets[k + 1]``.  A null text is encoded as the empty one.
+    """
 
-    @F.arrow_udf(short if digests else full)
+    @F.arrow_udf("struct<ids array<int>, offsets array<int>, decoded string>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_of(model_path)
-        begin, end = codec.model.bos_id(), codec.model.eos_id()
         for column in columns:
-            rows = []
+            all_ids, all_offsets, decoded = [], [], []
             for value in column:
                 text = value.as_py() or ""
-                inner = codec.encode(text)
-                starts, ends = codec.spans(text, inner)
-                ids = np.concatenate([[begin], inner, [end]]).astype("<u4")
-                decoded = codec.model.decode(ids.tolist())
-                if digests:
-                    rows.append(
-                        (
-                            len(ids),
-                            hashlib.sha256(ids.tobytes()).hexdigest(),
-                            hashlib.sha256(decoded.encode()).hexdigest(),
-                            int((ends - starts).sum()),
-                        )
-                    )
-                else:
-                    size = len(text.encode())
-                    rows.append((ids.tolist(), [0, *starts.tolist(), size], [0, *ends.tolist(), size], decoded))
-            kinds = (
-                [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()), ("covered_bytes", pa.int64())]
-                if digests
-                else [("ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("decoded", pa.string())]
-            )
+                ids, starts, ends = codec.encode_marked(text)
+                all_ids.append(ids)
+                all_offsets.append(np.append(starts, ends[-1]))
+                decoded.append(codec.model.decode(ids.tolist()))
             yield pa.StructArray.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(kinds)],
-                names=[name for name, _ in kinds],
+                [_lists(all_ids), _lists(all_offsets), pa.array(decoded, pa.string())], names=["ids", "offsets", "decoded"]
             )
 
-    return encode
+    return encode(text)
+
+
+def digest_texts(text: Column, model_path: str) -> Column:
+    """Struct of digests of both directions, which need far less room than the ids."""
+    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(), "covered_bytes": pa.int64()}
+
+    @F.arrow_udf("struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string, covered_bytes bigint>")
+    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(model_path)
+        for column in columns:
+            rows = []
+            for value in column:
+                ids, starts, ends = codec.encode_marked(value.as_py() or "")
+                decoded = codec.model.decode(ids.tolist())
+                digests = (hashlib.sha256(x).hexdigest() for x in (ids.tobytes(), decoded.encode()))
+                rows.append((len(ids), *digests, int((ends - starts).sum())))
+            columns_of = list(zip(*rows)) or [[]] * len(kinds)
+            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns_of, kinds.values())], names=list(kinds))
+
+    return digest(text)
 
 
 def default_model() -> str:
@@ -264,7 +272,7 @@ def encoding_digests(docs: DataFrame, model_path: str | None = None) -> DataFram
     ``ids_sha256``, ``decoded_sha256`` and ``covered_bytes``, the original
     bytes behind all pieces.  A null text counts as empty: two ids.
     """
-    found = _piece_udf(model_path or default_model(), digests=True)(F.col("text"))
+    found = digest_texts(F.col("text"), model_path or default_model())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 

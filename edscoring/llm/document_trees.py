@@ -16,17 +16,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edscoring.llm.ordered import in_buckets
 from edscoring.sources.tables import read_table
 
 PHRASE_DIGITS = 6
 #: A paragraph ends its section with this chance, which its own text decides.
 SECTION_PARAGRAPHS = 4
-#: Documents that are sorted together.
-BUCKET_DOCUMENTS = 2_000
 
 _PHRASE = re.compile(r"[^.,;:!?|]{1,400}[.,;:!?|]*\s*|[.,;:!?|]+\s*")
 
@@ -147,20 +145,10 @@ def compare_with_following(docs: DataFrame) -> DataFrame:
     paragraph that the edit changed (null if none).  A null text counts as
     empty; null ids come first; rows that repeat an id are ordered by text.
     """
-    first_of_all = -(1 << 63)
     docs = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    ).withColumn("place", F.coalesce("doc_id", F.lit(first_of_all)))
-    rows = docs.count()
-    if not rows:
-        return docs.sparkSession.createDataFrame([], _DDL)
-    number = max(docs.sparkSession.sparkContext.defaultParallelism, rows // BUCKET_DOCUMENTS)
-    places = docs.select(F.col("place").cast("double").alias("place"))
-    cuts = places.approxQuantile("place", [k / number for k in range(1, number)], 0.2 / number)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="order", outputCol="bucket").transform(
-        docs.withColumn("order", F.col("place").cast("double"))
     )
+    bucketed = in_buckets(docs)
     # The first document of each bucket also closes the bucket before it.
     firsts = sorted(tuple(r) for r in bucketed.groupBy("bucket").agg(F.min("place")).collect())
     closing = [(first, firsts[k - 1][0]) for k, (_, first) in enumerate(firsts)]

@@ -35,7 +35,7 @@ PRIOR_COUNT = 0.02
 PART_LETTERS = 32
 #: Words that are scored together, and that a task remembers.
 CHUNK_WORDS = 200_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"

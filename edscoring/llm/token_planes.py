@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edscoring.llm.files import new_file, open_file
+from edscoring.llm.ordered import in_buckets
 from edscoring.llm.stored import stored
 from edscoring.llm.words import BoundedCache
 from edscoring.session import run_folder
@@ -34,8 +35,9 @@ END_ID = 0
 BLOCK_IDS = 1 << 16
 #: A file is closed after the document that reaches this many ids.
 FILE_IDS = 1 << 26
-#: Encoded documents that one sorted partition holds, about 64 MB of ids.
-PARTITION_IDS = 1 << 25
+
+#: Words that a worker process remembers.
+REMEMBERED = 700_000
 
 #: How the vocabulary's tokenizer cuts a text before it merges bytes.
 _CUTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -56,8 +58,8 @@ class TokenEncoder:
         special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(special)) if special else None
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.cuts = BoundedCache(self._encode)
-        self.words = BoundedCache(self._encode_word)
+        self.cuts = BoundedCache(self._encode, REMEMBERED)
+        self.words = BoundedCache(self._encode_word, REMEMBERED)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
@@ -91,8 +93,9 @@ def _encoder(path: str):
         encoder = encoder_of(path)
         end = np.array([END_ID], encoder.width).tobytes()
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "ids"])
 
     return encode
 
@@ -196,14 +199,14 @@ def _writer(folder: str, width: str, bits: bool):
     names = ["first_id", "path", "n_ids"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((a.as_py(), b.as_py()) for batch in batches for a, b in zip(batch.column(0), batch.column(1)))
+        rows = (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
         row = next(rows, None)
         while row:
-            first = row[0]
+            bucket, first, _ = row
             with new_file(folder, ".planes") as (path, out):
                 writer = PlaneWriter(out, width, bits)
-                while row and writer.total < FILE_IDS:
-                    writer.add(*row)
+                while row and row[0] == bucket and writer.total < FILE_IDS:
+                    writer.add(*row[1:])
                     row = next(rows, None)
                 writer.close()
             columns = [pa.array([first], pa.int64()), pa.array([path]), pa.array([writer.total], pa.int64())]
@@ -221,17 +224,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = stored(texts.mapInArrow(_encoder(path), "doc_id bigint, ids binary"), "token_ids")
-    width = encoder_of(path).width
-    total = encoded.agg(F.sum(F.length("ids"))).first()[0] or 0
-    spread = max(docs.sparkSession.sparkContext.defaultParallelism, total // PARTITION_IDS)
+    encoded = (
+        in_buckets(texts)
+        .select("bucket", "doc_id", "text")
+        .mapInArrow(_encoder(path), "bucket double, doc_id bigint, ids binary")
+    )
     files = stored(
-        encoded.repartitionByRange(int(spread), "doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(_writer(folder, width, bits), "first_id bigint, path string, n_ids bigint"),
+        encoded.repartition("bucket")
+        .sortWithinPartitions("bucket", "doc_id")
+        .mapInArrow(_writer(folder, encoder_of(path).width, bits), "first_id bigint, path string, n_ids bigint"),
         "token_files",
     )
-    # One row for each file of up to 64 million ids, so a single ordered window holds them.
+    # One row for each file, so a single ordered window holds them.
     before = Window.orderBy(F.asc_nulls_first("first_id"), "path").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 

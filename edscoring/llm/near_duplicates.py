@@ -13,9 +13,10 @@ Groups of copies can be huge, so pairs are never listed group by group:
 1. Documents with equal sets form one class and go on as one document.
 2. In each band bucket every member is compared with one member drawn at
    random, so the pairs grow in proportion to the members.
-3. Only pairs that these links left in different components are compared
-   with each other, and with the members of the component of the bucket's
-   drawn member.
+3. What these links left in different components of one bucket may still be
+   linked.  A document can only be if nearly all of its shingles also stand
+   in others of them, which a count per shingle tells; the few for which
+   that holds get longer signatures and are compared across components.
 """
 
 from __future__ import annotations
@@ -41,14 +42,19 @@ MINIMA = BANDS * BAND_MINIMA
 KEPT_BITS = 2
 #: Five standard deviations of the estimate at the threshold.
 ESTIMATE_MARGIN = 0.15
+#: Minima of the longer signatures, and their estimate's five standard deviations.
+FINE_MINIMA = 1024
+FINE_MARGIN = 0.07
 #: Shingles whose minima are taken together; they fit in a core's cache.
 CHUNK_SHINGLES = 1 << 16
 
 _DRAW = np.random.default_rng(7)
-_FACTORS = _DRAW.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _DRAW.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
+_FACTORS = _DRAW.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _DRAW.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+_PLACED = ("doc_id", "part", "n_shingles", "shared", "planes", "fine_planes", "bands")
+
 SKETCH = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -76,12 +82,12 @@ def shingle_set(text: str | None, cache: BoundedCache) -> np.ndarray:
     return np.unique(rolled)
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of MINIMA 32-bit minima for each of the non-empty ``sets``."""
+def minima(sets: list[np.ndarray], number: int = MINIMA) -> np.ndarray:
+    """A row of ``number`` 32-bit minima for each of the non-empty ``sets``."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    found = np.empty((MINIMA, len(sets)), np.uint32)
-    for k in range(MINIMA):
+    found = np.empty((number, len(sets)), np.uint32)
+    for k in range(number):
         found[k] = np.minimum.reduceat(values * _FACTORS[k] + _SHIFTS[k], starts)
     return found.T
 
@@ -119,24 +125,34 @@ def _sketched(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=SKETCH)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cache = hash_cache()
-    for batch in batches:
-        ids, sets, size = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids.append(doc_id)
-            sets.append(shingle_set(text.as_py(), cache))
-            size += len(sets[-1])
-            if size >= CHUNK_SHINGLES:
-                yield _sketched(ids, sets)
-                ids, sets, size = [], [], 0
-        if ids:
-            yield _sketched(ids, sets)
-
-
-def estimated_similarity(left: Column, right: Column) -> Column:
+def _fine(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+    planes = _lists(bit_planes(minima(sets, FINE_MINIMA)))
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), planes], names=["doc_id", "fine_planes"])
+
+
+def _by_chunk(finish):
+    """Hand the ids and shingle sets of the documents to ``finish``, a bounded number at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = hash_cache()
+        for batch in batches:
+            ids, sets, size = [], [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(doc_id)
+                sets.append(shingle_set(text.as_py(), cache))
+                size += len(sets[-1])
+                if size >= CHUNK_SHINGLES:
+                    yield finish(ids, sets)
+                    ids, sets, size = [], [], 0
+            if ids:
+                yield finish(ids, sets)
+
+    return run
+
+
+def estimated_similarity(left: Column, right: Column, number: int = MINIMA) -> Column:
     """Similarity of two documents from their bit planes, without agreement by chance."""
-    words = MINIMA // 64
+    words = number // 64
     differ = F.lit(0)
     for w in range(words):
         unlike = F.lit(0).cast("bigint")
@@ -144,7 +160,27 @@ def estimated_similarity(left: Column, right: Column) -> Column:
             unlike = unlike.bitwiseOR(left[p * words + w].bitwiseXOR(right[p * words + w]))
         differ = differ + F.bit_count(unlike)
     chance = 0.5**KEPT_BITS
-    return (1 - differ / MINIMA - chance) / (1 - chance)
+    return (1 - differ / number - chance) / (1 - chance)
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cache = hash_cache()
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            found = shingle_set(text.as_py(), cache).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.repeat(doc_id, len(found))], names=["shingle", "doc_id"]
+            )
+
+
+def own_shingles(docs: DataFrame) -> DataFrame:
+    """Count the shingles that each of ``docs`` shares with no other of them; no row for none."""
+    holders = (
+        docs.mapInArrow(_shingles, "shingle bigint, doc_id bigint")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+    )
+    return holders.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     least = THRESHOLD_PERCENT / 100 - ESTIMATE_MARGIN
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(docs.mapInArrow(_sketch, SKETCH_DDL), "sketches")
+    sketches = stored(docs.mapInArrow(_by_chunk(_sketched), SKETCH_DDL), "sketches")
 
     classes = sketches.where("n_shingles > 0 and doc_id is not null")
     firsts = classes.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
@@ -239,26 +275,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.coalesce("part", "doc_id").alias("part"),
             F.coalesce("drawn_part", "drawn").alias("drawn_part"),
         )
-        .join(planes, "doc_id")
     )
-    apart = placed.where("part != drawn_part").select(
-        "band",
-        F.col("doc_id").alias("high"),
-        F.col("part").alias("high_part"),
-        F.col("planes").alias("high_planes"),
+    mixed = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "mixed_buckets")
+    mixed_docs = docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    fine = mixed_docs.mapInArrow(_by_chunk(_fine), "doc_id bigint, fine_planes array<bigint>")
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    linkable = (
+        single.join(own_shingles(mixed_docs), "doc_id", "left")
+        .select("doc_id", "n_shingles", shared.alias("shared"), "planes", "bands")
+        .where(100 * F.col("shared") >= THRESHOLD_PERCENT * F.col("n_shingles"))
+        .join(fine, "doc_id")
+        .dropDuplicates(["doc_id"])
     )
+    placed = placed.join(linkable, "doc_id")
+    apart = placed.where("part != drawn_part").select("band", *[F.col(c).alias(f"high_{c}") for c in _PLACED])
     others = placed.select(
-        "band",
-        F.col("doc_id").alias("low"),
-        F.col("part").alias("low_part"),
-        F.col("part").eqNullSafe(F.col("drawn_part")).alias("with_drawn"),
-        F.col("planes").alias("low_planes"),
+        "band", (F.col("part") == F.col("drawn_part")).alias("with_drawn"), *[F.col(c).alias(f"low_{c}") for c in _PLACED]
     )
+    finely_alike = estimated_similarity(F.col("high_fine_planes"), F.col("low_fine_planes"), FINE_MINIMA)
+    # Pairs that share several buckets are taken from the first of them.
+    most_shared = F.least("high_shared", "low_shared")
     rest = (
         apart.join(others, "band")
-        .where("high_part != low_part and (with_drawn or low < high)")
+        .where("high_part != low_part and (with_drawn or low_doc_id < high_doc_id)")
+        .where(100 * most_shared >= THRESHOLD_PERCENT * (F.col("high_n_shingles") + F.col("low_n_shingles") - most_shared))
         .where(alike >= least)
-        .select("high", "low")
+        .where(finely_alike >= THRESHOLD_PERCENT / 100 - FINE_MARGIN)
+        .where(F.get(F.array_intersect("high_bands", "low_bands"), 0) == F.col("band"))
+        .select(F.col("high_doc_id").alias("high"), F.col("low_doc_id").alias("low"))
         .distinct()
     )
     components = connected_components(links.union(confirmed(rest, docs)))

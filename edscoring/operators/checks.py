@@ -13,17 +13,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_REPORTED_KEYS = 20
+from edscoring.session import run_folder
+
+SHOWN_KEYS = 20
+"""Keys that an error message spells out; all of them are in the table it names."""
 
 
 class KeyConflictError(ValueError):
     """A table meant to be keyed has NULL or repeated keys."""
 
-    def __init__(self, what: str, offending: list[tuple], total_bad: int):
+    def __init__(self, what: str, offending: list[tuple], total_bad: int, path: str):
         self.offending = offending
         self.total_bad = total_bad
+        self.path = path
         shown = ", ".join(repr(k) for k in offending)
-        super().__init__(f"{what}: {total_bad} NULL or repeated key(s), e.g. {shown}")
+        super().__init__(f"{what}: {total_bad} NULL or repeated key(s), all of them in {path}, e.g. {shown}")
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -54,8 +58,11 @@ def assert_primary_key(df: DataFrame, key: str | Sequence[str] = "dx", what: str
     ).first()
     rows = int(stats["rows"] or 0)
     if stats["bad"]:
-        sample = counts.where(_bad_key(keys)).orderBy(*keys).limit(MAX_REPORTED_KEYS).collect()
-        raise KeyConflictError(what, [tuple(r[k] for k in keys) + (r["rows"],) for r in sample], int(stats["bad"]))
+        path = run_folder(df.sparkSession, "key_conflicts")
+        counts.where(_bad_key(keys)).write.parquet(path)
+        sample = df.sparkSession.read.parquet(path).orderBy(*keys).limit(SHOWN_KEYS).collect()
+        shown = [tuple(r[k] for k in keys) + (r["rows"],) for r in sample]
+        raise KeyConflictError(what, shown, int(stats["bad"]), path)
     return rows
 
 

@@ -32,8 +32,6 @@ VERSION_COL = "version"
 _VERSION_RE = re.compile(rf"/{VERSION_COL}=(\d+)/")
 MONTH_COL = "discharge_month"
 _MONTH_RE = re.compile(rf"/{VERSION_COL}=(\d+)/{MONTH_COL}=([^/]+)/")
-NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-"""Folder name Spark gives a NULL partition value."""
 
 
 class VersionedTable:
@@ -122,8 +120,7 @@ class MonthlyVisitTable:
             if v <= version:
                 for month in parts[v]:
                     chosen[month] = v
-        folders = [f"{self.root}/{VERSION_COL}={v}/{MONTH_COL}={m}" for m, v in sorted(chosen.items())
-                   if m != NO_MONTH]
+        folders = [f"{self.root}/{VERSION_COL}={v}/{MONTH_COL}={m}" for m, v in sorted(chosen.items())]
         if not folders:
             return None
         stored = self.spark.read.option("basePath", self.root).parquet(*folders)
@@ -157,7 +154,8 @@ class MonthlyVisitTable:
             touched = rows.select(MONTH_COL).unionByName(replaced.select(month.alias(MONTH_COL)))
             months = [r[0] for r in touched.distinct().collect()]
             if months:
-                kept = stored.where(F.col(MONTH_COL).isin(months))
+                dated = F.col(MONTH_COL).isin([m for m in months if m is not None])
+                kept = stored.where(dated | F.col(MONTH_COL).isNull() if None in months else dated)
                 kept = lookup_join(kept, winners.select("visit_id"), ["visit_id"], "left_anti")
                 rows = kept.unionByName(rows)
             markers = self.spark.createDataFrame([(m,) for m in months], f"{MONTH_COL} date").unionByName(no_month)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from edscoring.operators import checks, rules
 from edscoring.plans import common
 from edscoring.schema import SCORE_SET_COLUMNS, SCORES
-from edscoring.session import run_folder, table_name
+from edscoring.session import lasting_folder, run_folder
 from edscoring.sources import patches, staging
 from edscoring.sources.score_files import parse_score_lines, score_file
 from edscoring.sources.sinks import (
@@ -82,7 +83,7 @@ def publish_build(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def build_icd9_2000_from_rules(spark: SparkSession, root: str, version: str = OLD_CATALOG) -> DataFrame:
     """Build, key-check, store and export the dense ICD-9 2000 set from the rule tables."""
-    return publish_build(icd9_2000_set(spark, root, version), spark, table_name("icd9_2000"))
+    return publish_build(icd9_2000_set(spark, root, version), spark, "icd9_2000")
 
 
 def build_key_conflicts(spark: SparkSession, root: str, version: str = NEW_CATALOG) -> DataFrame:
@@ -91,23 +92,23 @@ def build_key_conflicts(spark: SparkSession, root: str, version: str = NEW_CATAL
 
 
 def build_icd9_2009_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2009_set(spark, root), spark, table_name("icd9_2009"))
+    return publish_build(icd9_2009_set(spark, root), spark, "icd9_2009")
 
 
 def build_icd9_2015_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2015_set(spark, root), spark, table_name("icd9_2015"))
+    return publish_build(icd9_2015_set(spark, root), spark, "icd9_2015")
 
 
 def build_icd10_2015_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd10_2015_set(spark, root), spark, table_name("icd10_2015"))
+    return publish_build(icd10_2015_set(spark, root), spark, "icd10_2015")
 
 
 def build_icd9_2017_from_patch(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2017_set(spark, root), spark, table_name("icd9_2017"))
+    return publish_build(icd9_2017_set(spark, root), spark, "icd9_2017")
 
 
 def build_icd10_2017_from_patch(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd10_2017_set(spark, root), spark, table_name("icd10_2017"))
+    return publish_build(icd10_2017_set(spark, root), spark, "icd10_2017")
 
 
 def write_collection(spark: SparkSession, root: str, folder: str) -> str:
@@ -126,7 +127,7 @@ def write_collection(spark: SparkSession, root: str, folder: str) -> str:
 
 def publish_score_collection(spark: SparkSession, root: str) -> DataFrame:
     """Store all six revisions as one collection and report each one's stored row count."""
-    folder = write_collection(spark, root, run_folder(spark, "score_sets"))
+    folder = write_collection(spark, root, lasting_folder(spark, "score_sets", root))
     stored = spark.read.schema(
         "score_set string, dx string"
     ).parquet(folder)
@@ -134,9 +135,14 @@ def publish_score_collection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_score_set(spark: SparkSession, root: str, name: str = "icd10_2015") -> DataFrame:
-    """One named revision read back from a freshly stored collection."""
-    folder = write_collection(spark, root, run_folder(spark, "score_sets"))
-    return read_score_set(spark, folder, name)
+    """One named revision of the stored collection, which is built only if there is none."""
+    folder = lasting_folder(spark, "score_sets", root)
+    try:
+        return read_score_set(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_score_set(spark, write_collection(spark, root, folder), name)
 
 
 def score_set_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +173,7 @@ def rule_table_issues(spark: SparkSession, root: str) -> DataFrame:
 def validate_staged_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows with missing, null or non-numeric scores, written to a quarantine table."""
     bad = staging.invalid_staged_rows(staged(spark, root))
-    return materialize_table(bad, table_name("staged_quarantine"), run_folder(spark, "staged_quarantine"))
+    return materialize_table(bad, "staged_quarantine", run_folder(spark, "staged_quarantine"))
 
 
 def load_score_csv(spark: SparkSession, root: str, file_name: str = common.ICD9_FILE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edscoring.operators.checks import assert_primary_key
 from edscoring.sources.score_files import score_file
@@ -26,8 +27,10 @@ def score_files(spark: SparkSession, root: str) -> DataFrame:
 def checked_score_file(spark: SparkSession, root: str, file_name: str) -> tuple[DataFrame, int]:
     """Score file ``file_name`` from the staged lines, refused unless its codes are a key.
 
-    Returns the score set and its row count.
+    Returns the score set and its row count.  A name that no file has is refused too.
     """
+    if score_files(spark, root).where(F.col("file_name") == F.lit(file_name)).isEmpty():
+        raise ValueError(f"there is no score file {file_name}")
     scores = score_file(score_files(spark, root), file_name)
     rows = assert_primary_key(scores, "dx", what=f"score file {file_name}")
     return scores, rows

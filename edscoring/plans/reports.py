@@ -12,7 +12,6 @@ from edscoring.plans import common
 from edscoring.schema import SCORE_DELTA, SCORES
 from edscoring.sources.score_files import parse_score_lines
 
-MAX_SCORE_FILES = 1000
 
 
 def latest_scored(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, prefix: str = "",
@@ -143,11 +142,9 @@ def visit_status_transitions(
 
 
 def score_file_names(lines: DataFrame) -> list[str]:
-    """Distinct score file names; a handful in practice, refused beyond a bound."""
-    names = [r[0] for r in lines.select("file_name").distinct().limit(MAX_SCORE_FILES + 1).collect()]
-    if len(names) > MAX_SCORE_FILES:
-        raise ValueError(f"more than {MAX_SCORE_FILES} score files")
-    return sorted(n for n in names if n is not None)
+    """Distinct score file names."""
+    names = lines.where("file_name is not null").select("file_name").distinct()
+    return sorted(r[0] for r in names.collect())
 
 
 def all_score_files(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:

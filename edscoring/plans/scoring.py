@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from edscoring.functions.columns import normalize_dx
 from edscoring.operators import scoring
 from edscoring.plans import common
-from edscoring.session import run_folder, table_name
+from edscoring.session import run_folder
 from edscoring.sources.score_files import score_file
 from edscoring.sources.sinks import materialize_table, publish_view
-from edscoring.sources.visits import spread
 
 
 def score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
@@ -22,8 +21,8 @@ def score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT
     published as the view ``scored_visits``.
     """
     scores, rows = common.checked_score_file(spark, root, file_name)
-    scored = scoring.score_visits(spread(common.visits(spark, root)), scores, scores_rows=rows)
-    table = materialize_table(scored, table_name("scored_visits"), run_folder(spark, "scored_visits"))
+    scored = scoring.score_visits(common.visits(spark, root), scores, scores_rows=rows)
+    table = materialize_table(scored, "scored_visits", run_folder(spark, "scored_visits"))
     return publish_view(table, "scored_visits")
 
 
@@ -66,7 +65,7 @@ def quarantine_unscorable_visits(spark: SparkSession, root: str, file_name: str
     """Visits with a missing code or one the score file does not list, stored in their own table."""
     scores = score_file(common.score_files(spark, root), file_name)
     bad = scoring.quarantine_unscorable(common.visits(spark, root), scores)
-    return materialize_table(bad, table_name("quarantined_visits"), run_folder(spark, "quarantined_visits"))
+    return materialize_table(bad, "quarantined_visits", run_folder(spark, "quarantined_visits"))
 
 
 def unmatched_code_counts(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edscoring.functions.columns import normalize_dx as normalized
 from edscoring.operators import audit, checks, rules, scoring
 from edscoring.plans import builds, common
-from edscoring.session import run_folder, table_name
+from edscoring.session import run_folder
 from edscoring.sources.score_files import load_scores as read_score_csv
 from edscoring.sources.score_files import parse_score_lines
 from edscoring.sources.sinks import export_scores, materialize_table, publish_view, read_exported
@@ -180,7 +180,7 @@ def export_scores_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize_score_table(spark: SparkSession, root: str) -> DataFrame:
     """The ICD-9 2015 set key-checked and stored as a catalog table, read back from the table."""
-    name = table_name("icd9_2015_checked")
+    name = "icd9_2015_checked"
     return materialize_table(builds.icd9_2015_set(spark, root), name, run_folder(spark, name), key="dx")
 
 

@@ -1,7 +1,9 @@
 """Jobs that keep visit tables current: ingest, upsert and the streaming queries.
 
-Each job works in a new folder under the shared folder and returns what its
-sink holds once all arrived input has been processed.
+Each job keeps its table and checkpoint in ``target``, by default a folder
+that the input and the score file determine, so that a later run continues
+where the last one ended.  It returns what its sink holds once all arrived
+input has been processed.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edscoring.operators.scoring import score_visits
 from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable, upsert
 from edscoring.plans import common
-from edscoring.session import run_folder
+from edscoring.session import lasting_folder
 from edscoring.sources import visits as visit_files
 from edscoring.sources.tables import table_path
 from edscoring.streaming import visit_stream as vs
@@ -30,52 +32,63 @@ def arriving_visits(spark: SparkSession, root: str) -> DataFrame:
     return vs.visit_stream(spark, path)
 
 
-def ingest_visits(spark: SparkSession, root: str) -> DataFrame:
+def ingest_visits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the visit files into a visits table with the declared schema; a rerun adds nothing."""
-    table = run_folder(spark, "visits_table")
+    table = target or lasting_folder(spark, "visits_table", root)
     visit_files.ingest_visits(spark, table_path(root, VISITS), table)
     return visit_files.read_ingested(spark, table)
 
 
-def upsert_scored_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+def upsert_scored_visits(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Merge the scored visits into a table keyed by visit, latest version winning."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    table = MonthlyVisitTable(spark, run_folder(spark, "scored_visits_latest"))
+    table = MonthlyVisitTable(spark, target or lasting_folder(spark, "scored_visits_latest", root, file_name))
     scored = score_visits(common.visits(spark, root), scores, scores_rows=rows)
     return upsert(table, scored)
 
 
-def stream_score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+def stream_score_visits(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Score visits as they arrive, appending to a checkpointed Parquet sink."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    folder = run_folder(spark, "stream_scored_visits")
+    folder = target or lasting_folder(spark, "stream_scored_visits", root, file_name)
     vs.stream_scores(arriving_visits(spark, root), scores, f"{folder}/sink", f"{folder}/checkpoint", rows)
     return spark.read.parquet(f"{folder}/sink")
 
 
-def stream_upsert_scored_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+def stream_upsert_scored_visits(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Keep the latest scored version of each visit current from the visit stream."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    folder = run_folder(spark, "stream_scored_latest")
+    folder = target or lasting_folder(spark, "stream_scored_latest", root, file_name)
     table = MonthlyVisitTable(spark, f"{folder}/table")
     vs.stream_upserts(arriving_visits(spark, root), scores, table, f"{folder}/checkpoint", rows)
     return table.read()
 
 
-def stream_daily_class_totals(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+def stream_daily_class_totals(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Running daily class totals per facility, corrected as later versions arrive."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    folder = run_folder(spark, "stream_daily_totals")
+    folder = target or lasting_folder(spark, "stream_daily_totals", root, file_name)
     state = MonthlyVisitTable(spark, f"{folder}/latest")
     totals = VersionedTable(spark, f"{folder}/totals")
     vs.stream_daily_totals(arriving_visits(spark, root), scores, state, totals, f"{folder}/checkpoint", rows)
     return totals.read()
 
 
-def stream_unmatched_code_counts(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
+def stream_unmatched_code_counts(
+    spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Running visits per code the score file does not list."""
     scores, _ = common.checked_score_file(spark, root, file_name)
-    folder = run_folder(spark, "stream_unmatched")
+    folder = target or lasting_folder(spark, "stream_unmatched", root, file_name)
     counts = VersionedTable(spark, f"{folder}/counts")
     vs.stream_unmatched_counts(arriving_visits(spark, root), scores, counts, f"{folder}/checkpoint")
-    return counts.read()
+    found = counts.read()
+    return spark.createDataFrame([], "dx string, visits bigint") if found is None else found

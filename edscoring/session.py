@@ -9,6 +9,7 @@ directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/edscoring/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_name(name: str) -> str:
-    """A catalog name unique to one run, so concurrent runs never collide."""
-    return f"{name}_{uuid.uuid4().hex[:8]}"
+def lasting_folder(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The one location that job ``name`` keeps its state in for these ``inputs``.
+
+    Every run over the same inputs finds what the runs before it stored.
+    """
+    digest = hashlib.sha1("\n".join(i.rstrip("/") for i in inputs).encode("utf-8")).hexdigest()
+    return f"{shared_folder(spark)}/edscoring/{name}-of-{digest[:12]}"

@@ -37,6 +37,8 @@ def materialize_table(
     With ``key`` the primary-key check runs on the written files, before the
     table is registered: ``df`` is computed once, and if the check fails the
     folder is left unregistered and an existing table ``name`` is unchanged.
+    A table of the same columns is moved to the new files in one step.
+    Returns a read of this run's own files, which later runs leave alone.
     """
     spark = df.sparkSession
     writer = df.write.mode("errorifexists")
@@ -45,9 +47,16 @@ def materialize_table(
     writer.parquet(path)
     if key is not None:
         assert_primary_key(spark.read.parquet(path), key, what=f"table {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
+    written = spark.read.schema(df.schema).parquet(path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    elif partition_by or spark.table(name).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    return written
 
 
 def plain_decimal(c: str):

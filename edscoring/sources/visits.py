@@ -14,22 +14,6 @@ from edscoring.schema import VISITS_REQUIRED, VISITS_SCHEMA
 from edscoring.sources.tables import table_path
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan has fewer splits.
-
-    A Parquet file is split by row group, so a small table written as one
-    row group would otherwise be scored and written by a single task.  A
-    large table has many splits already and is returned unchanged (no extra
-    shuffle).  Only jobs that write every input row without a shuffle of
-    their own use it; a job that groups or deduplicates is spread by that
-    shuffle already.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def read_visits(spark: SparkSession, root: str, name: str = "ed_visits") -> DataFrame:
     """Read discharge records with the declared schema (no footer inference)."""
     return spark.read.schema(VISITS_SCHEMA).parquet(table_path(root, name))

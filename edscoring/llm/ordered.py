@@ -22,5 +22,5 @@ def in_buckets(docs: DataFrame) -> DataFrame:
     )
     number = max(4 * docs.sparkSession.sparkContext.defaultParallelism, docs.count() // BUCKET_DOCUMENTS)
     cuts = docs.select("order").approxQuantile("order", [k / number for k in range(1, number)], 0.2 / number)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol="order", outputCol="bucket").transform(docs).drop("order")

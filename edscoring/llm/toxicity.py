@@ -28,12 +28,14 @@ from edscoring.sources.tables import read_table
 
 DECISION = 0.3
 #: Labelled documents of each class that the lexicon is learned from.
-TRAINING_DOCUMENTS = 2_000
+TRAINING_DOCUMENTS = 4_000
 #: A term stands in at least this share of the toxic documents, and in five of them.
 LEAST_SHARE = 0.02
 LEAST_DOCUMENTS = 5
 #: Share of toxic documents among those with the term, at equal class sizes.
-LEAST_PURITY = 0.95
+LEAST_PURITY = 0.985
+#: Clean documents that misspellings may match, as a share of the toxic ones with the term.
+HARMLESS_SHARE = 0.005
 STEM_LETTERS = range(4, 9)
 #: Terms of so many letters may be misspelled by one letter.
 MISSPELLED_LETTERS = 5
@@ -149,7 +151,7 @@ def learn_lexicon(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
         # A term may be misspelled unless clean documents hold what it would then match.
         near = LexiconAutomaton([Term(text, stem, 1)])
         hits = [counts[w] for w in words if near.match(w) == 1]
-        harmless = sum(h[1] for h in hits) / max(clean, 1) <= (1 - LEAST_PURITY) * counts[f"{text}*" if stem else text][0] / max(toxic, 1) / 10
+        harmless = sum(h[1] for h in hits) / max(clean, 1) <= HARMLESS_SHARE * counts[f"{text}*" if stem else text][0] / max(toxic, 1)
         terms.append(Term(text, stem, int(len(text) >= MISSPELLED_LETTERS and harmless)))
     return terms
 

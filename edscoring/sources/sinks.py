@@ -48,6 +48,8 @@ def materialize_table(
     if key is not None:
         assert_primary_key(spark.read.parquet(path), key, what=f"table {name}")
     written = spark.read.schema(df.schema).parquet(path)
+    if "." not in name:  # a temporary view of that name must not stand in for the table
+        name = f"{spark.catalog.currentDatabase()}.{name}"
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     elif partition_by or spark.table(name).dtypes != df.dtypes:

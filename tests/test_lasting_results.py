@@ -34,6 +34,14 @@ def test_failed_key_check_keeps_the_old_table_and_reports_every_key(spark, tmp_p
     assert spark.table("kept_codes").count() == 30
 
 
+def test_view_of_the_same_name_stays_apart(spark, tmp_path):
+    spark.range(1).createOrReplaceTempView("seen_twice")
+    for k in (2, 3):
+        materialize_table(spark.range(k), "seen_twice", str(tmp_path / str(k)))
+        assert spark.table("default.seen_twice").count() == k
+    assert spark.table("seen_twice").count() == 1
+
+
 def test_second_ingest_adds_nothing(spark, root):
     once = streams.ingest_visits(spark, root).count()
     assert streams.ingest_visits(spark, root).count() == once == common.visits(spark, root).count()

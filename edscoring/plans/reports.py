@@ -13,7 +13,6 @@ from edscoring.schema import SCORE_DELTA, SCORES
 from edscoring.sources.score_files import parse_score_lines
 
 
-
 def latest_scored(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE, prefix: str = "",
                   matched_col: str | None = None, visits: DataFrame | None = None) -> DataFrame:
     """Latest visit versions scored against one key-checked score file."""
@@ -176,3 +175,18 @@ def score_visits_all_files(spark: SparkSession, root: str) -> DataFrame:
         fanned, parsed, extra_keys={"file_name": F.col("file_name")}
     )
     return scored.select("visit_id", "file_name", *SCORES)
+
+
+def facility_code_version_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each facility's monthly visits still coded in ICD-9 after the ICD-10 start.
+
+    Counts the version as sent, so that feeds which never switched stand out.
+    """
+    latest = scoring.latest_visits(
+        common.visits(spark, root).select("visit_id", "received_at", "facility_id", "discharge_at", "dx_version")
+    )
+    icd10 = latest.where(C.expected_dx_version(F.col("discharge_at")) == 10)
+    counts = icd10.groupBy("facility_id", C.utc_month(F.col("discharge_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.coalesce(F.col("dx_version") == 9, F.lit(False))).alias("icd9_visits")
+    )
+    return counts.withColumn("icd9_share", F.col("icd9_visits") / F.col("visits"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from edscoring.functions.columns import normalize_dx
 from edscoring.operators import scoring
-from edscoring.plans import common
+from edscoring.operators.checks import assert_primary_key
+from edscoring.plans import builds, common
 from edscoring.session import run_folder
-from edscoring.sources.score_files import score_file
+from edscoring.sources.score_files import load_scores, score_file
 from edscoring.sources.sinks import materialize_table, publish_view
 
 
@@ -26,6 +27,26 @@ def score_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT
     return publish_view(table, "scored_visits")
 
 
+def score_visits_with_revision(
+    spark: SparkSession, root: str, revision: str = "icd10_2017", table: str = "visits_with_revision"
+) -> DataFrame:
+    """Score every discharge record with a stored revision or a CSV file, and keep the result as ``table``.
+
+    ``revision`` names a stored score set or is the path of a headed CSV
+    file.  Periods are removed from the visits' codes first.
+    """
+    if revision in builds.REVISIONS:
+        scores = builds.select_score_set(spark, root, revision)
+    elif "/" in revision or revision.endswith(".csv"):
+        scores = load_scores(spark, revision)
+    else:
+        raise ValueError(f"{revision} is neither a stored revision nor a CSV file")
+    rows = assert_primary_key(scores, "dx", what=revision)
+    visits = common.visits(spark, root).withColumn("dx", normalize_dx(F.col("dx")))
+    scored = scoring.score_visits(visits, scores, scores_rows=rows)
+    return materialize_table(scored, table, run_folder(spark, table))
+
+
 def score_visits_normalized(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     """Score visits after removing periods from their codes (``786.50`` matches ``78650``)."""
     scores, rows = common.checked_score_file(spark, root, file_name)

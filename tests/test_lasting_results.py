@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from edscoring.operators.checks import KeyConflictError
-from edscoring.plans import builds, common, streams
-from edscoring.sources.sinks import materialize_table
+from edscoring.plans import builds, common, reports, scoring, streams
+from edscoring.session import run_folder
+from edscoring.sources.sinks import export_scores, materialize_table
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,28 @@ def test_stored_collection_is_read_without_a_new_build(spark, root):
 def test_unknown_score_file_is_refused(spark, root):
     with pytest.raises(ValueError, match="no score file"):
         common.checked_score_file(spark, root, "missing.csv")
+
+
+def test_stored_revision_and_its_export_score_alike(spark, root):
+    stored = scoring.score_visits_with_revision(spark, root)
+    folder = export_scores(builds.icd10_2017_set(spark, root), run_folder(spark, "exported"))
+    exported = scoring.score_visits_with_revision(spark, root, folder)
+    assert stored.count() == common.visits(spark, root).count()
+    assert stored.exceptAll(exported).isEmpty() and stored.where("unc = 0").count() > 0
+    with pytest.raises(ValueError):
+        scoring.score_visits_with_revision(spark, root, "icd11")
+
+
+def test_code_version_drift(spark, tmp_path):
+    # Invented visits: 1 is corrected to version 10, 4 lies before the switch.
+    rows = [
+        (1, 7, "2015-10-02", "2015-10-02", 9), (1, 7, "2015-10-02", "2015-10-03", 10), (2, 7, "2015-10-31", "2015-11-01", 9),
+        (3, 7, "2015-10-05", "2015-10-05", None), (4, 7, "2015-09-30", "2015-10-05", 9), (5, 8, "2015-11-01", "2015-11-02", 10),
+    ]
+    visits = spark.createDataFrame(rows, "visit_id bigint, facility_id int, discharge_at string, received_at string, dx_version int")
+    visits = visits.withColumns({c: F.col(c).cast("timestamp") for c in ("discharge_at", "received_at")})
+    visits.write.parquet(str(tmp_path / "ed_visits.parquet"))
+    found = reports.facility_code_version_drift(spark, str(tmp_path)).collect()
+    assert sorted((r.facility_id, str(r.month), r.visits, r.icd9_visits) for r in found) == [
+        (7, "2015-10-01", 3, 1), (8, "2015-11-01", 1, 0)
+    ]

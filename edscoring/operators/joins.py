@@ -1,12 +1,4 @@
-"""Join strategies for a large fact table against a small lookup table.
-
-Score sets, rule tables and category prefixes are small (tens of thousands
-of rows) while visits grow without bound.  The lookup side is broadcast only
-after its row count has been checked against a bound; beyond the bound the
-join runs as a shuffle join whose hot keys (found by one aggregate over the
-key columns) are spread over salt buckets, so a code that holds a third of
-all visits still splits over many tasks.
-"""
+"""Joins of a large fact table with a small lookup table, and of codes with prefixes."""
 
 from __future__ import annotations
 
@@ -22,63 +14,15 @@ stay under 200,000.  A lookup row is a code, nine 16-byte decimals and a
 marker, roughly 200 bytes as a hashed relation, so the bound keeps a
 broadcast near 100 MB on the driver and on every executor."""
 
-SALT_BUCKETS_CONF = "edscoring.join.saltBuckets"
-DEFAULT_SALT_BUCKETS = 64
-
-HOT_KEY_ROWS_CONF = "edscoring.join.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-"""A key with more rows than this on the large side is split over salt buckets."""
-
-MAX_HOT_KEYS = 10_000
-"""Hot keys are collected to the driver; more than this many means every key is salted."""
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
-
-
-def row_count_at_most(df: DataFrame, bound: int) -> int:
-    """Count ``df`` but stop reading once it is known to exceed ``bound``."""
-    return df.limit(bound + 1).count()
-
 
 def fits_broadcast(small: DataFrame, rows: int | None = None) -> bool:
     """True when ``small`` has at most the configured number of rows."""
-    bound = _conf_int(small, MAX_BROADCAST_ROWS_CONF, DEFAULT_MAX_BROADCAST_ROWS)
+    bound = int(small.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
     if rows is None:
-        rows = row_count_at_most(small, bound)
+        rows = small.limit(bound + 1).count()
     return rows <= bound
 
 
-def hot_keys(big: DataFrame, keys: Sequence[str], min_rows: int) -> list[tuple] | None:
-    """Non-NULL key values holding more than ``min_rows`` rows of ``big``, or None if there are too many.
-
-    Rows are counted per key with map-side partial aggregation, so only the
-    key columns are read and one row per distinct key is shuffled.  At most
-    ``MAX_HOT_KEYS + 1`` rows reach the driver.
-    """
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(min_rows)).select(*keys).limit(MAX_HOT_KEYS + 1).collect()
-    if len(hot) > MAX_HOT_KEYS:
-        return None
-    return [tuple(r) for r in hot if None not in tuple(r)]
-
-
-def _mark_hot(df: DataFrame, keys: Sequence[str], hot: list[tuple] | None, key_schema) -> DataFrame:
-    """``df`` with a boolean ``_hot``: its key is one of ``hot`` (every row when ``hot`` is None).
-
-    The hot keys are a list of at most ``MAX_HOT_KEYS`` rows, so they are
-    broadcast.
-    """
-    if hot is None:
-        return df.withColumn("_hot", F.lit(True))
-    if not hot:
-        return df.withColumn("_hot", F.lit(False))
-    table = df.sparkSession.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True))
-    marked = df.join(F.broadcast(table), keys, "left")
-    return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-
-
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -86,42 +30,15 @@ def lookup_join(
     how: str = "left",
     small_rows: int | None = None,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``keys`` (same names on both sides).
-
-    ``small`` is broadcast when its checked row count is within the bound, so
-    ``big`` is never shuffled.  Otherwise both sides shuffle on the keys plus a
-    salt.  Keys holding more than the hot-key bound of ``big``'s rows are
-    found first (:func:`hot_keys`); each of their ``big`` rows gets one
-    deterministic salt from a hash of all its columns and their ``small`` rows
-    are copied once per salt, while every other key keeps salt 0 and is
-    copied once.  The result is identical to a plain join, and a code holding
-    a third of all visits still splits over many tasks.  ``how`` is ``left``
-    or ``inner``; a ``left_semi`` or ``left_anti`` join beyond the bound is a
-    plain shuffle join, whose skewed partitions adaptive execution splits, and
-    so is a join of a stream, whose keys cannot be counted ahead.
+    """Equi-join ``big`` to the score set ``small`` on ``keys`` (same names on both sides).
+
+    ``small`` is broadcast when its row count is within the bound, so ``big``
+    is never shuffled.  Beyond it Spark picks the join, and adaptive execution
+    splits the partitions of frequent codes.
     """
-    keys = list(keys)
     if fits_broadcast(small, small_rows):
-        return big.join(F.broadcast(small), keys, how)
-    if how in ("left_semi", "left_anti") or big.isStreaming:
-        return big.join(small, keys, how)
-    buckets = _conf_int(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
-    hot = hot_keys(big, keys, _conf_int(big, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS))
-    key_schema = big.select(*keys).schema
-    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
-    # A row with a NULL key matches nothing, so it may take any salt.
-    unmatched = F.lit(False)
-    for k in keys:
-        unmatched = unmatched | F.col(k).isNull()
-    salted_big = (
-        big.withColumn("_spread", spread_salt.cast("int"))
-        .transform(lambda df: _mark_hot(df, keys, hot, key_schema))
-        .withColumn("_salt", F.when(F.col("_hot") | unmatched, F.col("_spread")).otherwise(F.lit(0)))
-        .drop("_hot", "_spread")
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = _mark_hot(small, keys, hot, key_schema).withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
+        small = F.broadcast(small)
+    return big.join(small, list(keys), how)
 
 
 def prefixes_of(code: Column) -> Column:
@@ -131,10 +48,6 @@ def prefixes_of(code: Column) -> Column:
     )
 
 
-MAX_WILDCARD_PATTERNS = 10_000
-"""Patterns with ``_`` or ``%`` are compared to every code, so their number is bounded."""
-
-
 def has_wildcard(pattern: Column) -> Column:
     """True for a pattern containing a SQL LIKE wildcard (``_`` or ``%``)."""
     return F.instr(pattern, "_") + F.instr(pattern, "%") > 0
@@ -158,27 +71,21 @@ def prefix_matches(
     column of ``patterns``; codes without a match are absent.
 
     With ``wildcards`` a pattern containing ``_`` (any one character) or
-    ``%`` (any run) matches as SQL ``LIKE pattern || '%'`` instead.  Such
-    patterns are few (ICD codes contain neither character), so after a size
-    check they are broadcast and compared to each distinct code; their
+    ``%`` (any run) matches as SQL ``LIKE pattern || '%'`` instead.  It is
+    joined by its text before the first wildcard and then compared; its
     ``_plen`` is the code's length when the code equals the pattern, else NULL.
     """
     if pattern_col == code_col or code_col in patterns.columns:
         raise ValueError(f"pattern table must not have a column named {code_col!r}")
-    distinct = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
-    literal = patterns.where(~has_wildcard(F.col(pattern_col))) if wildcards else patterns
-    exploded = distinct.select(
+    exploded = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct().select(
         code_col,
         F.posexplode(prefixes_of(F.col(code_col))).alias("_plen", "_prefix"),
     )
-    keyed = literal.withColumnRenamed(pattern_col, "_prefix")
-    matched = exploded.join(keyed, "_prefix", "inner").withColumnRenamed("_prefix", pattern_col)
+    code, pattern = F.col(code_col), F.col(pattern_col)
+    literal = F.regexp_extract(pattern, "^[^_%]*", 0) if wildcards else pattern
+    matched = exploded.join(patterns.withColumn("_prefix", literal), "_prefix").drop("_prefix")
     if not wildcards:
         return matched
-    wild = patterns.where(has_wildcard(F.col(pattern_col)))
-    if row_count_at_most(wild, MAX_WILDCARD_PATTERNS) > MAX_WILDCARD_PATTERNS:
-        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard patterns")
-    code, pattern = F.col(code_col), F.col(pattern_col)
-    liked = distinct.join(F.broadcast(wild), F.like(code, F.concat(pattern, F.lit("%"))), "inner")
-    liked = liked.withColumn("_plen", F.when(code == pattern, F.length(code)))
-    return matched.unionByName(liked.select(*matched.columns))
+    liked = matched.where(~has_wildcard(pattern) | F.like(code, F.concat(pattern, F.lit("%"))))
+    whole = F.when(code == pattern, F.length(code))
+    return liked.withColumn("_plen", F.when(has_wildcard(pattern), whole).otherwise(F.col("_plen")))

@@ -1,221 +1,88 @@
 """Keeping a table of the latest version of each visit.
 
 Resends and corrections arrive as new rows for a known ``visit_id``; the
-table keeps, per visit, the row with the greatest ``received_at``.  A merge
-is idempotent and order-free: applying the same rows again, in any split or
-order, yields the same table, and an older version never replaces a newer
-one (on a tie the stored row stays; tying rows are identical copies).
-
-Plain Parquet has no in-place MERGE, so tables are copy-on-write, written
-through Spark's commit protocol as partition ``version=N`` of one folder; a
-failed merge leaves the previous version current.  :class:`VersionedTable`
-writes a complete version per merge, which suits small tables such as
-running totals.  :class:`MonthlyVisitTable` also partitions each version by
-UTC discharge month and rewrites only the months a merge touches, so a
-merge costs the months that late records and corrections reach, not the
-whole history.
+table keeps, per visit, the row with the greatest ``received_at``.  Applying
+the same rows again, in any split or order, yields the same table.
+
+The table is a Parquet folder partitioned by UTC discharge month.  A merge
+finds the months it touches with a scan of ids alone, then reads and
+overwrites only those.  A merge that was stopped half-way is mended by
+running it again.
 """
 
 from __future__ import annotations
 
-import re
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from edscoring.functions.columns import utc_month
-from edscoring.operators.joins import lookup_join
 from edscoring.operators.scoring import latest_visits
+from edscoring.session import run_folder
 
-VERSION_COL = "version"
-_VERSION_RE = re.compile(rf"/{VERSION_COL}=(\d+)/")
-MONTH_COL = "discharge_month"
-_MONTH_RE = re.compile(rf"/{VERSION_COL}=(\d+)/{MONTH_COL}=([^/]+)/")
-
-
-class VersionedTable:
-    """A Parquet folder holding numbered, complete versions of one table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
-            return None
-
-    def latest_version(self) -> int | None:
-        """Greatest committed version, from the file listing alone (no data is read)."""
-        stored = self._stored()
-        if stored is None:
-            return None
-        found = [int(m.group(1)) for f in stored.inputFiles() if (m := _VERSION_RE.search(f))]
-        return max(found) if found else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """One version (the latest by default); partition pruning reads only its files."""
-        if version is None:
-            version = self.latest_version()
-        if version is None:
-            return None
-        stored = self._stored()
-        return stored.where(F.col(VERSION_COL) == F.lit(version)).drop(VERSION_COL)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version``, replacing only that version if it was written before."""
-        (
-            df.withColumn(VERSION_COL, F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION_COL)
-            .parquet(self.root)
-        )
-
-
-class MonthlyVisitTable:
-    """Latest version per visit, stored as numbered versions partitioned by UTC discharge month.
-
-    Version N holds only the months merge N rewrote; a reader takes, for
-    each month, the greatest version at or below the one it reads.  Every
-    rewritten month also gets one marker row (NULL ``visit_id``, which no
-    visit has), so a month a merge empties still shadows its older copy, and
-    every merge writes at least a marker in the NULL month, so its version
-    exists.  Rewriting version N again (a replayed batch) gives the same
-    files, because the merge is idempotent.
-    """
+MONTH = "discharge_month"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _parts(self) -> dict[int, set[str]]:
-        """Months present in each version, from the file listing alone."""
-        try:
-            files = self.spark.read.parquet(self.root).inputFiles()
-        except AnalysisException:
-            return {}
-        found: dict[int, set[str]] = {}
-        for f in files:
-            m = _MONTH_RE.search(f)
-            if m:
-                found.setdefault(int(m.group(1)), set()).add(m.group(2))
-        return found
-
-    def latest_version(self) -> int | None:
-        parts = self._parts()
-        return max(parts) if parts else None
-
-    def _read_months(self, version: int | None) -> DataFrame | None:
-        """Rows of each month at its greatest version <= ``version``, with the month column."""
-        parts = self._parts()
-        if version is None:
-            version = max(parts) if parts else None
-        if version is None:
-            return None
-        chosen: dict[str, int] = {}
-        for v in sorted(parts):
-            if v <= version:
-                for month in parts[v]:
-                    chosen[month] = v
-        folders = [f"{self.root}/{VERSION_COL}={v}/{MONTH_COL}={m}" for m, v in sorted(chosen.items())]
-        if not folders:
-            return None
-        stored = self.spark.read.option("basePath", self.root).parquet(*folders)
-        return stored.where(F.col("visit_id").isNotNull()).drop(VERSION_COL)
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table as of ``version`` (the latest by default); only the chosen folders are read."""
-        stored = self._read_months(version)
-        return None if stored is None else stored.drop(MONTH_COL)
-
-    def merge(self, batch: DataFrame, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-        """Merge ``batch`` as ``version`` (one past the latest by default); return (winners, replaced).
-
-        Only the stored rows of visits in the batch are compared with it, and
-        only the months of winners and of the rows they replace are read and
-        rewritten; partition pruning skips every other month.
-        """
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
-        stored = self._read_months(version - 1) if version > 1 else None
-        current = None if stored is None else stored.drop(MONTH_COL)
-        _, winners, replaced = merge_latest(current, batch)
-        month = utc_month(F.col("discharge_at"))
-        rows = winners.withColumn(MONTH_COL, month)
-        no_month = self.spark.createDataFrame([(None,)], f"{MONTH_COL} date")
-        if stored is None:
-            # A first version: every month comes from the batch, in the same write job.
-            markers = rows.select(MONTH_COL).distinct().unionByName(no_month)
-        else:
-            touched = rows.select(MONTH_COL).unionByName(replaced.select(month.alias(MONTH_COL)))
-            months = [r[0] for r in touched.distinct().collect()]
-            if months:
-                dated = F.col(MONTH_COL).isin([m for m in months if m is not None])
-                kept = stored.where(dated | F.col(MONTH_COL).isNull() if None in months else dated)
-                kept = lookup_join(kept, winners.select("visit_id"), ["visit_id"], "left_anti")
-                rows = kept.unionByName(rows)
-            markers = self.spark.createDataFrame([(m,) for m in months], f"{MONTH_COL} date").unionByName(no_month)
-        for field in batch.schema.fields:
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        (
-            rows.unionByName(markers)
-            .withColumn(VERSION_COL, F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION_COL, MONTH_COL)
-            .parquet(self.root)
-        )
-        return winners, replaced
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Merge ``batch`` into ``current`` keeping the latest version per ``visit_id``.
-
-    Returns ``(merged, winners, replaced)``: the new table, the batch rows that
-    entered it, and the stored rows they replaced (``None`` without a current
-    table).  Both inputs must have the same columns.  The batch's visit ids
-    are the small side of every join with the table (broadcast after a size
-    check), so the table is read but not shuffled, and the merged version is
-    written by the scan tasks themselves.
-    """
-    incoming = latest_visits(batch)
-    if current is None:
-        return incoming, incoming, None
-    # Only stored rows of visits in the batch meet the batch, so the table is filtered, never shuffled.
-    stored = current.select("visit_id", F.col("received_at").alias("_stored_at"))
-    stored_hits = lookup_join(stored, incoming.select("visit_id"), ["visit_id"], "left_semi")
-    tagged = incoming.join(stored_hits, "visit_id", "left")
-    newer = F.col("_stored_at").isNull() | (F.col("received_at") > F.col("_stored_at"))
-    winners = tagged.where(newer).drop("_stored_at")
-    ids = winners.select("visit_id")
-    replaced = lookup_join(current, ids, ["visit_id"], "left_semi")
-    kept = lookup_join(current, ids, ["visit_id"], "left_anti")
-    return kept.unionByName(winners), winners, replaced
-
-
-def upsert(table: VersionedTable | MonthlyVisitTable, batch: DataFrame, version: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the latest version of ``table`` and store the result as the next version.
-
-    ``version`` pins the number to write (a streaming batch uses its batch
-    id, so a replayed batch rewrites the same version); by default it is one
-    past the latest.
+
+def read_months(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows stored in ``table`` with their month; none if nothing has been stored yet."""
+    layout = T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+    try:
+        return spark.read.schema(layout).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], layout)
+
+
+def in_months(months: list[date | None]) -> Column:
+    """True for rows of ``months``; visits without a discharge time are in month None."""
+    dated = F.col(MONTH).isin([m for m in months if m is not None])
+    return F.coalesce(dated, F.lit(False)) | F.col(MONTH).isNull() if None in months else dated
+
+
+def _months_of(df: DataFrame) -> set[date | None]:
+    return {r[0] for r in df.select(MONTH).distinct().collect()}
+
+
+def merge_visits(table: str, batch: DataFrame) -> tuple[DataFrame, list[date | None]]:
+    """The new rows of every month of ``table`` that ``batch`` touches, and the months left without rows.
+
+    The batch is computed once and kept in a run folder, as it is read several
+    times.  Nothing in ``table`` changes until :func:`replace_months`.
     """
-    if isinstance(table, MonthlyVisitTable):
-        latest = table.latest_version()
-        version = version if version is not None else (1 if latest is None else latest + 1)
-        table.merge(batch, version)
-        return table.read(version)
-    latest = table.latest_version()
-    if version is None:
-        version = 1 if latest is None else latest + 1
-        base = latest
-    else:
-        base = version - 1 if version > 1 else None
-    current = table.read(base) if base is not None else None
-    merged, _, _ = merge_latest(current, batch)
-    table.write(merged, version)
-    return table.read(version)
+    spark = batch.sparkSession
+    folder = run_folder(spark, "visit_batch")
+    latest_visits(batch).withColumn(MONTH, utc_month(F.col("discharge_at"))).write.parquet(folder)
+    stored = read_months(spark, table, batch.schema)
+    incoming = spark.read.schema(stored.schema).parquet(folder)
+    arriving = _months_of(incoming)
+    known = _months_of(stored.join(incoming.select("visit_id"), "visit_id", "left_semi"))
+    kept = stored.where(in_months(list(arriving | known)))
+    merged = latest_visits(kept.unionByName(incoming))
+    left = list(known - arriving)
+    emptied = set(left) - _months_of(merged.where(in_months(left))) if left else set()
+    return merged, list(emptied)
+
+
+def replace_months(rows: DataFrame, emptied: list[date | None], table: str) -> None:
+    """Overwrite the months of ``table`` that ``rows`` holds, and clear the ``emptied`` ones."""
+    (
+        rows.hint("rebalance", F.col(MONTH))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(table)
+    )
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(MONTH).schema)
+    for month in emptied:
+        nothing.write.mode("overwrite").parquet(f"{table}/{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}")
+
+
+def upsert(table: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the folder ``table`` and return the table, one row per visit."""
+    rows, emptied = merge_visits(table, batch)
+    replace_months(rows, emptied, table)
+    return read_months(batch.sparkSession, table, batch.schema).drop(MONTH)

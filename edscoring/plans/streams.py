@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from edscoring.operators.scoring import score_visits
-from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable, upsert
+from edscoring.operators.upsert import MONTH, read_months, upsert
 from edscoring.plans import common
 from edscoring.session import lasting_folder
 from edscoring.sources import visits as visit_files
@@ -44,7 +44,7 @@ def upsert_scored_visits(
 ) -> DataFrame:
     """Merge the scored visits into a table keyed by visit, latest version winning."""
     scores, rows = common.checked_score_file(spark, root, file_name)
-    table = MonthlyVisitTable(spark, target or lasting_folder(spark, "scored_visits_latest", root, file_name))
+    table = target or lasting_folder(spark, "scored_visits_latest", root, file_name)
     scored = score_visits(common.visits(spark, root), scores, scores_rows=rows)
     return upsert(table, scored)
 
@@ -65,9 +65,10 @@ def stream_upsert_scored_visits(
     """Keep the latest scored version of each visit current from the visit stream."""
     scores, rows = common.checked_score_file(spark, root, file_name)
     folder = target or lasting_folder(spark, "stream_scored_latest", root, file_name)
-    table = MonthlyVisitTable(spark, f"{folder}/table")
-    vs.stream_upserts(arriving_visits(spark, root), scores, table, f"{folder}/checkpoint", rows)
-    return table.read()
+    visits = arriving_visits(spark, root)
+    vs.stream_upserts(visits, scores, f"{folder}/table", f"{folder}/checkpoint", rows)
+    schema = score_visits(visits, scores, scores_rows=rows).schema
+    return read_months(spark, f"{folder}/table", schema).drop(MONTH)
 
 
 def stream_daily_class_totals(
@@ -76,10 +77,10 @@ def stream_daily_class_totals(
     """Running daily class totals per facility, corrected as later versions arrive."""
     scores, rows = common.checked_score_file(spark, root, file_name)
     folder = target or lasting_folder(spark, "stream_daily_totals", root, file_name)
-    state = MonthlyVisitTable(spark, f"{folder}/latest")
-    totals = VersionedTable(spark, f"{folder}/totals")
-    vs.stream_daily_totals(arriving_visits(spark, root), scores, state, totals, f"{folder}/checkpoint", rows)
-    return totals.read()
+    visits = arriving_visits(spark, root)
+    vs.stream_daily_totals(visits, scores, f"{folder}/latest", f"{folder}/totals", f"{folder}/checkpoint", rows)
+    schema = vs.daily_totals(score_visits(visits, scores, scores_rows=rows)).schema
+    return read_months(spark, f"{folder}/totals", schema).drop(MONTH)
 
 
 def stream_unmatched_code_counts(
@@ -88,7 +89,5 @@ def stream_unmatched_code_counts(
     """Running visits per code the score file does not list."""
     scores, _ = common.checked_score_file(spark, root, file_name)
     folder = target or lasting_folder(spark, "stream_unmatched", root, file_name)
-    counts = VersionedTable(spark, f"{folder}/counts")
-    vs.stream_unmatched_counts(arriving_visits(spark, root), scores, counts, f"{folder}/checkpoint")
-    found = counts.read()
-    return spark.createDataFrame([], "dx string, visits bigint") if found is None else found
+    vs.stream_unmatched_counts(arriving_visits(spark, root), scores, f"{folder}/counts", f"{folder}/checkpoint")
+    return vs.read_counts(spark, f"{folder}/counts")

@@ -7,31 +7,28 @@ a restart after a stop neither loses nor repeats input:
 
 * scored rows are appended to a Parquet sink (exactly once through the file
   sink's commit log);
-* the latest-version table and the daily totals are written per micro-batch
-  as a numbered version equal to the batch id, so a replayed batch rewrites
-  the same version and changes nothing; the latest-version table rewrites
-  only the discharge months a batch reaches;
+* the latest-version table and the daily totals overwrite the discharge
+  months that a micro-batch touches, so a replayed batch changes nothing;
 * unmatched-code counts are a streaming aggregation whose state lives in the
   checkpoint.
 
 No record is dropped for lateness: nothing here uses a watermark, and a
-correction moves its visit between days by retracting the replaced row.
+correction moves its visit between days, as both days are counted anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.utils import AnalysisException
 
 from edscoring.functions.columns import utc_date
 from edscoring.operators.joins import lookup_join
 from edscoring.operators.scoring import listed_codes, score_visits
 from edscoring.operators.summaries import class_totals
-from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable
-from edscoring.schema import SCORE_SUM, SCORES, VISITS_SCHEMA
+from edscoring.operators.upsert import MONTH, merge_visits, replace_months, upsert
+from edscoring.schema import VISITS_SCHEMA
 
 
 def visit_stream(
@@ -61,78 +58,60 @@ def stream_scores(stream: DataFrame, scores: DataFrame, sink: str, checkpoint: s
     run_available(writer)
 
 
-def stream_upserts(stream: DataFrame, scores: DataFrame, table: MonthlyVisitTable, checkpoint: str,
+def stream_upserts(stream: DataFrame, scores: DataFrame, table: str, checkpoint: str,
                    scores_rows: int | None = None) -> None:
-    """Keep ``table`` at the latest scored version of each visit as batches arrive.
-
-    Batch ``b`` is merged as version ``b + 1``, so a replayed batch rewrites
-    its own version; only the discharge months it reaches are rewritten.
-    """
+    """Keep the folder ``table`` at the latest scored version of each visit as batches arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(score_visits(batch, scores, scores_rows=scores_rows), batch_id + 1)
+        upsert(table, score_visits(batch, scores, scores_rows=scores_rows))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
-def _signed_totals(df: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
-    totals = class_totals(df, keys)
-    if sign == 1:
-        return totals
-    return totals.select(
-        *keys, (-F.col("visits")).alias("visits"), *[(-F.col(f"sum_{c}")).alias(f"sum_{c}") for c in SCORES]
-    )
+def daily_totals(scored: DataFrame, *keys: str) -> DataFrame:
+    """Class totals per facility and UTC day, and per ``keys``."""
+    return class_totals(scored.withColumn("day", utc_date(F.col("discharge_at"))), ["facility_id", "day", *keys])
 
 
-def combine_totals(parts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Add signed class totals group by group, dropping groups left without visits."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    summed = union.groupBy(*keys).agg(
-        F.sum("visits").alias("visits"), *[F.sum(f"sum_{c}").cast(SCORE_SUM).alias(f"sum_{c}") for c in SCORES]
-    )
-    return summed.where(F.col("visits") != 0)
-
-
-def stream_daily_totals(stream: DataFrame, scores: DataFrame, state: MonthlyVisitTable, totals: VersionedTable,
-                        checkpoint: str, scores_rows: int | None = None) -> None:
+def stream_daily_totals(stream: DataFrame, scores: DataFrame, latest: str, totals: str, checkpoint: str,
+                        scores_rows: int | None = None) -> None:
     """Daily class totals per facility over the latest version of each visit, kept current.
 
-    Each batch merges into the latest-version table and adjusts only by the
-    rows that changed: new winners are added and the rows they replace are
-    subtracted, so the totals never need a rescan of all visits.
+    Each batch counts the months it touches anew.  Their totals are stored
+    before the visits themselves: should the batch stop in between, its replay
+    still finds the old versions and touches the same months.
     """
-    keys = ["facility_id", "day"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scored = score_visits(batch, scores, scores_rows=scores_rows).withColumn(
-            "day", utc_date(F.col("discharge_at"))
-        )
-        winners, replaced = state.merge(scored, batch_id + 1)
-        parts = [_signed_totals(winners, keys, 1)]
-        if replaced is not None:
-            parts.append(_signed_totals(replaced, keys, -1))
-        previous = totals.read(batch_id) if batch_id > 0 else None
-        if previous is not None:
-            parts.append(previous)
-        totals.write(combine_totals(parts, keys), batch_id + 1)
+        rows, emptied = merge_visits(latest, score_visits(batch, scores, scores_rows=scores_rows))
+        replace_months(daily_totals(rows, MONTH), emptied, totals)
+        replace_months(rows, emptied, latest)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
-def stream_unmatched_counts(stream: DataFrame, scores: DataFrame, counts: VersionedTable, checkpoint: str) -> None:
+def stream_unmatched_counts(stream: DataFrame, scores: DataFrame, counts: str, checkpoint: str) -> None:
     """Running visits per code that the score set does not list (NULL code included)."""
     keyed = stream.withColumn("_score_dx", F.col("dx"))
     joined = lookup_join(keyed, listed_codes(scores), ["_score_dx"], "left")
     unmatched = joined.where(F.col("_listed").isNull()).groupBy("dx").agg(F.count(F.lit(1)).alias("visits"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts.write(batch, batch_id + 1)
+        batch.write.mode("overwrite").parquet(counts)
 
     writer = (
         unmatched.writeStream.outputMode("complete").foreachBatch(apply).option("checkpointLocation", checkpoint)
     )
     run_available(writer)
+
+
+def read_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """The stored counts per unlisted code; none before the first batch."""
+    try:
+        return spark.read.schema("dx string, visits bigint").parquet(counts)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], "dx string, visits bigint")

@@ -5,74 +5,25 @@ from collections import Counter
 import pytest
 from helpers import score_row, score_set
 
-from edscoring.operators.joins import (
-    HOT_KEY_ROWS_CONF,
-    MAX_BROADCAST_ROWS_CONF,
-    SALT_BUCKETS_CONF,
-    hot_keys,
-    lookup_join,
-)
+from edscoring.operators.joins import MAX_BROADCAST_ROWS_CONF
 from edscoring.operators.scoring import score_visits
 
 
 @pytest.fixture
-def shuffle_join(spark):
-    """Forces the shuffle path: no broadcast, and any key above 5 rows is hot."""
-    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
-    spark.conf.set(HOT_KEY_ROWS_CONF, "5")
-    spark.conf.set(SALT_BUCKETS_CONF, "4")
-    yield
-    for key in (MAX_BROADCAST_ROWS_CONF, HOT_KEY_ROWS_CONF, SALT_BUCKETS_CONF):
-        spark.conf.unset(key)
+def small_bound(spark):
+    yield lambda: spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
 
 
-def skewed_visits(spark):
+def test_score_set_above_the_bound_is_not_broadcast(spark, small_bound):
     # One code holds half the rows; NULL codes, unknown codes and exact copies are mixed in.
-    rows = [(i, "HOT") for i in range(60)]
-    rows += [(100 + i, f"C{i % 7}") for i in range(40)]
-    rows += [(200 + i, None) for i in range(10)]
-    rows += [(300, "NOPE"), (301, "C1"), (301, "C1")]
-    return spark.createDataFrame(rows, "visit_id bigint, dx string")
-
-
-def scores(spark):
-    rows = [score_row("HOT", "E1"), score_row("C1", "E2"), score_row("C2", "U"), score_row("C3", "F")]
-    return score_set(spark, rows)
-
-
-def multiset(df):
-    return Counter(tuple(r) for r in df.collect())
-
-
-def test_hot_keys_are_the_heavy_non_null_codes(spark):
-    assert hot_keys(skewed_visits(spark), ["dx"], 10) == [("HOT",)]
-    assert hot_keys(skewed_visits(spark), ["dx"], 1000) == []
-
-
-@pytest.fixture
-def broadcast_results(spark):
-    """Results of the broadcast path, computed before the shuffle path is forced."""
-    visits, table = skewed_visits(spark), scores(spark)
-    return multiset(score_visits(visits, table)), multiset(lookup_join(visits, table, ["dx"], "inner"))
-
-
-def test_shuffle_path_matches_broadcast_path(spark, broadcast_results, shuffle_join):
-    visits, table = skewed_visits(spark), scores(spark)
-    salted = score_visits(visits, table)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "SortMergeJoin" in plan
-    assert multiset(salted) == broadcast_results[0]
-    assert multiset(lookup_join(visits, table, ["dx"], "inner")) == broadcast_results[1]
-
-
-def test_hot_rows_spread_over_salt_buckets(spark, shuffle_join):
-    # Keep every shuffle partition, so the spread is visible at this size.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        visits, table = skewed_visits(spark), scores(spark)
-        joined = lookup_join(visits, table, ["dx"], "left")
-        per_partition = joined.where("dx = 'HOT'").rdd.glom().map(len).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert sum(per_partition) == 60
-    assert sum(1 for n in per_partition if n) > 1
+    rows = [(i, "HOT") for i in range(60)] + [(100 + i, f"C{i % 7}") for i in range(40)]
+    rows += [(200 + i, None) for i in range(10)] + [(300, "NOPE"), (301, "C1"), (301, "C1")]
+    visits = spark.createDataFrame(rows, "visit_id bigint, dx string")
+    scores = score_set(spark, [score_row("HOT", "E1"), score_row("C1", "E2"), score_row("C2", "U")])
+    small = score_visits(visits, scores)
+    small_bound()
+    large = score_visits(visits, scores)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (small, large)]
+    assert ["strategy=broadcast" in p for p in plans] == [True, False]
+    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, large.collect()))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from edscoring.functions.columns import utc_date
 from edscoring.operators.scoring import latest_visits, unmatched_code_counts
 from edscoring.operators.summaries import class_totals
-from edscoring.operators.upsert import MonthlyVisitTable, VersionedTable, upsert
+from edscoring.operators.upsert import merge_visits, replace_months, upsert
 from edscoring.plans import reports, streams
 from edscoring.plans.common import checked_score_file
 from edscoring.sources.visits import SchemaMismatchError, ingest_visits, read_ingested, read_visits
-from edscoring.streaming.visit_stream import stream_unmatched_counts, visit_stream
+from edscoring.streaming.visit_stream import read_counts, stream_unmatched_counts, visit_stream
 
 
 def same(a, b):
@@ -23,12 +24,10 @@ def same(a, b):
 def test_upsert_any_split_and_order(spark, data_dir, tmp_path):
     v = read_visits(spark, os.path.join(data_dir, "sf0.001"))
     early, late = v.where(F.col("received_at") < "2016-01-01"), v.where(F.col("received_at") >= "2016-01-01")
-    table = VersionedTable(spark, str(tmp_path / "t"))
+    table = str(tmp_path / "t")
     upsert(table, late)
     upsert(table, early)
-    upsert(table, late)
-    assert same(table.read(), latest_visits(v))
-    assert table.latest_version() == 3
+    assert same(upsert(table, late), latest_visits(v))
 
 
 def test_ingest_rerun_adds_nothing(spark, data_dir, tmp_path):
@@ -54,13 +53,13 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_dir, tmp_path):
     landing = tmp_path / "landing"
     v.where(F.col("received_at") < "2016-01-01").write.parquet(str(landing / "part1"))
     scores, _ = checked_score_file(spark, root, "2015_icd10_update.csv")
-    counts = VersionedTable(spark, str(tmp_path / "counts"))
+    counts = str(tmp_path / "counts")
     ck = str(tmp_path / "ck")
     stream_unmatched_counts(visit_stream(spark, str(landing / "*")), scores, counts, ck)
     v.where(F.col("received_at") >= "2016-01-01").write.parquet(str(landing / "part2"))
     stream_unmatched_counts(visit_stream(spark, str(landing / "*")), scores, counts, ck)
     stream_unmatched_counts(visit_stream(spark, str(landing / "*")), scores, counts, ck)
-    assert same(counts.read(), unmatched_code_counts(v, scores))
+    assert same(read_counts(spark, counts), unmatched_code_counts(v, scores))
 
 
 def test_streamed_daily_totals_match_batch(spark, data_dir):
@@ -71,50 +70,56 @@ def test_streamed_daily_totals_match_batch(spark, data_dir):
     assert same(streamed, batch.select(*streamed.columns))
 
 
-def test_monthly_table_any_split_and_order(spark, data_dir, tmp_path):
-    v = read_visits(spark, os.path.join(data_dir, "sf0.001"))
-    early, late = v.where(F.col("received_at") < "2016-01-01"), v.where(F.col("received_at") >= "2016-01-01")
-    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
-    upsert(table, late)
-    upsert(table, early)
-    upsert(table, late)
-    assert same(table.read(), latest_visits(v))
-    assert table.latest_version() == 3
-    assert same(table.read(1), latest_visits(late))
-
-
-def test_monthly_table_moves_a_corrected_visit_between_months(spark, tmp_path):
-    # Made-up visits: visit 2's correction moves its discharge into another month.
-    schema = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
-    first = spark.createDataFrame(
-        [(1, dt.datetime(2016, 1, 5), dt.datetime(2016, 1, 6), "A"), (2, dt.datetime(2016, 2, 5), dt.datetime(2016, 2, 6), "B")],
-        schema,
-    )
-    fix = spark.createDataFrame([(2, dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 2), "C")], schema)
-    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
-    upsert(table, first)
-    winners, replaced = table.merge(fix)
-    assert [r["visit_id"] for r in replaced.collect()] == [2]
-    got = {r["visit_id"]: r["dx"] for r in table.read().collect()}
-    assert got == {1: "A", 2: "C"}
-    assert table.read().count() == 2
-
-
-def test_monthly_merge_rewrites_only_reached_months_and_replays_cleanly(spark, tmp_path):
-    # Made-up visits in three months; a late correction reaches only January.
-    schema = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
-    first = spark.createDataFrame(
-        [(i, dt.datetime(2016, m, 10), dt.datetime(2016, m, 11), "A") for i, m in [(1, 1), (2, 2), (3, 3), (4, 1)]],
-        schema,
-    )
-    late = spark.createDataFrame([(4, dt.datetime(2016, 1, 10), dt.datetime(2016, 5, 1), "B")], schema)
-    table = MonthlyVisitTable(spark, str(tmp_path / "m"))
-    table.merge(first, 1)
-    table.merge(late, 2)
-    table.merge(late, 2)
-    months_v2 = {f.split("discharge_month=")[1].split("/")[0] for f in spark.read.parquet(str(tmp_path / "m")).inputFiles()
-                 if "/version=2/" in f}
-    assert months_v2 == {"2016-01-01", "__HIVE_DEFAULT_PARTITION__"}
-    got = sorted((r["visit_id"], r["dx"]) for r in table.read().collect())
-    assert got == [(1, "A"), (2, "A"), (3, "A"), (4, "B")]
-    assert sorted((r["visit_id"], r["dx"]) for r in table.read(1).collect()) == [(1, "A"), (2, "A"), (3, "A"), (4, "A")]
+VISIT = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
+
+
+def made_up(spark, *rows):
+    """Made-up visits: id, month of discharge in 2016 (None: unknown), month of arrival, code."""
+    day = [(i, m and dt.datetime(2016, m, 10), dt.datetime(2016, r, 11), dx) for i, m, r, dx in rows]
+    return spark.createDataFrame(day, VISIT)
+
+
+def codes(df):
+    return sorted((r["visit_id"], r["dx"]) for r in df.collect())
+
+
+def months(table):
+    return {p.name.split("=")[1]: {f.name for f in p.glob("*.parquet")} for p in table.glob("discharge_month=*")}
+
+
+def test_correction_moves_a_visit_and_rewrites_only_its_months(spark, tmp_path):
+    table = tmp_path / "t"
+    upsert(str(table), made_up(spark, (1, 1, 1, "A"), (2, 2, 2, "B"), (3, 3, 3, "C"), (4, None, 4, "D")))
+    before = months(table)
+    got = upsert(str(table), made_up(spark, (2, 3, 5, "E"), (1, 1, 1, "A")))
+    assert codes(got) == [(1, "A"), (2, "E"), (3, "C"), (4, "D")]
+    after = months(table)
+    assert after["__HIVE_DEFAULT_PARTITION__"] == before["__HIVE_DEFAULT_PARTITION__"]
+    assert after["2016-03-01"] != before["2016-03-01"]
+    got = upsert(str(table), made_up(spark, (4, 1, 6, "F"), (2, 2, 4, "old")))
+    assert codes(got) == [(1, "A"), (2, "E"), (3, "C"), (4, "F")]
+
+
+@pytest.mark.parametrize("written", ["2016-01-01", "2016-03-01"])
+def test_replay_after_a_half_finished_merge(spark, tmp_path, written):
+    table = str(tmp_path / "t")
+    upsert(table, made_up(spark, (1, 1, 1, "A"), (2, 1, 1, "B"), (3, 3, 3, "C")))
+    fix = made_up(spark, (2, 3, 5, "E"))
+    rows, emptied = merge_visits(table, fix)
+    assert emptied == []
+    replace_months(rows.where(F.col("discharge_month") == written), [], table)
+    assert codes(upsert(table, fix)) == [(1, "A"), (2, "E"), (3, "C")]
+
+
+def test_merge_reads_only_touched_months(spark, tmp_path):
+    table = str(tmp_path / "t")
+    upsert(table, made_up(spark, (1, 1, 1, "A"), (2, 2, 2, "B")))
+    rows, _ = merge_visits(table, made_up(spark, (2, 2, 5, "E")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*discharge_month", plan)
+    assert codes(rows) == [(2, "E")]
+
+
+def test_empty_input_gives_an_empty_table(spark, tmp_path):
+    assert codes(upsert(str(tmp_path / "t"), made_up(spark))) == []
+    assert codes(upsert(str(tmp_path / "t"), made_up(spark, (1, 1, 1, "A")))) == [(1, "A")]

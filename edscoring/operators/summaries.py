@@ -128,6 +128,13 @@ def per_file_code_counts(visits: DataFrame, files: list[str]) -> DataFrame:
     return per_code.withColumn("file_name", F.explode(F.array(*[F.lit(f) for f in files])))
 
 
+def every_file(totals: DataFrame, files: list[str]) -> DataFrame:
+    """``totals`` with a row of zeros for each of ``files`` that has none."""
+    names = totals.sparkSession.createDataFrame([(f,) for f in files], "file_name string")
+    zeros = [F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in totals.dtypes if c != "file_name"]
+    return names.join(totals, "file_name", "left").select("file_name", *zeros)
+
+
 def class_totals_by_file(visits: DataFrame, scores: DataFrame, files: list[str]) -> DataFrame:
     """Per score file: visits and exact class totals of ``visits`` scored against that file."""
     counted = per_file_code_counts(visits, files)
@@ -141,7 +148,7 @@ def class_totals_by_file(visits: DataFrame, scores: DataFrame, files: list[str])
         sums.append(
             F.sum(_scaled(F.col("_n"), F.coalesce(F.col(f"_s_{c}"), default))).cast(SCORE_SUM).alias(f"sum_{c}")
         )
-    return joined.groupBy("file_name").agg(F.sum("_n").alias("visits"), *sums)
+    return every_file(joined.groupBy("file_name").agg(F.sum("_n").alias("visits"), *sums), files)
 
 
 def coverage_by_file(visits: DataFrame, scores: DataFrame, files: list[str]) -> DataFrame:
@@ -151,11 +158,12 @@ def coverage_by_file(visits: DataFrame, scores: DataFrame, files: list[str]) ->
         F.max(F.when(F.col("unc") == 0, 1).otherwise(0)).alias("_classified")
     ).withColumn("_listed", F.lit(1))
     joined = lookup_join(counted, listed, ["file_name", "dx"], "left")
-    return joined.groupBy("file_name").agg(
+    totals = joined.groupBy("file_name").agg(
         F.sum("_n").alias("visits"),
-        F.coalesce(F.sum(F.when(F.col("_listed") == 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("matched"),
-        F.coalesce(F.sum(F.when(F.col("_classified") == 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("classified"),
+        F.sum(F.when(F.col("_listed") == 1, F.col("_n"))).alias("matched"),
+        F.sum(F.when(F.col("_classified") == 1, F.col("_n"))).alias("classified"),
     )
+    return every_file(totals, files)
 
 
 def match_status(matched: Column, unc: Column) -> Column:

@@ -15,11 +15,14 @@ scores as exact decimals, failing the job on anything else.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edscoring.schema import SCORE, SCORE_FILE_HEADER, SCORE_SET_COLUMNS, SCORES
+from edscoring.schema import NAMES, SCORE, SCORE_FILE_HEADER, SCORE_SET_COLUMNS, SCORES
 
 NULL_MARKER = "\u0000"
 """A value no score file contains; with it a bare empty field reads as NULL
@@ -27,6 +30,9 @@ while a quoted empty field stays an empty string."""
 
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": NULL_MARKER}
 
+MALFORMED = "_malformed"
+"""Holds the text of a record that does not have the declared fields."""
+
 TEXT_LAYOUT = T.StructType([T.StructField(c, T.StringType()) for c in SCORE_SET_COLUMNS])
 
 
@@ -54,20 +60,28 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     """Parse staged score-file lines into ``file_name``, ``line_no`` and the 12 typed columns.
 
     ``lines`` holds ``file_name``, ``line_no`` (from 1) and ``line``.  A trailing
-    carriage return is dropped.  The job fails if a file's line 1 is not the
-    exact header.  Empty data lines are skipped.
+    carriage return is dropped and empty data lines are skipped.  The job fails
+    if a file's line 1 is not the exact header, a record has other than 12
+    fields or a score is no decimal, whichever columns the caller reads.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    staged = lines.select("file_name", "line_no", text.alias("text"))
-    header_ok = F.when(
-        (F.col("line_no") == 1) & (F.col("text") != F.lit(SCORE_FILE_HEADER)),
-        F.raise_error(
-            F.concat(F.lit("score file "), F.col("file_name"), F.lit(" has header "), F.col("text"))
-        ),
-    ).otherwise((F.col("line_no") > 1) & (F.col("text") != F.lit("")))
-    record = F.from_csv(F.col("text"), TEXT_LAYOUT.simpleString(), CSV_READ_OPTIONS)
-    parsed = staged.where(header_ok).select("file_name", "line_no", record.alias("r"))
-    return typed_scores(parsed.select("file_name", "line_no", "r.*"))
+    layout = f"{TEXT_LAYOUT.simpleString()[7:-1]},{MALFORMED}:string"
+    record = F.from_csv(text, f"struct<{layout}>", CSV_READ_OPTIONS | {"columnNameOfCorruptRecord": MALFORMED})
+    parsed = lines.select("file_name", "line_no", text.alias("text"), record.alias("r"))
+
+    def refuse(problem: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", F.lit("score file"), "file_name", F.lit(problem), "text"))
+
+    bad_scores = [F.col(f"r.{c}").isNotNull() & F.col(f"r.{c}").try_cast(SCORE).isNull() for c in SCORES]
+    is_record = (
+        F.when((F.col("line_no") == 1) & (F.col("text") != F.lit(SCORE_FILE_HEADER)), refuse("has header"))
+        .when((F.col("line_no") == 1) | (F.col("text") == F.lit("")), F.lit(False))
+        .when(F.col(f"r.{MALFORMED}").isNotNull(), refuse("has a record without 12 fields:"))
+        .when(reduce(or_, bad_scores), refuse("has a score that is not a decimal:"))
+        .otherwise(F.col("text").isNotNull())
+    )
+    scores = [F.col(f"r.{c}").try_cast(SCORE).alias(c) for c in SCORES]
+    return parsed.where(is_record).select("file_name", "line_no", *[f"r.{c}" for c in NAMES], *scores)
 
 
 def score_file(score_files: DataFrame, file_name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edscoring.operators.checks import assert_primary_key
-from edscoring.schema import SCORE_SET_COLUMNS, SCORE_SET_SCHEMA, SCORES
+from edscoring.schema import SCORE, SCORE_SET_COLUMNS, SCORE_SET_SCHEMA, SCORES
 from edscoring.sources.score_files import CSV_READ_OPTIONS, TEXT_LAYOUT, typed_scores
 
 
@@ -63,7 +63,7 @@ def materialize_table(
 
 def plain_decimal(c: str):
     """Decimal as text without exponent or trailing zeros (``0.40000`` -> ``0.4``)."""
-    text = F.col(c).cast("string")
+    text = F.format_number(c, SCORE.scale)
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(trimmed).alias(c)
 

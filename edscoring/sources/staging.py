@@ -3,10 +3,10 @@
 Each staged row holds one JSON object whose top-level keys are the
 spreadsheet's column headers.  Each revision names its columns differently
 (spaces, commas, slashes, underscores, truncation); the key maps below are
-the published headers, in score-set column order.  JSON is parsed once per
-row into a VARIANT, which keeps up to 20 decimals of a bare JSON number
-exactly; a missing key or JSON null gives NULL, and a score that is neither
-a number nor numeric text fails the job.
+the published headers, in score-set column order.  Scores are parsed as
+decimals, so a bare JSON number keeps all its digits; a missing key or JSON
+null gives NULL, and a score that is neither a number nor numeric text fails
+the job.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edscoring.schema import SCORE, SCORE_SET_COLUMNS, SCORES
 
@@ -83,21 +84,15 @@ NEW_CODE_MARKER = "post2009"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 """Text that reads as a decimal number."""
 
-NUMERIC_VARIANT = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
+def parsed(keys: Sequence[str], kind: T.DataType) -> Column:
+    """The values of ``keys`` in the JSON text ``data``, all read as ``kind``; malformed text fails the job."""
+    return F.from_json("data", T.StructType([T.StructField(k, kind) for k in keys]), {"mode": "FAILFAST"})
 
-def json_path(key: str) -> str:
-    """VARIANT path of a top-level key, quoted so spaces, commas and slashes are literal."""
-    if "'" in key:
-        raise ValueError(f"unsupported key {key!r}")
-    return f"$['{key}']"
 
-
-def sheet_rows(staged: DataFrame, sheet_id: int) -> DataFrame:
-    """Staged rows of one sheet with the JSON parsed once into column ``v``."""
-    return staged.where(F.col("id") == F.lit(sheet_id)).select(
-        "id", "row_no", F.parse_json(F.col("data")).alias("v")
-    )
+def is_decimal(text: Column) -> Column:
+    """True for the text of a decimal number: what builds accept as a score and validation lets pass."""
+    return text.rlike(DECIMAL_TEXT)
 
 
 def extract_sheet(staged: DataFrame, sheet_id: int, keys: Sequence[str]) -> DataFrame:
@@ -107,11 +102,17 @@ def extract_sheet(staged: DataFrame, sheet_id: int, keys: Sequence[str]) -> Data
     """
     if len(keys) != len(SCORE_SET_COLUMNS):
         raise ValueError("a key map names all 12 score-set columns")
-    rows = sheet_rows(staged, sheet_id)
+    key_of = dict(zip(SCORE_SET_COLUMNS, keys))
+    rows = staged.where(F.col("id") == F.lit(sheet_id)).select(
+        parsed(keys, T.StringType()).alias("text"), parsed([key_of[c] for c in SCORES], SCORE).alias("exact")
+    )
     cols = []
-    for col, key in zip(SCORE_SET_COLUMNS, keys):
-        kind = SCORE.simpleString() if col in SCORES else "string"
-        cols.append(F.variant_get(F.col("v"), json_path(key), kind).alias(col))
+    for col, key in key_of.items():
+        value = F.col("text").getField(key)
+        if col in SCORES:
+            refused = F.raise_error(F.concat(F.lit(f"{key} is not a decimal score: "), value))
+            value = F.when(~is_decimal(value), refused).otherwise(F.col("exact").getField(key))
+        cols.append(value.alias(col))
     return rows.select(*cols)
 
 
@@ -127,18 +128,6 @@ def extract_icd10_2015(staged: DataFrame, sheet_id: int = ICD10_2015_SHEET) -> D
     return extract_sheet(staged, sheet_id, ICD10_2015_KEYS)
 
 
-def _bad_score(v: Column, key: str) -> Column:
-    """True when the key is absent, JSON null, or holds no decimal number."""
-    field = F.variant_get(v, json_path(key), "variant")
-    kind = F.schema_of_variant(field)
-    as_text = F.variant_get(field, "$", "string")
-    return (
-        field.isNull()
-        | F.is_variant_null(field)
-        | ~(kind.rlike(NUMERIC_VARIANT) | ((kind == F.lit("STRING")) & as_text.rlike(DECIMAL_TEXT)))
-    )
-
-
 def invalid_staged_rows(staged: DataFrame, sheets: dict[int, Sequence[str]] = SHEETS) -> DataFrame:
     """Staged rows of the known sheets whose score fields are missing, null or not numeric.
 
@@ -147,12 +136,12 @@ def invalid_staged_rows(staged: DataFrame, sheets: dict[int, Sequence[str]] = SH
     """
     parts = []
     for sheet_id, keys in sheets.items():
-        rows = sheet_rows(staged, sheet_id)
         score_keys = [k for col, k in zip(SCORE_SET_COLUMNS, keys) if col in SCORES]
-        bad = F.filter(
-            F.array(*[F.when(_bad_score(F.col("v"), k), F.lit(k)) for k in score_keys]),
-            lambda x: x.isNotNull(),
+        rows = staged.where(F.col("id") == F.lit(sheet_id)).select(
+            "id", "row_no", parsed(score_keys, T.StringType()).alias("text")
         )
+        good = [F.coalesce(is_decimal(F.col("text").getField(k)), F.lit(False)) for k in score_keys]
+        bad = F.array_compact(F.array(*[F.when(~ok, F.lit(k)) for ok, k in zip(good, score_keys)]))
         parts.append(rows.select("id", "row_no", bad.alias("bad_keys")))
     out = parts[0]
     for p in parts[1:]:
@@ -162,8 +151,11 @@ def invalid_staged_rows(staged: DataFrame, sheets: dict[int, Sequence[str]] = SH
 
 def new_code_markers(staged: DataFrame, sheet_id: int = ICD9_2015_SHEET) -> DataFrame:
     """Codes of the ICD-9 2015 sheet with their numeric new-code marker (NULL if absent)."""
-    rows = sheet_rows(staged, sheet_id)
+    dx = ICD9_2015_KEYS[0]
+    rows = staged.where(F.col("id") == F.lit(sheet_id)).select(
+        parsed([dx, NEW_CODE_MARKER], T.StringType()).alias("text")
+    )
     return rows.select(
-        F.variant_get(F.col("v"), json_path(ICD9_2015_KEYS[0]), "string").alias("dx"),
-        F.try_variant_get(F.col("v"), json_path(NEW_CODE_MARKER), "decimal(38,18)").alias("marker"),
+        F.col("text").getField(dx).alias("dx"),
+        F.col("text").getField(NEW_CODE_MARKER).try_cast("decimal(38,18)").alias("marker"),
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ def read_visits(spark: SparkSession, root: str, name: str = "ed_visits") -> Data
     return spark.read.schema(VISITS_SCHEMA).parquet(table_path(root, name))
 
 
+SCHEMA_READERS = 16
+"""Files whose schemas are read at the same time."""
+
+
 class SchemaMismatchError(ValueError):
     """Input files do not have the declared visit columns and types."""
 
@@ -37,9 +41,7 @@ def check_visit_schema(found: T.StructType) -> None:
 
 
 SOURCE_COL = "source"
-"""Partition column of the visits table: a digest of the file a row came from."""
-
-_SOURCE_RE = re.compile(rf"/{SOURCE_COL}=([0-9a-f]+)/")
+"""Column of the visits table: the file a row came from."""
 
 
 def _required(df: DataFrame) -> DataFrame:
@@ -55,51 +57,39 @@ def _required(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def ingested_sources(spark: SparkSession, table: str) -> set[str]:
-    """Digests of the files already in the visits table, from its file listing alone."""
+def new_files(spark: SparkSession, source: str, table: str) -> list[str]:
+    """Files under ``source`` of which the visits table holds no row."""
+    found = spark.createDataFrame([(f,) for f in spark.read.parquet(source).inputFiles()], f"{SOURCE_COL} string")
     try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
-        return set()
-    return {m.group(1) for f in files if (m := _SOURCE_RE.search(f))}
-
-
-EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
-"""``file:///x`` and ``file:/x`` name the same file; digests use the short form."""
-
-
-def file_digest(path: str) -> str:
-    """Digest of a file path as Spark lists it."""
-    return hashlib.sha1(re.sub(EMPTY_AUTHORITY, r"\1:/", path).encode("utf-8")).hexdigest()
-
-
-def file_digest_col():
-    """The same digest computed from each row's own file path."""
-    return F.sha1(F.regexp_replace(F.col("_metadata.file_path"), EMPTY_AUTHORITY, "$1:/"))
+        stored = spark.read.schema(f"{SOURCE_COL} string").parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return [r[0] for r in found.collect()]
+    return [r[0] for r in found.join(stored.distinct(), SOURCE_COL, "left_anti").collect()]
 
 
 def ingest_visits(spark: SparkSession, source: str, table: str) -> int:
     """Append the files under ``source`` not yet in the visits table at ``table``.
 
-    The files must carry every declared column with its declared type; the
-    rows are read with the declared schema and stored unchanged, partitioned
-    by a digest of their file, so a rerun over the same files appends
-    nothing.  Returns the number of files appended.
+    Each file must carry every declared column with its declared type, or
+    nothing is appended.  The rows are stored unchanged next to the name of
+    their file, so a rerun over the same files appends nothing.  Returns the
+    number of files appended.
     """
-    probe = spark.read.parquet(source)
-    check_visit_schema(probe.schema)
-    done = ingested_sources(spark, table)
-    new_files = [f for f in probe.inputFiles() if file_digest(f) not in done]
-    if not new_files:
+    files = new_files(spark, source, table)
+    if not files:
         return 0
-    for f in new_files:
-        check_visit_schema(spark.read.parquet(f).schema)
-    rows = spark.read.schema(VISITS_SCHEMA).parquet(*new_files)
-    tagged = _required(rows).withColumn(SOURCE_COL, file_digest_col())
-    tagged.write.mode("append").partitionBy(SOURCE_COL).parquet(table)
-    return len(new_files)
+    paths = [unquote(f) for f in files]
+    with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+        for schema in pool.map(lambda path: spark.read.parquet(path).schema, paths):
+            check_visit_schema(schema)
+    rows = spark.read.schema(VISITS_SCHEMA).parquet(*paths)
+    origin = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///")
+    _required(rows.withColumn(SOURCE_COL, origin)).write.mode("append").parquet(table)
+    return len(files)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The visits table without its file digest."""
-    return spark.read.parquet(table).select(*[f.name for f in VISITS_SCHEMA.fields])
+    """The visits table without the names of its files."""
+    return spark.read.schema(VISITS_SCHEMA).parquet(table)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from edscoring.operators.checks import check_primary_key
 from edscoring.schema import SCORE_FILE_HEADER
 from edscoring.sources.score_files import load_scores, parse_score_lines, score_file
 from edscoring.sources.sinks import export_scores, read_exported
@@ -74,13 +75,37 @@ def test_staged_keys_missing_null_and_case(spark):
     assert row["epct"] is None and row["noner"] is None and row["unc"] == 1
 
 
-@pytest.mark.parametrize("bad", ['""', '"abc"'])
+@pytest.mark.parametrize("bad", ['""', '"abc"', "true", '" 0.5 "', '"1,5"'])
 def test_staged_non_numeric_fails(spark, bad):
     data = '{"Discharge DX": "1", "Non-Emergent": ' + bad + "}"
     with pytest.raises(Exception):
         extract_icd9_2009(staged(spark, [(4, 1, data)])).collect()
 
 
+def test_staged_exponent_numbers_stay_exact(spark):
+    data = '{"Discharge DX": "1", "Non-Emergent": 3.3333333333333333333e-1, "Drug": "1e-20"}'
+    (row,) = extract_icd9_2009(staged(spark, [(4, 1, data)])).collect()
+    assert row["noner"] == Decimal("0.33333333333333333333") and row["drug"] == Decimal("1e-20")
+
+
+@pytest.mark.parametrize("record", ["A,,,0,0", "A,," + ZERO9 + ",0", "A,,,abc,0,0,0,0,0,0,0,0"])
+def test_key_check_refuses_malformed_records(spark, record):
+    parsed = parse_score_lines(lines(spark, [SCORE_FILE_HEADER, record]))
+    with pytest.raises(Exception, match="12 fields|not a decimal"):
+        check_primary_key(parsed, ["file_name", "dx"]).collect()
+
+
+def test_export_is_plain_without_ansi_mode(spark, tmp_path):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        scores = score_file(lines(spark, [SCORE_FILE_HEADER, "A,n,s,0.00000000000000000001" + ",0" * 7 + ",1"]), "f.csv")
+        export_scores(scores, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert file.read_text().splitlines()[1] == "A,n,s,0.00000000000000000001" + ",0" * 7 + ",1"
+
+
 def test_invalid_staged_rows(spark):
     good = {k: "0" for k in ICD9_2015_KEYS}
     bad = dict(good)

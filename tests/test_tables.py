@@ -47,6 +47,18 @@ def test_ingest_rejects_missing_or_retyped_column(spark, data_dir, tmp_path):
             ingest_visits(spark, str(tmp_path / bad), str(tmp_path / f"t_{bad}"))
 
 
+def test_ingest_of_many_files_is_all_or_nothing(spark, data_dir, tmp_path):
+    v = read_visits(spark, os.path.join(data_dir, "sf0.001"))
+    source, table = tmp_path / "new files", str(tmp_path / "visits")
+    v.repartition(12).write.parquet(str(source))
+    assert ingest_visits(spark, str(source), table) == 12
+    v.limit(5).coalesce(1).write.mode("append").parquet(str(source))
+    v.limit(5).withColumn("age", F.col("age").cast("string")).coalesce(1).write.mode("append").parquet(str(source))
+    with pytest.raises(SchemaMismatchError):
+        ingest_visits(spark, str(source), table)
+    assert same(read_ingested(spark, table), v)
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     v = read_visits(spark, root)

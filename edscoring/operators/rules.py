@@ -8,11 +8,10 @@ match yields a row, and the key check then reports the code.
 
 Prefix conditions cannot be hashed, so both prefix joins explode each
 distinct code into its prefixes and equi-join them
-(:func:`edscoring.operators.joins.prefix_matches`); literal prefixes are
-never compared pairwise (only the opt-in LIKE wildcard patterns, a
-size-checked handful, are compared to each distinct code).  Every join here is between lookup tables (catalog, rules,
-weights, prefixes), whose size does not depend on visit volume, so the
-strategy is left to Catalyst and adaptive execution.
+(:func:`edscoring.operators.joins.prefix_matches`).  Every join here is
+between lookup tables (catalog, rules, weights, prefixes), whose size does
+not depend on visit volume, so the strategy is left to Catalyst and adaptive
+execution.
 """
 
 from __future__ import annotations

@@ -4,8 +4,7 @@
 column and appends the nine scores.  Codes the set does not list, and NULL
 codes, get 0 for every score and 1 for ``unc``; matching is exact.  The score
 set is joined through :func:`edscoring.operators.joins.lookup_join`, so visits
-are never shuffled while the set is small, and a hot code is salted when it
-is not.
+are never shuffled while the set is small.
 """
 
 from __future__ import annotations

@@ -34,8 +34,8 @@ PRIOR_COUNT = 0.02
 #: Longer runs of letters are scored in parts of this length.
 PART_LETTERS = 32
 #: Words that are scored together, and that a task remembers.
-CHUNK_WORDS = 200_000
-KNOWN_WORDS = 700_000
+CHUNK_WORDS = 100_000
+KNOWN_WORDS = 300_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"

@@ -16,36 +16,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edscoring.llm import benchmark_overlap, language_id, near_duplicates, sentence_pieces, toxicity
-from edscoring.llm.stored import stored
+from edscoring.llm.stored import bound_batches, stored
 from edscoring.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter."""
+    bound_batches(spark)
     found = language_id.language_of(F.col("text"), language_id.learn_languages(docs))
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches the decision threshold."""
+    bound_batches(spark)
     terms = toxicity.learn_toxic_terms(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_of(F.col("text"), terms) < toxicity.DECISION)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    bound_batches(spark)
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
+    bound_batches(spark)
     found = benchmark_overlap.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, the original bytes behind each, and whether decoding restores the text."""
+    bound_batches(spark)
     encoded = sentence_pieces.encode_texts(F.col("text"), sentence_pieces.default_model())
     return docs.select("doc_id", "lang", "source", "text", encoded.alias("encoded")).select(
         "doc_id",

@@ -148,8 +148,8 @@ def _searcher(items: list[tuple[str, str]]):
                 names=["doc_id", "n_words", "spans", "items"],
             )
 
+        ids, texts, size = [], [], 0
         for batch in batches:
-            ids, texts, size = [], [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids.append(doc_id.as_py())
                 texts.append(split_words(text.as_py(), ALPHANUMERIC))
@@ -157,8 +157,8 @@ def _searcher(items: list[tuple[str, str]]):
                 if size >= CHUNK_WORDS:
                     yield found(ids, texts)
                     ids, texts, size = [], [], 0
-            if ids:
-                yield found(ids, texts)
+        if ids:
+            yield found(ids, texts)
 
     return search
 

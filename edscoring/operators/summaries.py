@@ -118,52 +118,48 @@ def _scaled(count: Column, score: Column) -> Column:
     return count.cast("decimal(15,0)") * score
 
 
-def per_file_code_counts(visits: DataFrame, files: list[str]) -> DataFrame:
-    """Visits counted per code, repeated once per score file name.
+def every_file(visits: DataFrame, totals: DataFrame, files: DataFrame) -> DataFrame:
+    """``totals`` behind the number of all ``visits``, with a row of zeros for each of ``files`` that has none."""
+    zeros = [F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in totals.dtypes if c != "file_name"]
+    number = visits.agg(F.count(F.lit(1))).scalar()
+    return files.join(totals, "file_name", "left").select("file_name", number.alias("visits"), *zeros)
 
-    Counting first means the per-file fan-out and the score lookup touch one
-    row per distinct code instead of one per visit.
-    """
-    per_code = visits.groupBy("dx").agg(F.count(F.lit(1)).alias("_n"))
-    return per_code.withColumn("file_name", F.explode(F.array(*[F.lit(f) for f in files])))
 
+def listed_code_counts(visits: DataFrame, scores: DataFrame) -> DataFrame:
+    """Rows of ``scores`` whose code some of ``visits`` have, with their number ``_n``.
 
-def every_file(totals: DataFrame, files: list[str]) -> DataFrame:
-    """``totals`` with a row of zeros for each of ``files`` that has none."""
-    names = totals.sparkSession.createDataFrame([(f,) for f in files], "file_name string")
-    zeros = [F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in totals.dtypes if c != "file_name"]
-    return names.join(totals, "file_name", "left").select("file_name", *zeros)
+    Counting first means the lookup touches one row per distinct code
+    instead of one per visit.
+    """
+    return lookup_join(visits.groupBy("dx").agg(F.count(F.lit(1)).alias("_n")), scores, ["dx"], "inner")
 
 
-def class_totals_by_file(visits: DataFrame, scores: DataFrame, files: list[str]) -> DataFrame:
-    """Per score file: visits and exact class totals of ``visits`` scored against that file."""
-    counted = per_file_code_counts(visits, files)
-    side = scores.select(
-        F.col("file_name"), F.col("dx"), *[F.col(c).alias(f"_s_{c}") for c in SCORES]
-    )
-    joined = lookup_join(counted, side, ["file_name", "dx"], "left")
+def class_totals_by_file(visits: DataFrame, scores: DataFrame, files: DataFrame) -> DataFrame:
+    """Per score file: visits and exact class totals of ``visits`` scored against that file.
+
+    ``scores`` lists a code once per file; ``files`` has each ``file_name``
+    once.  Visits that a file doesn't list add 1 each to its ``unc`` total.
+    """
     sums = []
     for c in SCORES:
         default = F.lit("1" if c == "unc" else "0").cast(SCORE)
-        sums.append(
-            F.sum(_scaled(F.col("_n"), F.coalesce(F.col(f"_s_{c}"), default))).cast(SCORE_SUM).alias(f"sum_{c}")
-        )
-    return every_file(joined.groupBy("file_name").agg(F.sum("_n").alias("visits"), *sums), files)
+        sums.append(F.sum(_scaled(F.col("_n"), F.coalesce(F.col(c), default))).cast(SCORE_SUM).alias(f"sum_{c}"))
+    totals = listed_code_counts(visits, scores).groupBy("file_name").agg(F.sum("_n").alias("_matched"), *sums)
+    unlisted = (F.col("visits") - F.col("_matched")).cast(SCORE_SUM)
+    return (
+        every_file(visits, totals, files)
+        .withColumn("sum_unc", (F.col("sum_unc") + unlisted).cast(SCORE_SUM))
+        .drop("_matched")
+    )
 
 
-def coverage_by_file(visits: DataFrame, scores: DataFrame, files: list[str]) -> DataFrame:
+def coverage_by_file(visits: DataFrame, scores: DataFrame, files: DataFrame) -> DataFrame:
     """Per score file: visits, visits whose code it lists, and visits it lists with ``unc = 0``."""
-    counted = per_file_code_counts(visits, files)
-    listed = scores.groupBy("file_name", "dx").agg(
-        F.max(F.when(F.col("unc") == 0, 1).otherwise(0)).alias("_classified")
-    ).withColumn("_listed", F.lit(1))
-    joined = lookup_join(counted, listed, ["file_name", "dx"], "left")
-    totals = joined.groupBy("file_name").agg(
-        F.sum("_n").alias("visits"),
-        F.sum(F.when(F.col("_listed") == 1, F.col("_n"))).alias("matched"),
-        F.sum(F.when(F.col("_classified") == 1, F.col("_n"))).alias("classified"),
-    )
-    return every_file(totals, files)
+    totals = listed_code_counts(visits, scores).groupBy("file_name").agg(
+        F.sum("_n").alias("matched"),
+        F.sum(F.when(F.col("unc") == 0, F.col("_n"))).alias("classified"),
+    )
+    return every_file(visits, totals, files)
 
 
 def match_status(matched: Column, unc: Column) -> Column:

@@ -140,18 +140,12 @@ def visit_status_transitions(
     return status.groupBy("status_f1", "status_f2").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def score_file_names(lines: DataFrame) -> list[str]:
-    """Distinct score file names."""
-    names = lines.where("file_name is not null").select("file_name").distinct()
-    return sorted(r[0] for r in names.collect())
-
-
-def all_score_files(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Every staged score file parsed, key-checked per file, and the list of file names."""
+def all_score_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every staged score file parsed and key-checked per file, and the distinct file names."""
     lines = common.score_files(spark, root)
     parsed = parse_score_lines(lines)
     assert_primary_key(parsed, ["file_name", "dx"], what="score files")
-    return parsed, score_file_names(lines)
+    return parsed, lines.where("file_name is not null").select("file_name").distinct()
 
 
 def class_totals_by_revision(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +164,8 @@ def score_visits_all_files(spark: SparkSession, root: str) -> DataFrame:
     """Each latest visit scored against every score file, one row per (visit, file)."""
     parsed, files = all_score_files(spark, root)
     latest = scoring.latest_visits(common.visits(spark, root)).select("visit_id", "dx")
-    fanned = latest.withColumn("file_name", F.explode(F.array(*[F.lit(f) for f in files])))
+    names = files.agg(F.collect_set("file_name")).scalar()
+    fanned = latest.withColumn("_files", names).select("*", F.explode("_files").alias("file_name")).drop("_files")
     scored = scoring.score_visits(
         fanned, parsed, extra_keys={"file_name": F.col("file_name")}
     )

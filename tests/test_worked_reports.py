@@ -77,18 +77,24 @@ def test_version_mismatches(visits):
     assert rows(found, "visit_id", "dx_version") == [(2, 9), (3, None), (3, None)]
 
 
-def test_reports_by_score_file(visits, scores):
+def file_names(spark, *names):
+    return spark.createDataFrame([(n,) for n in names], "file_name string")
+
+
+def test_reports_by_score_file(spark, visits, scores):
+    names = file_names(spark, "f", "g", "h")
     latest = scoring.latest_visits(visits)
     both = scores.where("dx = 'A'").withColumn("file_name", F.lit("f")).unionByName(scores.withColumn("file_name", F.lit("g")))
-    totals = summaries.class_totals_by_file(latest, both, ["f", "g", "h"])
+    totals = summaries.class_totals_by_file(latest, both, names)
     assert rows(totals, "file_name", "visits", "sum_noner", "sum_unc") == [
         ("f", 5, D("0.8"), 3), ("g", 5, D("0.9"), 2), ("h", 5, 0, 5)
     ]
-    coverage = summaries.coverage_by_file(latest, both, ["f", "g", "h"])
+    coverage = summaries.coverage_by_file(latest, both, names)
     assert rows(coverage, "file_name", "visits", "matched", "classified") == [("f", 5, 2, 2), ("g", 5, 3, 3), ("h", 5, 0, 0)]
 
 
-def test_score_files_without_visits_keep_a_row(visits, scores):
+def test_score_files_without_visits_keep_a_row(spark, visits, scores):
+    names = file_names(spark, "f")
     none, files = visits.where("visit_id < 0"), scores.withColumn("file_name", F.lit("f"))
-    assert rows(summaries.class_totals_by_file(none, files, ["f"]), "file_name", "visits", "sum_unc") == [("f", 0, 0)]
-    assert rows(summaries.coverage_by_file(none, files, ["f"]), "file_name", "visits", "matched") == [("f", 0, 0)]
+    assert rows(summaries.class_totals_by_file(none, files, names), "file_name", "visits", "sum_unc") == [("f", 0, 0)]
+    assert rows(summaries.coverage_by_file(none, files, names), "file_name", "visits", "matched") == [("f", 0, 0)]

@@ -29,9 +29,13 @@ from edscoring.sources.tables import read_table
 DECISION = 0.3
 #: Labelled documents of each class that the lexicon is learned from.
 TRAINING_DOCUMENTS = 4_000
-#: A term stands in at least this share of the toxic documents, and in five of them.
-LEAST_SHARE = 0.02
+#: A term stands in at least so many toxic documents.
 LEAST_DOCUMENTS = 5
+#: Terms in this share of the toxic documents are learned first.
+COMMON_SHARE = 0.02
+#: Rarer terms, as a small language has them, are then learned for the toxic documents that the common ones miss,
+#: if a word without meaning would have such counts with at most this chance.
+RARE_CHANCE = 2e-5
 #: Share of toxic documents among those with the term, at equal class sizes.
 LEAST_PURITY = 0.985
 #: Clean documents that misspellings may match, as a share of the toxic ones with the term.
@@ -127,30 +131,51 @@ class LexiconAutomaton:
         return min(ends if stem is None else [*ends, stem], default=None)
 
 
-def learn_lexicon(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> list[Term]:
-    """Choose terms from the documents of each class that hold a word or, with ``*``, a stem."""
+def chance_of(bad: int, good: int, share: float) -> float:
+    """Chance that at most ``good`` of all documents with a word are clean if each is toxic with chance ``share``."""
+    found = bad + good
+    return sum(math.comb(found, k) * share ** (found - k) * (1 - share) ** k for k in range(good + 1))
 
-    def pure(found: tuple[int, int]) -> bool:
+
+def learn_lexicon(
+    counts: dict[str, tuple[int, int]], toxic: int, clean: int, missed: set[str] | None = None
+) -> list[Term]:
+    """Choose terms from the documents of each class that hold a word or, with ``*``, a stem.
+
+    These are common terms.  With ``missed``, the words and stems of toxic
+    documents without a common term, they are those that begin like one of
+    these, however rare, as long as their counts aren't chance.
+    """
+
+    def pure(entry: str) -> bool:
+        found = counts.get(entry, (0, 0))
         bad, good = found[0] / max(toxic, 1), found[1] / max(clean, 1)
-        return found[0] >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic) and bad >= LEAST_PURITY * (bad + good)
+        if found[0] < LEAST_DOCUMENTS or bad < LEAST_PURITY * (bad + good):
+            return False
+        if missed is None:
+            return bad >= COMMON_SHARE
+        known = entry in missed or f"{entry[:STEM_LETTERS[0]]}*" in missed
+        return known and chance_of(*found, toxic / (toxic + clean)) <= RARE_CHANCE
 
     chosen = set()
-    for entry in [t for t, found in counts.items() if pure(found)]:
+    frequent = [(t, found[0]) for t, found in counts.items() if t[-1] != "*" and found[0] >= 0.9 * LEAST_DOCUMENTS]
+    for entry in filter(pure, counts):
         text = entry.removesuffix("*")
-        stems = [f"{text[:k]}*" for k in STEM_LETTERS if k <= len(text) and pure(counts.get(f"{text[:k]}*", (0, 0)))]
+        stems = [f"{text[:k]}*" for k in STEM_LETTERS if k <= len(text) and pure(f"{text[:k]}*")]
         widest = counts[stems[0]][0] if stems else 0
         if not entry.endswith("*") and counts[entry][0] >= 0.9 * widest:
             chosen.add((text, False))
         elif stems:
             stem = [s for s in stems if counts[s][0] >= 0.9 * widest][-1]
-            if not any(w[0] >= 0.9 * widest for t, w in counts.items() if t.startswith(stem[:-1]) and t[-1] != "*"):
+            if not any(bad >= 0.9 * widest for t, bad in frequent if t.startswith(stem[:-1])):
                 chosen.add((stem[:-1], True))
     words = [t for t in counts if not t.endswith("*")]
     terms = []
     for text, stem in sorted(chosen):
         # A term may be misspelled unless clean documents hold what it would then match.
-        near = LexiconAutomaton([Term(text, stem, 1)])
-        hits = [counts[w] for w in words if near.match(w) == 1]
+        # One wrong letter leaves one half of the term as it is.
+        near, half = LexiconAutomaton([Term(text, stem, 1)]), len(text) // 2
+        hits = [counts[w] for w in words if (text[:half] in w or text[half:] in w) and near.match(w) == 1]
         harmless = sum(h[1] for h in hits) / max(clean, 1) <= HARMLESS_SHARE * counts[f"{text}*" if stem else text][0] / max(toxic, 1)
         terms.append(Term(text, stem, int(len(text) >= MISSPELLED_LETTERS and harmless)))
     return terms
@@ -202,12 +227,23 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> list[Term]:
         F.transform(F.filter("words", lambda w, k=k: F.length(w) >= k), lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("*")))
         for k in STEM_LETTERS
     ]
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", words.alias("words"))
-    found = texts.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+    def counted(texts: DataFrame) -> DataFrame:
+        found = texts.select("toxic", words.alias("words")).select(
+            "toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term")
+        )
+        return found.groupBy("term").agg(F.sum("toxic").cast("bigint").alias("bad"), F.count("*").alias("all"))
+
     classes = dict(sample.groupBy("toxic").count().collect())
-    counts = found.groupBy("term").agg(F.sum("toxic").cast("bigint").alias("bad"), F.count("*").alias("all"))
-    rows = counts.where("bad > 1 or (all > 1 and term not like '%*')").collect()
-    return learn_lexicon({r[0]: (r[1], r[2] - r[1]) for r in rows}, classes.get(1, 0), classes.get(0, 0))
+    rows = counted(texts).where("bad > 1 or (all > 1 and term not like '%*')").collect()
+    counts = {r[0]: (r[1], r[2] - r[1]) for r in rows}
+    toxic, clean = classes.get(1, 0), classes.get(0, 0)
+    common = learn_lexicon(counts, toxic, clean)
+
+    missed = texts.where("toxic = 1").where(toxicity_of(F.col("text"), common) < DECISION)
+    rare = learn_lexicon(counts, toxic, clean, {r[0] for r in counted(missed).select("term").collect()})
+    return [*common, *(t for t in rare if t not in common)]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from edscoring.llm import benchmark_overlap as overlap
 from edscoring.llm import (
@@ -164,6 +165,10 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
     scored = toxicity.score_toxicity(docs, labels).join(labels, "doc_id").where("held_out")
     assert scored.where("toxic = predicted").count() >= 0.97 * scored.count()
+    by_language = scored.join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang", "toxic").agg(F.avg("predicted")).collect()
+    assert len(by_language) == 8
+    for lang, toxic, share in by_language:
+        assert share >= 0.75 if toxic else share <= 0.05, lang
     odd = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", None)], "doc_id int, text string, lang string")
     assert {r.lang_pred for r in language_id.identify_languages(odd).collect()} == {"und"}
 

@@ -19,6 +19,9 @@ from edscoring.llm import benchmark_overlap, language_id, near_duplicates, sente
 from edscoring.llm.stored import bound_batches, stored
 from edscoring.sources.tables import read_table
 
+#: Documents that share so many percent of their shingles are near copies.
+COPIES_PERCENT = 80
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter."""
@@ -37,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     bound_batches(spark)
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_duplicates.near_duplicates(docs, COPIES_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,9 +1,10 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each document's set of word shingles is reduced to 192 minima.  Groups of
-six minima form 32 band keys: two documents that share a key are candidates,
-and a pair at the threshold of 0.85 misses all 32 keys once in four million
-cases.  Of every minimum only the lowest bits are kept beside the keys, packed into
+them form band keys: two documents that share a key are candidates.  The
+groups are as large as the threshold allows, so that a pair at it misses all
+keys at most once in three million cases: six minima at 0.85, five at 0.8.
+Of every minimum only the lowest bits are kept beside the keys, packed into
 64-bit words; counting the differing bits of two signatures, corrected for
 bits that agree by chance, estimates the similarity of a candidate pair.
 Pairs that the estimate doesn't rule out are confirmed on their full sets.
@@ -21,6 +22,7 @@ Groups of copies can be huge, so pairs are never listed group by group:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,15 +38,12 @@ from edscoring.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
-BANDS = 32
-BAND_MINIMA = 6
-MINIMA = BANDS * BAND_MINIMA
+MINIMA = 192
+#: Chance that a pair at the threshold shares no band key.
+MISSED_CHANCE = 1 / 3_000_000
 KEPT_BITS = 2
-#: Five standard deviations of the estimate at the threshold.
-ESTIMATE_MARGIN = 0.15
-#: Minima of the longer signatures, and their estimate's five standard deviations.
+#: Minima of the longer signatures.
 FINE_MINIMA = 1024
-FINE_MARGIN = 0.07
 #: Shingles whose minima are taken together; they fit in a core's cache.
 CHUNK_SHINGLES = 1 << 16
 
@@ -92,10 +91,26 @@ def minima(sets: list[np.ndarray], number: int = MINIMA) -> np.ndarray:
     return found.T
 
 
-def band_keys(rows: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(rows), 1), np.uint64)
-    for k in range(BAND_MINIMA):
-        keys = (keys ^ rows[:, k::BAND_MINIMA]) * _MIX
+def band_minima(percent: int) -> int:
+    """The most minima that a band key may hold for pairs of ``percent`` similarity."""
+    fit = [k for k in range(1, MINIMA + 1) if (1 - (percent / 100) ** k) ** (MINIMA // k) <= MISSED_CHANCE]
+    return max(fit, default=1)
+
+
+def least_estimate(percent: int, number: int = MINIMA) -> float:
+    """``percent`` as a share, less five standard deviations of its estimate from ``number`` minima."""
+    chance = 0.5**KEPT_BITS
+    agree = chance + (1 - chance) * percent / 100
+    deviation = math.sqrt(agree * (1 - agree) / number) / (1 - chance)
+    return percent / 100 - math.ceil(500 * deviation) / 100
+
+
+def band_keys(rows: np.ndarray, held: int) -> np.ndarray:
+    """Keys of ``held`` minima each."""
+    bands = MINIMA // held
+    keys = np.arange(bands, dtype=np.uint64) + np.zeros((len(rows), 1), np.uint64)
+    for k in range(held):
+        keys = (keys ^ rows[:, k : bands * held : held]) * _MIX
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
@@ -113,16 +128,19 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
-def _sketched(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-    rows = minima([s if len(s) else np.zeros(1, np.uint64) for s in sets])
-    columns = [
-        pa.array(ids, pa.int64()),
-        pa.array([len(s) for s in sets], pa.int64()),
-        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-        _lists(band_keys(rows)),
-        _lists(bit_planes(rows)),
-    ]
-    return pa.RecordBatch.from_arrays(columns, schema=SKETCH)
+def _sketched(held: int):
+    def finish(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+        rows = minima([s if len(s) else np.zeros(1, np.uint64) for s in sets])
+        columns = [
+            pa.array(ids, pa.int64()),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            _lists(band_keys(rows, held)),
+            _lists(bit_planes(rows)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, schema=SKETCH)
+
+    return finish
 
 
 def _fine(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -183,46 +201,49 @@ def own_shingles(docs: DataFrame) -> DataFrame:
     return holders.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cache = hash_cache()
-    last, last_set = None, None
-    for batch in batches:
-        linked = []
-        for left, right in zip(batch.column(2), batch.column(3)):
-            left = left.as_py()
-            if left != last:
-                last, last_set = left, shingle_set(left, cache)
-            other = shingle_set(right.as_py(), cache)
-            both = len(np.intersect1d(last_set, other, assume_unique=True))
-            linked.append(100 * both >= THRESHOLD_PERCENT * (len(last_set) + len(other) - both))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1)], names=["high", "low"]
-        ).filter(pa.array(linked, pa.bool_()))
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``high``, ``low``) whose full shingle sets reach the threshold."""
+def _confirm(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = hash_cache()
+        last, last_set = None, None
+        for batch in batches:
+            linked = []
+            for left, right in zip(batch.column(2), batch.column(3)):
+                left = left.as_py()
+                if left != last:
+                    last, last_set = left, shingle_set(left, cache)
+                other = shingle_set(right.as_py(), cache)
+                both = len(np.intersect1d(last_set, other, assume_unique=True))
+                linked.append(100 * both >= percent * (len(last_set) + len(other) - both))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1)], names=["high", "low"]
+            ).filter(pa.array(linked, pa.bool_()))
+
+    return run
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``high``, ``low``) whose full shingle sets reach ``percent`` similarity."""
     texts = docs.select("doc_id", "text")
     return (
         pairs.join(texts.toDF("high", "high_text"), "high")
         .join(texts.toDF("low", "low_text"), "low")
         .select("high", "low", "low_text", "high_text")
-        .mapInArrow(_confirm, "high bigint, low bigint")
+        .mapInArrow(_confirm(percent), "high bigint, low bigint")
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Group the documents that chains of near copies connect.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns
+    Near copies share at least ``percent`` of all their shingles.  Takes ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the
     group) and ``kept`` (true for that document).  A null, empty or blank
     text has no shingles and stands alone.  A null id gets a null component
     and is kept.  Rows that repeat an id and text share one result each.
     """
-    least = THRESHOLD_PERCENT / 100 - ESTIMATE_MARGIN
+    least = least_estimate(percent)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(docs.mapInArrow(_by_chunk(_sketched), SKETCH_DDL), "sketches")
+    sketches = stored(docs.mapInArrow(_by_chunk(_sketched(band_minima(percent))), SKETCH_DDL), "sketches")
 
     classes = sketches.where("n_shingles > 0 and doc_id is not null")
     firsts = classes.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
@@ -260,7 +281,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(best))
         .where("place <= 2")
     )
-    links = stored(confirmed(stars.select("high", "low"), docs), "star_links")
+    links = stored(confirmed(stars.select("high", "low"), docs, percent), "star_links")
     joined = connected_components(links)
 
     def part_of(column: str, name: str) -> DataFrame:
@@ -284,7 +305,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linkable = (
         single.join(own_shingles(mixed_docs), "doc_id", "left")
         .select("doc_id", "n_shingles", shared.alias("shared"), "planes", "bands")
-        .where(100 * F.col("shared") >= THRESHOLD_PERCENT * F.col("n_shingles"))
+        .where(100 * F.col("shared") >= percent * F.col("n_shingles"))
         .join(fine, "doc_id")
         .dropDuplicates(["doc_id"])
     )
@@ -299,14 +320,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = (
         apart.join(others, "band")
         .where("high_part != low_part and (with_drawn or low_doc_id < high_doc_id)")
-        .where(100 * most_shared >= THRESHOLD_PERCENT * (F.col("high_n_shingles") + F.col("low_n_shingles") - most_shared))
+        .where(100 * most_shared >= percent * (F.col("high_n_shingles") + F.col("low_n_shingles") - most_shared))
         .where(alike >= least)
-        .where(finely_alike >= THRESHOLD_PERCENT / 100 - FINE_MARGIN)
+        .where(finely_alike >= least_estimate(percent, FINE_MINIMA))
         .where(F.get(F.array_intersect("high_bands", "low_bands"), 0) == F.col("band"))
         .select(F.col("high_doc_id").alias("high"), F.col("low_doc_id").alias("low"))
         .distinct()
     )
-    components = connected_components(links.union(confirmed(rest, docs)))
+    components = connected_components(links.union(confirmed(rest, docs, percent)))
 
     component = F.coalesce("component", "first_id", "doc_id")
     return (
@@ -321,4 +342,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicates(read_table(spark, root, "documents"))
+    return near_duplicates(read_table(spark, root, "documents"), THRESHOLD_PERCENT)

@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edscoring.llm import benchmark_overlap as overlap
 from edscoring.llm import (
     document_trees,
@@ -43,7 +44,10 @@ def words(text):
     return WORD.findall((text or "").encode().lower())
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(spark, texts, percent):
+    # Four changed words far apart leave 176 of 216 shingles in common.
+    texts = [*texts, " ".join("other" if k in (20, 80, 120, 170) else w for k, w in enumerate(texts[1].split()))]
     def shingles(text):
         found = (text or "").encode().lower().split()
         return {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
@@ -53,12 +57,19 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     for _ in texts:
         for a, left in enumerate(sets):
             for b, right in enumerate(sets):
-                if left and right and 100 * len(left & right) >= 85 * len(left | right):
+                if left and right and 100 * len(left & right) >= percent * len(left | right):
                     group[a] = group[b] = min(group[a], group[b])
-    found = near_duplicates.near_duplicates(rows(spark, texts)).collect()
+    found = near_duplicates.near_duplicates(rows(spark, texts), percent).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == [
         (k, len(s), group[k], group[k] == k) for k, s in enumerate(sets)
     ]
+    assert group[-1] == (1 if percent == 80 else len(texts) - 1)
+
+
+def test_pipeline_drops_near_copies_from_four_fifths(spark, texts):
+    copy = " ".join("other" if k in (20, 80, 120, 170) else w for k, w in enumerate(texts[1].split()))
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows(spark, [texts[1], copy, texts[0]]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
 def test_benchmark_overlap_matches_window_by_window_search(spark, texts):

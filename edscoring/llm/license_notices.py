@@ -1,11 +1,13 @@
 """License notices in texts, by phrase and by an exact set-similarity join.
 
-The join finds every line of a text that holds at least nine tenths of the
-words of a known notice, in any order.  The words of the notices are ordered
-by how many lines hold them, the rarest first.  A line that holds enough of
-a notice must hold one of the few words that the notice starts with in this
-order, so lines and notices are joined on those alone (prefix filter).  A
-pair goes on only if the line has enough known words (length filter) and
+The join finds every block of a text that holds at least nine tenths of the
+words of a known notice, in any order.  A block is a line with the words that
+follow it in its paragraph, as many as the longest notice has, so a notice
+may be wrapped at any width.  The words of the notices are ordered by how
+many blocks hold them, the rarest first.  A block that holds enough of a
+notice must hold one of the few words that the notice starts with in this
+order, so blocks and notices are joined on those alone (prefix filter).  A
+pair goes on only if the block has enough known words (length filter) and
 enough of both still follows the shared word (positional filter); then the
 whole sets are compared.
 """
@@ -43,6 +45,9 @@ PHRASE_SCORE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_GAP = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*+"
+#: From the start of every line that has a word; a line without any ends the paragraph.
+_BLOCK = rf"(?md)^(?={_GAP}[^\n])(?=(.*+(?:{_GAP}\n?{_GAP}{_WORD}+){{0,{max(len(n.split()) for _, n in NOTICES) - 1}}}))"
 
 
 def _words(text: Column) -> Column:
@@ -60,21 +65,21 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(marked, lambda at: at.isNotNull())
 
 
-def notice_lines(texts: DataFrame) -> DataFrame:
-    """Join the lines of ``texts`` (``doc_id``, lower-case ``text``) with the notices they hold.
+def notice_blocks(texts: DataFrame) -> DataFrame:
+    """Join the blocks of ``texts`` (``doc_id``, lower-case ``text``) with the notices they hold.
 
     Returns ``doc_id``, ``label`` and ``contained``, the share of the notice's words.
     """
     spark = texts.sparkSession
     known = sorted({w for _, notice in NOTICES for w in notice.split()})
     vocabulary = F.array(*map(F.lit, known))
-    lines = (
+    blocks = (
         texts.where(F.col("text").rlike("licen[sc]|commons|permi(ssion|tted)|redistribut"))
-        .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", F.array_intersect(_words(F.col("line")), vocabulary).alias("words"))
+        .select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_BLOCK), F.lit(1))).alias("block"))
+        .select("doc_id", F.array_intersect(_words(F.col("block")), vocabulary).alias("words"))
     )
     # One row for each of the notices' own words, so their number is fixed.
-    counted = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    counted = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = {w: k for k, w in enumerate(sorted(known, key=lambda w: (counted.get(w, 0), w)))}
     prefixes = []
     for label, notice in NOTICES:
@@ -85,11 +90,11 @@ def notice_lines(texts: DataFrame) -> DataFrame:
 
     ordered = F.array(*[F.lit(w) for w in order])
     candidates = (
-        lines.select("doc_id", F.array_intersect(ordered, F.col("words")).alias("words"))
-        .select("doc_id", "words", F.posexplode("words").alias("line_at", "word"))
+        blocks.select("doc_id", F.array_intersect(ordered, F.col("words")).alias("words"))
+        .select("doc_id", "words", F.posexplode("words").alias("block_at", "word"))
         .join(F.broadcast(index), "word")
         .where(F.size("words") >= F.col("needed"))
-        .where(F.least(F.size("words") - F.col("line_at"), F.size("notice") - F.col("at")) + F.col("at") >= F.col("needed"))
+        .where(F.least(F.size("words") - F.col("block_at"), F.size("notice") - F.col("at")) + F.col("at") >= F.col("needed"))
     )
     shared = F.size(F.array_intersect("words", "notice"))
     return candidates.where(shared >= F.col("needed")).select("doc_id", "label", (shared / F.size("notice")).alias("contained"))
@@ -120,7 +125,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
         F.concat(*[f"places_{k}" for k in range(len(PHRASES))]).alias("places"),
         F.array_sort(F.array_distinct(F.array_compact(labels))).alias("named"),
     )
-    notices = notice_lines(texts).groupBy("doc_id").agg(F.collect_set("label").alias("noticed"), F.max("contained").alias("contained"))
+    notices = notice_blocks(texts).groupBy("doc_id").agg(F.collect_set("label").alias("noticed"), F.max("contained").alias("contained"))
     none = F.array().cast("array<string>")
     return base.join(notices, "doc_id", "left").select(
         "doc_id",

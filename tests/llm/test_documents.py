@@ -158,6 +158,18 @@ def test_license_notices(spark):
     }
 
 
+def test_wrapped_license_notices(spark):
+    made = [
+        "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software",
+        "# Redistribution and use in source and binary forms, with or\n# without modification, are permitted provided",
+        " * Permission to use, copy, modify, and/or distribute this\n * software for any purpose with or without fee\n * is hereby granted",
+        "Redistribution and use in source and binary forms, with or\n\nwithout modification, are permitted",
+        "\n".join(license_notices.NOTICES[2][1].split()),
+    ]
+    found = license_notices.license_notices(rows(spark, made)).collect()
+    assert [(r.labels, r.score) for r in sorted(found)] == [("mit", 1.0), ("bsd", 1.0), ("isc", 1.0), ("", 0.0), ("mit", 1.0)]
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = ["▁", "▁a", "a", "ab", "b"]
     index = language_id.PieceIndex(pieces)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,15 @@ ARTICLE, OPEN, AROUND = "article", "open", "around"
 HIDDEN = "script|style|noscript|template|iframe|svg|math|canvas|object|select|textarea|title"
 #: Elements around the article.
 AROUND_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "figcaption"}
-#: Words in class, id or role of elements around the article.
+#: Whole names in class, id or role of elements around the article.
 AROUND_WORDS = (
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies respond search share sharing sidebar social sponsored subscribe teaser toolbar widget"
+    "replies respond search share sharing sidebar social sponsored subscribe teaser toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comments-area comments-section "
+    "cookie-banner cookie-consent cookie-notice disqus_thread footer-widgets main-menu main-nav main-navigation nav-links "
+    "nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form share-buttons "
+    "share-links sidebar-left sidebar-right site-footer site-navigation social-links social-share widget-area"
 ).split()
 ARTICLE_WORDS = "articlebody article-body article-content entry-content main post-body post-content story-body".split()
 #: Elements that stand inside a line.
@@ -52,16 +56,19 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_AROUND = re.compile(rf"(?:^|[\s_-])(?:{'|'.join(AROUND_WORDS)})(?:$|[\s_-])", re.I)
+_AROUND = re.compile(rf"(?:^|\s)(?:{'|'.join(AROUND_WORDS)})(?:$|\s)", re.I)
 _ARTICLE = re.compile(rf"(?:^|\s)(?:{'|'.join(ARTICLE_WORDS)})(?:$|\s)", re.I)
 
 
-def _part(tag: str, attributes: str, outer: str) -> str:
-    """The part of the page that an element belongs to; what is around the article stays so inside."""
+def _part(tag: str, attributes: str, outer: str, named: bool) -> str:
+    """The part of the page that an element belongs to; what is around the article stays so inside.
+
+    ``named``: whether names can put the element around the article.
+    """
     if outer == AROUND or tag in AROUND_TAGS or (tag == "header" and outer != ARTICLE):
         return AROUND
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
-    if names and tag not in ("body", "html") and _AROUND.search(names):
+    if names and named and tag not in ("body", "html") and _AROUND.search(names):
         return AROUND
     if tag in ("article", "main") or names and _ARTICLE.search(names):
         return ARTICLE
@@ -69,9 +76,30 @@ def _part(tag: str, attributes: str, outer: str) -> str:
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
-    """Blocks of text in page order, each with its part of the page."""
+    """Blocks of text in page order, each with its part of the page.
+
+    Names don't put an element around the article if it holds the main
+    element, or an article element on a page without any other article.
+    """
+    blocks, wrappers = _blocks(page, frozenset())
+    if not wrappers:
+        return blocks
+    freed = wrappers.get("main", set())
+    if freed:
+        blocks, wrappers = _blocks(page, freed)
+    if "article" in wrappers and not any(part == ARTICLE for _, part in blocks):
+        blocks, _ = _blocks(page, freed | wrappers["article"])
+    return blocks
+
+
+def _blocks(page: str, freed: Set[int]) -> tuple[list[tuple[str, str]], dict[str, set[int]]]:
+    """Blocks, and where the elements start whose names hide a main or article element.
+
+    The names of elements that start at ``freed`` don't count.
+    """
     blocks: list[tuple[str, str]] = []
-    inside: list[tuple[str, str]] = [("", OPEN)]
+    wrappers: dict[str, set[int]] = {}
+    inside: list[tuple[str, str, int]] = [("", OPEN, -1)]
     text: list[str] = []
     at = 0
 
@@ -104,7 +132,14 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                     del inside[k:]
                     break
             continue
-        part = _part(tag, mark[4], inside[-1][1])
+        named = mark.start() not in freed
+        if tag in ("article", "main"):
+            # An article inside another one can be a comment.
+            named = tag == "article" and any(t == "article" for t, _, _ in inside)
+            around = [x for x in inside if x[1] == AROUND]
+            if around and not any(t in AROUND_TAGS or t == "header" for t, _, _ in around):
+                wrappers.setdefault(tag, set()).update(at for _, _, at in around)
+        part = _part(tag, mark[4], inside[-1][1], named)
         if tag in INLINE:
             if part == inside[-1][1]:
                 continue
@@ -113,10 +148,10 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             close()
             if tag == "p" and inside[-1][0] == "p":
                 inside.pop()
-        inside.append((tag, part))
+        inside.append((tag, part, mark.start()))
     text.append(page[at:])
     close()
-    return blocks
+    return blocks, wrappers
 
 
 def _joined(texts: list[str]) -> str:

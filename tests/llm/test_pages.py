@@ -39,6 +39,21 @@ def test_reader_refuses_damaged_archives():
             list(web_archives.ArchiveReader(io.BytesIO(damaged)))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><main><p>Text</p></main></div>',
+        '<article class="post has-sidebar comments-open"><p>Text</p></article>',
+        '<article class="post share"><p>Text</p></article><div class="related"><article><p>Next</p></article></div>',
+        '<div class="page sidebar"><div class="widget"><article><p>Text</p></article></div></div><div class="ad">Buy</div>',
+        '<div class="sidebar"><main class="social"><p>Text</p></main></div><div class="teaser"><article>Next</article></div>',
+        '<article><p>Text</p><article class="comment"><p>Hi</p></article></article><aside><article>Next</article></aside>',
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    assert [text for text, part in main_text.page_blocks(page) if part == main_text.ARTICLE] == ["Text"]
+
+
 def test_article_without_its_surroundings(spark):
     page = (
         "<html><head><title>t</title><script>'</p>'</script></head><body><nav><a href=x>Menu</a></nav>"

@@ -65,6 +65,20 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(marked, lambda at: at.isNotNull())
 
 
+def _needed(words: set[str]) -> int:
+    """How many of a notice's ``words`` a block must hold."""
+    return -int(-CONTAINMENT * len(words) // 1)
+
+
+def _telling_words() -> list[str]:
+    """The longest words of every notice, one more than a block may lack, so each match holds one of them."""
+    found = set()
+    for _, notice in NOTICES:
+        words = set(notice.split())
+        found.update(sorted(words, key=lambda w: (-len(w), w))[: len(words) - _needed(words) + 1])
+    return sorted(found)
+
+
 def notice_blocks(texts: DataFrame) -> DataFrame:
     """Join the blocks of ``texts`` (``doc_id``, lower-case ``text``) with the notices they hold.
 
@@ -73,9 +87,11 @@ def notice_blocks(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     known = sorted({w for _, notice in NOTICES for w in notice.split()})
     vocabulary = F.array(*map(F.lit, known))
+    telling = "|".join(_telling_words())
     blocks = (
-        texts.where(F.col("text").rlike("licen[sc]|commons|permi(ssion|tted)|redistribut"))
+        texts.where(F.col("text").rlike(telling))
         .select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_BLOCK), F.lit(1))).alias("block"))
+        .where(F.col("block").rlike(telling))
         .select("doc_id", F.array_intersect(_words(F.col("block")), vocabulary).alias("words"))
     )
     # One row for each of the notices' own words, so their number is fixed.
@@ -84,7 +100,7 @@ def notice_blocks(texts: DataFrame) -> DataFrame:
     prefixes = []
     for label, notice in NOTICES:
         words = sorted(set(notice.split()), key=order.__getitem__)
-        needed = -int(-CONTAINMENT * len(words) // 1)
+        needed = _needed(set(words))
         prefixes += [(w, at, label, words, needed) for at, w in enumerate(words[: len(words) - needed + 1])]
     index = spark.createDataFrame(prefixes, "word string, at int, label string, notice array<string>, needed int")
 

@@ -170,6 +170,16 @@ def test_wrapped_license_notices(spark):
     assert [(r.labels, r.score) for r in sorted(found)] == [("mit", 1.0), ("bsd", 1.0), ("isc", 1.0), ("", 0.0), ("mit", 1.0)]
 
 
+def test_notices_that_lack_any_one_word(spark):
+    made = []
+    for label, notice in license_notices.NOTICES:
+        words = notice.split()
+        if len(set(words)) >= 10:
+            made += [(label, " ".join("x" if w == left_out else w for w in words)) for left_out in sorted(set(words))]
+    found = license_notices.license_notices(rows(spark, [text for _, text in made])).collect()
+    assert [label in r.labels.split(",") for r, (label, _) in zip(sorted(found), made)] == [True] * len(made)
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = ["▁", "▁a", "a", "ab", "b"]
     index = language_id.PieceIndex(pieces)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edscoring.llm.labelled import held_out, sample_by_label
+from edscoring.llm.stored import stored
 from edscoring.llm.words import BoundedCache
 from edscoring.sources.tables import read_table
 
@@ -227,7 +228,8 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> list[Term]:
         F.transform(F.filter("words", lambda w, k=k: F.length(w) >= k), lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("*")))
         for k in STEM_LETTERS
     ]
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # Stored, so that only these texts are scored below and not all that they are joined from.
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled_texts")
 
     def counted(texts: DataFrame) -> DataFrame:
         found = texts.select("toxic", words.alias("words")).select(

@@ -221,9 +221,20 @@ def _confirm(percent: int):
     return run
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    The ids are written first, so that Spark knows their size and moves the
+    texts only if there are too many ids to send them to every task.
+    """
+    chosen = stored(ids.distinct(), "chosen_ids")
+    return stored(docs.join(chosen, "doc_id", "left_semi").select("doc_id", "text"), "chosen_texts")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``high``, ``low``) whose full shingle sets reach ``percent`` similarity."""
-    texts = docs.select("doc_id", "text")
+    pairs = stored(pairs, "candidates")
+    texts = texts_of(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")))
     return (
         pairs.join(texts.toDF("high", "high_text"), "high")
         .join(texts.toDF("low", "low_text"), "low")
@@ -299,7 +310,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     )
     mixed = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
     placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "mixed_buckets")
-    mixed_docs = docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    mixed_docs = texts_of(docs, placed.select("doc_id"))
     fine = mixed_docs.mapInArrow(_by_chunk(_fine), "doc_id bigint, fine_planes array<bigint>")
     shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     linkable = (

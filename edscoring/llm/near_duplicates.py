@@ -78,7 +78,8 @@ def shingle_set(text: str | None, cache: BoundedCache) -> np.ndarray:
     for k in range(width):
         rolled = (rolled ^ words[k : len(words) - width + 1 + k]) * _MIX
         rolled ^= rolled >> np.uint64(29)
-    return np.unique(rolled)
+    rolled.sort()
+    return rolled[np.concatenate([[True], rolled[1:] != rolled[:-1]])]
 
 
 def minima(sets: list[np.ndarray], number: int = MINIMA) -> np.ndarray:
@@ -234,7 +235,7 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``high``, ``low``) whose full shingle sets reach ``percent`` similarity."""
     pairs = stored(pairs, "candidates")
-    texts = texts_of(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")))
+    texts = texts_of(docs, pairs.select(F.col("high").alias("doc_id")).union(pairs.select("low")))
     return (
         pairs.join(texts.toDF("high", "high_text"), "high")
         .join(texts.toDF("low", "low_text"), "low")

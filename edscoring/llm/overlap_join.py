@@ -123,6 +123,21 @@ def overlapping_pairs(
     return np.concatenate(left_rows or none), np.concatenate(right_rows or none)
 
 
+def leaf_pairs(
+    lengths: np.ndarray, trees: np.ndarray, counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As :func:`overlapping_pairs` for all trees that are a single leaf, whose rows follow each other."""
+    trees = np.where(lengths <= LEAF_POINTS, trees, -1 - np.arange(len(trees)))
+    for apart in range(1, LEAF_POINTS):
+        same = trees[apart:] == trees[:-apart]
+        if not same.any():
+            break
+        left = np.flatnonzero(same & (parts[apart:] != parts[:-apart]))
+        right = left + apart
+        fits = overlap_reaches(np.minimum(counts[left], counts[right]).sum(axis=1), sizes[left], sizes[right], percent)
+        yield left[fits], right[fits]
+
+
 def _by_holders(shingles: np.ndarray, common: np.ndarray, holders: np.ndarray) -> np.ndarray:
     """``shingles`` in the order that puts common ones last."""
     if not len(common):
@@ -177,18 +192,27 @@ def _search_trees(percent: int):
     """Search the points of each shingle and tile, which follow each other in the batches."""
 
     def search(rows: pa.Table) -> pa.RecordBatch:
-        tiles = np.stack([rows["shingle"].to_numpy(), rows["tile"].to_numpy()])
-        starts = [0, *(np.flatnonzero((tiles[:, 1:] != tiles[:, :-1]).any(axis=0)) + 1).tolist(), len(rows)]
+        shingles, tiles, sizes, parts, ids, slices = (
+            rows[c].to_numpy() for c in ("shingle", "tile", "n_shingles", "part", "doc_id", "slice")
+        )
         counts = unpacked_counts(rows["point"].to_pylist())
-        sizes, parts, ids, slices = (rows[c].to_numpy() for c in ("n_shingles", "part", "doc_id", "slice"))
-        found = [np.empty((2, 0), np.int64)]
-        for a, b in zip(starts, starts[1:]):
-            left, right = overlapping_pairs(counts[a:b], sizes[a:b], parts[a:b], percent)
-            if slices[a:b].min() != slices[a:b].max():
-                across = slices[a:b][left] != slices[a:b][right]
-                left, right = left[across], right[across]
-            found.append(np.stack([ids[a:b][left], ids[a:b][right]]))
-        pairs = np.concatenate(found, axis=1)
+        changes = (shingles[1:] != shingles[:-1]) | (tiles[1:] != tiles[:-1])
+        starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
+        lengths = np.diff(np.append(starts, len(rows)))
+        # Two slices meet in a tile of their own; pairs within one of them belong to another tile.
+        mixed = np.repeat(np.minimum.reduceat(slices, starts) != np.maximum.reduceat(slices, starts), lengths)
+        found = []
+        for left, right in [
+            *leaf_pairs(np.repeat(lengths, lengths), np.repeat(starts, lengths), counts, sizes, parts, percent),
+            *(
+                [side + a for side in overlapping_pairs(counts[a : a + n], sizes[a : a + n], parts[a : a + n], percent)]
+                for a, n in zip(starts, lengths)
+                if n > LEAF_POINTS
+            ),
+        ]:
+            kept = ~mixed[left] | (slices[left] != slices[right])
+            found.append(np.stack([ids[left][kept], ids[right][kept]]))
+        pairs = np.concatenate(found or [np.empty((2, 0), np.int64)], axis=1)
         columns = [pa.array(pairs.max(axis=0)), pa.array(pairs.min(axis=0))]
         return pa.RecordBatch.from_arrays(columns, names=["high", "low"])
 
@@ -219,7 +243,7 @@ def _bounded(percent: int):
             high, low = (unpacked_counts(batch.column(f"{side}_point").to_pylist()) for side in ("high", "low"))
             sizes = (batch.column(f"{side}_size").to_numpy() for side in ("high", "low"))
             fits = overlap_reaches(np.minimum(high, low).sum(axis=1), *sizes, percent)
-            yield batch.select(["high", "low", "shared"]).filter(pa.array(fits))
+            yield batch.select(["high", "low"]).filter(pa.array(fits))
 
     return run
 
@@ -231,12 +255,12 @@ def _drawn_pairs(single: DataFrame, percent: int) -> DataFrame:
     partner = members.groupBy("shingle").agg(F.min(by_chance)["doc_id"].alias("high"), F.count("*").alias("members"))
     pairs = members.join(partner.where("members > 1"), "shingle").where("doc_id != high")
     met = pairs.groupBy(F.col("doc_id").alias("low"), "high").agg(F.count("*").alias("shared"))
+    best = Window.partitionBy("low").orderBy(F.desc("shared"), "high")
+    met = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= DRAWN_PARTNERS).select("high", "low")
     points = single.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
     for side in ("high", "low"):
         met = met.join(points.toDF(side, f"{side}_point", f"{side}_size"), side)
-    met = met.mapInArrow(_bounded(percent), "high bigint, low bigint, shared bigint")
-    best = Window.partitionBy("low").orderBy(F.desc("shared"), "high")
-    return met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= DRAWN_PARTNERS).select("high", "low")
+    return met.mapInArrow(_bounded(percent), "high bigint, low bigint")
 
 
 def _unconnected_pairs(single: DataFrame, links: DataFrame, percent: int) -> DataFrame:

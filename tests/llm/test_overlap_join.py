@@ -88,3 +88,19 @@ def test_repeated_ids_and_missing_ones(spark):
 
 def test_no_documents(spark):
     assert overlap_join.overlapping_documents(rows(spark, [])).count() == 0
+
+
+def test_single_leaves_give_the_same_pairs_as_trees():
+    draw = np.random.default_rng(6)
+    lengths = draw.integers(1, 60, 40)
+    starts = np.cumsum(lengths) - lengths
+    counts = draw.integers(0, 3, (40, 64)).repeat(lengths, axis=0) + (draw.random((lengths.sum(), 64)) < 0.3)
+    sizes, parts = counts.sum(axis=1), draw.integers(0, 9, lengths.sum())
+    expected = set()
+    for a, n in zip(starts, lengths):
+        if n <= overlap_join.LEAF_POINTS:
+            left, right = overlap_join.overlapping_pairs(counts[a : a + n], sizes[a : a + n], parts[a : a + n], 80)
+            expected |= set(zip((left + a).tolist(), (right + a).tolist()))
+    every = [np.repeat(lengths, lengths), np.repeat(starts, lengths), counts, sizes, parts, 80]
+    found = {pair for part in overlap_join.leaf_pairs(*every) for pair in zip(*(side.tolist() for side in part))}
+    assert found == expected and found

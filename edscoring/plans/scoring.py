@@ -54,13 +54,14 @@ def score_visits_normalized(spark: SparkSession, root: str, file_name: str = com
     return scoring.score_visits(visits, scores, scores_rows=rows)
 
 
-def score_visits_by_version(
+def scored_by_version(
     spark: SparkSession,
     root: str,
+    visits: DataFrame,
     icd9_file: str = common.ICD9_FILE,
     icd10_file: str = common.ICD10_FILE,
 ) -> DataFrame:
-    """Score each visit against the ICD-9 or ICD-10 file named by its stated code version.
+    """Score each of ``visits`` against the ICD-9 or ICD-10 file named by its stated code version.
 
     Both files go into one lookup keyed by (file, code); a visit with any
     other version is scored against nothing and gets the defaults.
@@ -70,13 +71,22 @@ def score_visits_by_version(
     both = s9.withColumn("file", F.lit(icd9_file)).unionByName(s10.withColumn("file", F.lit(icd10_file)))
     version = F.col("dx_version")
     chosen = F.when(version == 9, F.lit(icd9_file)).when(version == 10, F.lit(icd10_file))
-    visits = common.visits(spark, root).withColumn("score_file", chosen)
     scored = scoring.score_visits(
-        visits, both, scores_rows=n9 + n10, extra_keys={"file": F.col("score_file")}
+        visits.withColumn("score_file", chosen), both, scores_rows=n9 + n10, extra_keys={"file": F.col("score_file")}
     )
     return scored.select(*[c for c in scored.columns if c != "score_file"], "score_file")
 
 
+def score_visits_by_version(
+    spark: SparkSession,
+    root: str,
+    icd9_file: str = common.ICD9_FILE,
+    icd10_file: str = common.ICD10_FILE,
+) -> DataFrame:
+    """Score every discharge record against the file of its stated code version."""
+    return scored_by_version(spark, root, common.visits(spark, root), icd9_file, icd10_file)
+
+
 def dedupe_visits(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of each visit."""
     return scoring.latest_visits(common.visits(spark, root))

@@ -12,6 +12,7 @@ import duckdb
 
 INPUT_TABLES = [
     "ed_visits",
+    "ambulance_runs",
     "code_catalog",
     "recode_rules",
     "ed_weights",

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from edscoring.operators import checks, rules
 from edscoring.plans import common
 from edscoring.schema import SCORE_SET_COLUMNS, SCORES
 from edscoring.session import lasting_folder, run_folder
 from edscoring.sources import patches, staging
-from edscoring.sources.score_files import parse_score_lines, score_file
+from edscoring.sources.score_files import parse_score_lines
 from edscoring.sources.sinks import (
+    MissingScoreSetError,
     export_scores,
     materialize_table,
     read_exported,
     select_score_set as read_score_set,
-    store_score_set,
+    store_score_sets,
 )
 from edscoring.sources.tables import read_table
 
@@ -74,16 +76,21 @@ REVISIONS = {
 """The six published revisions and how each is built."""
 
 
-def publish_build(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Key-check a built set, replace table ``name`` with it and export it as CSV."""
+def publish_build(df: DataFrame, spark: SparkSession, name: str, export_to: str | None = None) -> DataFrame:
+    """Key-check a built set, replace table ``name`` with it and export it as CSV.
+
+    The export goes to the new folder ``export_to``, by default one under the shared folder.
+    """
     table = materialize_table(df, name, run_folder(spark, name), key="dx")
-    export_scores(table, run_folder(spark, f"{name}_csv"))
+    export_scores(table, export_to or run_folder(spark, f"{name}_csv"))
     return table
 
 
-def build_icd9_2000_from_rules(spark: SparkSession, root: str, version: str = OLD_CATALOG) -> DataFrame:
+def build_icd9_2000_from_rules(
+    spark: SparkSession, root: str, version: str = OLD_CATALOG, export_to: str | None = None
+) -> DataFrame:
     """Build, key-check, store and export the dense ICD-9 2000 set from the rule tables."""
-    return publish_build(icd9_2000_set(spark, root, version), spark, "icd9_2000")
+    return publish_build(icd9_2000_set(spark, root, version), spark, "icd9_2000", export_to)
 
 
 def build_key_conflicts(spark: SparkSession, root: str, version: str = NEW_CATALOG) -> DataFrame:
@@ -91,37 +98,37 @@ def build_key_conflicts(spark: SparkSession, root: str, version: str = NEW_CATAL
     return checks.check_primary_key(icd9_2000_set(spark, root, version), "dx")
 
 
-def build_icd9_2009_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2009_set(spark, root), spark, "icd9_2009")
+def build_icd9_2009_from_staging(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
+    return publish_build(icd9_2009_set(spark, root), spark, "icd9_2009", export_to)
 
 
-def build_icd9_2015_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2015_set(spark, root), spark, "icd9_2015")
+def build_icd9_2015_from_staging(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
+    return publish_build(icd9_2015_set(spark, root), spark, "icd9_2015", export_to)
 
 
-def build_icd10_2015_from_staging(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd10_2015_set(spark, root), spark, "icd10_2015")
+def build_icd10_2015_from_staging(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
+    return publish_build(icd10_2015_set(spark, root), spark, "icd10_2015", export_to)
 
 
-def build_icd9_2017_from_patch(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd9_2017_set(spark, root), spark, "icd9_2017")
+def build_icd9_2017_from_patch(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
+    return publish_build(icd9_2017_set(spark, root), spark, "icd9_2017", export_to)
 
 
-def build_icd10_2017_from_patch(spark: SparkSession, root: str) -> DataFrame:
-    return publish_build(icd10_2017_set(spark, root), spark, "icd10_2017")
+def build_icd10_2017_from_patch(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
+    return publish_build(icd10_2017_set(spark, root), spark, "icd10_2017", export_to)
 
 
 def write_collection(spark: SparkSession, root: str, folder: str) -> str:
-    """Build all six revisions and store each, key-checked, as one partition of ``folder``.
+    """Build all six revisions, key-check them, and only then replace those in the collection at ``folder``.
 
-    A revision that fails its check stops the job before it is written, so
-    revisions stored earlier stay as they were.  Each revision is also
-    exported as a headed CSV file.
+    Each revision is also exported as a headed CSV file.  Exports are never
+    overwritten: each run has its own folder under ``<folder>_csv``, named
+    for its time so that the newest sorts last.
     """
-    for name, build in REVISIONS.items():
-        scores = build(spark, root)
-        store_score_set(scores, folder, name)
-        export_scores(read_score_set(spark, folder, name), f"{folder}_csv/{name}")
+    store_score_sets({name: build(spark, root) for name, build in REVISIONS.items()}, folder)
+    exported = datetime.now(timezone.utc).strftime(f"{folder}_csv/%Y%m%dT%H%M%S.%fZ")
+    for name in REVISIONS:
+        export_scores(read_score_set(spark, folder, name), f"{exported}/{name}")
     return folder
 
 
@@ -135,14 +142,14 @@ def publish_score_collection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_score_set(spark: SparkSession, root: str, name: str = "icd10_2015") -> DataFrame:
-    """One named revision of the stored collection, which is built only if there is none."""
+    """One named revision of the stored collection, which is built if it lacks this revision."""
+    if name not in REVISIONS:
+        raise ValueError(f"there is no revision {name}")
     folder = lasting_folder(spark, "score_sets", root)
     try:
         return read_score_set(spark, folder, name)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return read_score_set(spark, write_collection(spark, root, folder), name)
+    except MissingScoreSetError:
+        return read_score_set(spark, write_collection(spark, root, folder), name)
 
 
 def score_set_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +185,7 @@ def validate_staged_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 def load_score_csv(spark: SparkSession, root: str, file_name: str = common.ICD9_FILE) -> DataFrame:
     """One published score file in the typed 12-column layout."""
-    return score_file(common.score_files(spark, root), file_name)
+    return common.named_score_file(spark, root, file_name)
 
 
 def check_score_file_keys(spark: SparkSession, root: str) -> DataFrame:

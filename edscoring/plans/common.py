@@ -24,13 +24,16 @@ def score_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "score_files")
 
 
-def checked_score_file(spark: SparkSession, root: str, file_name: str) -> tuple[DataFrame, int]:
-    """Score file ``file_name`` from the staged lines, refused unless its codes are a key.
-
-    Returns the score set and its row count.  A name that no file has is refused too.
-    """
-    if score_files(spark, root).where(F.col("file_name") == F.lit(file_name)).isEmpty():
+def named_score_file(spark: SparkSession, root: str, file_name: str) -> DataFrame:
+    """Score file ``file_name`` from the staged lines; a name that no file has is refused."""
+    lines = score_files(spark, root)
+    if lines.where(F.col("file_name") == F.lit(file_name)).isEmpty():
         raise ValueError(f"there is no score file {file_name}")
-    scores = score_file(score_files(spark, root), file_name)
+    return score_file(lines, file_name)
+
+
+def checked_score_file(spark: SparkSession, root: str, file_name: str) -> tuple[DataFrame, int]:
+    """Score file ``file_name`` and its row count, refused unless its codes are a key."""
+    scores = named_score_file(spark, root, file_name)
     rows = assert_primary_key(scores, "dx", what=f"score file {file_name}")
     return scores, rows

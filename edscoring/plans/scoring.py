@@ -10,7 +10,7 @@ from edscoring.operators import scoring
 from edscoring.operators.checks import assert_primary_key
 from edscoring.plans import builds, common
 from edscoring.session import run_folder
-from edscoring.sources.score_files import load_scores, score_file
+from edscoring.sources.score_files import load_scores
 from edscoring.sources.sinks import materialize_table, publish_view
 
 
@@ -94,13 +94,12 @@ def dedupe_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_unscorable_visits(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     """Visits with a missing code or one the score file does not list, stored in their own table."""
-    scores = score_file(common.score_files(spark, root), file_name)
+    scores = common.named_score_file(spark, root, file_name)
     bad = scoring.quarantine_unscorable(common.visits(spark, root), scores)
     return materialize_table(bad, "quarantined_visits", run_folder(spark, "quarantined_visits"))
 
 
 def unmatched_code_counts(spark: SparkSession, root: str, file_name: str = common.DEFAULT_FILE) -> DataFrame:
     """Visits per raw code that the score file does not list."""
-    scores = score_file(common.score_files(spark, root), file_name)
+    scores = common.named_score_file(spark, root, file_name)
     return scoring.unmatched_code_counts(common.visits(spark, root), scores)
-

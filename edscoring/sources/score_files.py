@@ -67,21 +67,22 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     layout = f"{TEXT_LAYOUT.simpleString()[7:-1]},{MALFORMED}:string"
     record = F.from_csv(text, f"struct<{layout}>", CSV_READ_OPTIONS | {"columnNameOfCorruptRecord": MALFORMED})
-    parsed = lines.select("file_name", "line_no", text.alias("text"), record.alias("r"))
+    # Unpacked as a row of its own, a record is parsed once and not again for each of its uses.
+    parsed = lines.select("file_name", "line_no", text.alias("text"), F.inline(F.array(record)))
 
     def refuse(problem: str) -> Column:
         return F.raise_error(F.concat_ws(" ", F.lit("score file"), "file_name", F.lit(problem), "text"))
 
-    bad_scores = [F.col(f"r.{c}").isNotNull() & F.col(f"r.{c}").try_cast(SCORE).isNull() for c in SCORES]
+    bad_scores = [F.col(c).isNotNull() & F.col(c).try_cast(SCORE).isNull() for c in SCORES]
     is_record = (
         F.when((F.col("line_no") == 1) & (F.col("text") != F.lit(SCORE_FILE_HEADER)), refuse("has header"))
         .when((F.col("line_no") == 1) | (F.col("text") == F.lit("")), F.lit(False))
-        .when(F.col(f"r.{MALFORMED}").isNotNull(), refuse("has a record without 12 fields:"))
+        .when(F.col(MALFORMED).isNotNull(), refuse("has a record without 12 fields:"))
         .when(reduce(or_, bad_scores), refuse("has a score that is not a decimal:"))
         .otherwise(F.col("text").isNotNull())
     )
-    scores = [F.col(f"r.{c}").try_cast(SCORE).alias(c) for c in SCORES]
-    return parsed.where(is_record).select("file_name", "line_no", *[f"r.{c}" for c in NAMES], *scores)
+    scores = [F.col(c).try_cast(SCORE).alias(c) for c in SCORES]
+    return parsed.where(is_record).select("file_name", "line_no", *NAMES, *scores)
 
 
 def score_file(score_files: DataFrame, file_name: str) -> DataFrame:

@@ -8,11 +8,13 @@ retries its task and readers never see a half-written folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from edscoring.operators.checks import assert_primary_key
 from edscoring.schema import SCORE, SCORE_SET_COLUMNS, SCORE_SET_SCHEMA, SCORES
@@ -127,25 +129,41 @@ COLLECTION_SCHEMA = T.StructType(
 )
 
 
-def store_score_set(scores: DataFrame, root: str, name: str) -> int:
-    """Key-check ``scores`` and store it as revision ``name`` of the collection at ``root``.
+class MissingScoreSetError(LookupError):
+    """A collection doesn't hold the revision asked for."""
 
-    Only that revision's partition is replaced (dynamic partition
-    overwrite); if the check fails nothing is written.  Returns the row count.
+
+def store_score_sets(sets: Mapping[str, DataFrame], root: str) -> None:
+    """Key-check all ``sets``, then store each under its name in the collection at ``root``.
+
+    If any check fails nothing is written.  Revisions of other names stay
+    as they are (dynamic partition overwrite).
     """
-    rows = assert_primary_key(scores, "dx", what=f"score set {name}")
+    for name, scores in sets.items():
+        assert_primary_key(scores, "dx", what=f"score set {name}")
+    named = [scores.select(*SCORE_SET_COLUMNS, F.lit(name).alias("score_set")) for name, scores in sets.items()]
     (
-        scores.select(*SCORE_SET_COLUMNS)
-        .withColumn("score_set", F.lit(name))
+        reduce(DataFrame.unionByName, named)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("score_set")
         .parquet(root)
     )
-    return rows
 
 
 def select_score_set(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One revision of the stored collection; partition pruning reads only its folder."""
-    stored = spark.read.schema(COLLECTION_SCHEMA).parquet(root)
-    return stored.where(F.col("score_set") == F.lit(name)).select(*SCORE_SET_COLUMNS)
+    """One revision of the stored collection; partition pruning reads only its folder.
+
+    Fails with :class:`MissingScoreSetError` if it isn't there, as an empty
+    set would pass for one in which every code is unclassified.
+    """
+    try:
+        stored = spark.read.schema(COLLECTION_SCHEMA).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingScoreSetError(f"there is no collection in {root}") from error
+    chosen = stored.where(F.col("score_set") == F.lit(name)).select(*SCORE_SET_COLUMNS)
+    if chosen.isEmpty():
+        raise MissingScoreSetError(f"the collection in {root} has no revision {name}")
+    return chosen

@@ -1,14 +1,23 @@
 """What jobs store can be found and continued by the next run."""
 
 import os
+from pathlib import Path
 
 import pytest
+from helpers import score_row, score_set
 from pyspark.sql import functions as F
 
 from edscoring.operators.checks import KeyConflictError
-from edscoring.plans import builds, common, reports, scoring, streams
-from edscoring.session import run_folder
-from edscoring.sources.sinks import export_scores, materialize_table
+from edscoring.plans import audits, builds, common, reports, scoring, streams
+from edscoring.session import lasting_folder, run_folder
+from edscoring.sources.sinks import (
+    MissingScoreSetError,
+    export_scores,
+    materialize_table,
+    read_exported,
+    select_score_set,
+    store_score_sets,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +68,53 @@ def test_stored_collection_is_read_without_a_new_build(spark, root):
     assert builds.select_score_set(spark, root).inputFiles() == one
 
 
-def test_unknown_score_file_is_refused(spark, root):
+def test_publishing_twice_keeps_both_exports(spark, root):
+    first = sorted(map(tuple, builds.publish_score_collection(spark, root).collect()))
+    assert sorted(map(tuple, builds.publish_score_collection(spark, root).collect())) == first
+    exports = sorted(Path(lasting_folder(spark, "score_sets", root) + "_csv").iterdir())
+    assert len(exports) >= 2 and all({r for r, _ in first} == {f.name for f in e.iterdir()} for e in exports)
+
+
+def test_a_revision_with_repeated_codes_leaves_the_collection_as_it_was(spark, tmp_path):
+    folder = str(tmp_path / "sets")
+    store_score_sets({"a": score_set(spark, [score_row("1", "U")]), "b": score_set(spark, [score_row("2", "U")])}, folder)
+    better, repeated = score_set(spark, [score_row("3", "U")]), score_set(spark, [score_row("4", "U")] * 2)
+    with pytest.raises(KeyConflictError):
+        store_score_sets({"a": better, "b": repeated}, folder)
+    assert [select_score_set(spark, folder, name).first().dx for name in "ab"] == ["1", "2"]
+    store_score_sets({"a": better}, folder)
+    assert [select_score_set(spark, folder, name).first().dx for name in "ab"] == ["3", "2"]
+
+
+def test_a_revision_that_is_not_stored_is_refused_or_built(spark, root, tmp_path):
+    folder = str(tmp_path / "sets")
+    with pytest.raises(MissingScoreSetError):
+        select_score_set(spark, folder, "icd9_2009")
+    store_score_sets({"icd9_2009": score_set(spark, [score_row("1", "U")])}, folder)
+    with pytest.raises(MissingScoreSetError, match="icd10_2017"):
+        select_score_set(spark, folder, "icd10_2017")
+    with pytest.raises(ValueError, match="icd11"):
+        builds.select_score_set(spark, root, "icd11")
+
+    inputs = tmp_path / "inputs"
+    inputs.symlink_to(root)
+    store_score_sets({"icd9_2009": score_set(spark, [score_row("1", "U")])}, lasting_folder(spark, "score_sets", str(inputs)))
+    assert scoring.score_visits_with_revision(spark, str(inputs), "icd10_2017").where("unc = 0").count() > 0
+
+
+def test_build_exports_where_it_is_told(spark, root, tmp_path):
+    built = builds.build_icd9_2017_from_patch(spark, root, export_to=str(tmp_path / "out"))
+    assert read_exported(spark, str(tmp_path / "out")).count() == built.count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [scoring.unmatched_code_counts, scoring.quarantine_unscorable_visits, builds.load_score_csv, audits.audit_score_files]
+    + [audits.audit_file_against_build, common.checked_score_file],
+)
+def test_unknown_score_file_is_refused(spark, root, job):
     with pytest.raises(ValueError, match="no score file"):
-        common.checked_score_file(spark, root, "missing.csv")
+        job(spark, root, "missing.csv")
 
 
 def test_stored_revision_and_its_export_score_alike(spark, root):

@@ -12,6 +12,7 @@ large collection would have to open nearly every pair of boxes.  The points
 are therefore dealt first: with all shingles in one order, two documents that
 overlap enough share one of their first few, and each of these shingles gets
 a tree of its own.  The order puts shingles last that many documents hold.
+Under how many of them a pair meets bounds its overlap once more.
 
 Large groups of near copies would meet under very many shingles.  So each
 document is first compared with a few others drawn by chance, which links
@@ -37,7 +38,7 @@ from edscoring.sources.tables import read_table
 OVERLAP_PERCENT = 80
 GROUPS = 64
 #: Documents whose shingles tell which ones are common; the order changes the work, never the result.
-SAMPLED_DOCUMENTS = 5_000
+SAMPLED_DOCUMENTS = 20_000
 #: Sampled documents that hold a common shingle.
 COMMON_HOLDERS = 3
 #: Shingles under which a document meets others drawn by chance, and how many of these it is compared with.
@@ -211,10 +212,12 @@ def _search_trees(percent: int):
             ),
         ]:
             kept = ~mixed[left] | (slices[left] != slices[right])
-            found.append(np.stack([ids[left][kept], ids[right][kept]]))
-        pairs = np.concatenate(found or [np.empty((2, 0), np.int64)], axis=1)
-        columns = [pa.array(pairs.max(axis=0)), pa.array(pairs.min(axis=0))]
-        return pa.RecordBatch.from_arrays(columns, names=["high", "low"])
+            left, right = left[kept], right[kept]
+            swapped = ids[left] < ids[right]
+            high, low = np.where(swapped, right, left), np.where(swapped, left, right)
+            found.append(np.stack([ids[high], ids[low], sizes[high], sizes[low]]))
+        pairs = np.concatenate(found or [np.empty((4, 0), np.int64)], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["high", "low", "high_size", "low_size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -266,9 +269,7 @@ def _drawn_pairs(single: DataFrame, percent: int) -> DataFrame:
 def _unconnected_pairs(single: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs that ``links`` don't connect and whose counts allow the overlap."""
     part = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component"))
-    placed = stored(
-        single.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component"), "placed"
-    )
+    placed = single.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
     holders = Window.partitionBy("shingle")
     shared = (
         placed.select("doc_id", "part", F.explode("first_shingles").alias("shingle"))
@@ -285,7 +286,13 @@ def _unconnected_pairs(single: DataFrame, links: DataFrame, percent: int) -> Dat
         placed.select("doc_id", "part", "n_shingles", "point"), "doc_id"
     )
     dealt = members.select(*MEMBER).repartition("shingle", "tile").sortWithinPartitions("shingle", "tile")
-    return dealt.mapInArrow(_search_trees(percent), "high bigint, low bigint").distinct()
+    met = dealt.mapInArrow(_search_trees(percent), "high bigint, low bigint, high_size bigint, low_size bigint")
+    shared = met.groupBy("high", "low", "high_size", "low_size").agg(F.count("*").alias("shared"))
+    # Of the two documents' first shingles, one's all come before the other's last.  So the pair has
+    # no more shingles in common than it met under and that document has after its first ones.
+    after = F.ceil(percent * F.greatest("high_size", "low_size") / 100) - 1
+    enough = overlap_reaches(F.col("shared") + after, F.col("high_size"), F.col("low_size"), percent)
+    return shared.where(enough).select("high", "low").distinct()
 
 
 def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> DataFrame:

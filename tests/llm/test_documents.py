@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -180,6 +181,41 @@ def test_notices_that_lack_any_one_word(spark):
     assert [label in r.labels.split(",") for r, (label, _) in zip(sorted(found), made)] == [True] * len(made)
 
 
+def test_notices_match_a_comparison_of_all_blocks(spark, monkeypatch):
+    # Made-up texts of the notices' own words, in which some notices lack words or are spread out.
+    draw = random.Random(5)
+    known = sorted({w for _, notice in license_notices.NOTICES for w in notice.split()})
+    made = []
+    for _, notice in 3 * license_notices.NOTICES:
+        found = [w for w in notice.split() if draw.random() > 0.07]
+        for _ in range(draw.choice([0, 1, 2, 5])):
+            found.insert(draw.randrange(len(found)), draw.choice(known))
+        made.append(" ".join(draw.choices(known, k=draw.randrange(30)) + found + draw.choices(known, k=draw.randrange(30))))
+    monkeypatch.setattr(license_notices, "PIECE_WORDS", 20)
+    result = license_notices.license_notices(rows(spark, made)).collect()
+    hits = 0
+    for r in result:
+        text, labels = made[r.doc_id].split(), set(filter(None, r.base_labels.split(",")))
+        for label, notice in license_notices.NOTICES:
+            wanted, size = set(notice.split()), math.ceil(1.1 * len(notice.split()))
+            if any(len(wanted & set(text[k : k + size])) >= 0.9 * len(wanted) for k in range(len(text))):
+                labels.add(label)
+        assert r.labels == ",".join(sorted(labels))
+        hits += bool(labels)
+    assert 10 < hits < len(made)
+
+
+def test_words_scattered_over_a_line_are_no_notice(spark):
+    # Made-up prose that holds all words of a notice far from each other.
+    made = [
+        "The valley licensed its fishing long ago, and under the old rules an apache guide kept every license in a "
+        "drawer, where a later version of the map was found.",
+        "The album was released in spring, under the name of the port, and mit is how the crew spelled it on the license.",
+    ]
+    found = license_notices.license_notices(rows(spark, made)).collect()
+    assert [(r.labels, r.score) for r in found] == [("", 0.0)] * 2
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = ["▁", "▁a", "a", "ab", "b"]
     index = language_id.PieceIndex(pieces)

@@ -1,10 +1,10 @@
 """Fingerprints of documents as Merkle trees over sections and paragraphs.
 
 A text falls into sections, these into paragraphs and these into phrases.
-The digest of a node is made from those of its children, so equal roots mean
-equal texts, and two trees need comparing only below nodes that differ,
-which is also where an edit lies.  A fingerprint holds the root and a short
-digest of every phrase; those between follow from them.
+The digest of a paragraph is made from those of its phrases, that of a
+section from its paragraphs and the root from the sections, so equal roots
+mean equal texts.  Two trees are compared from the root down, only below
+nodes whose digests differ, which is also where an edit lies.
 """
 
 from __future__ import annotations
@@ -22,69 +22,95 @@ from pyspark.sql import functions as F
 from edscoring.llm.ordered import in_buckets
 from edscoring.sources.tables import read_table
 
+#: Hexadecimal digits that a fingerprint keeps of a phrase's digest, and of a paragraph's or section's.
 PHRASE_DIGITS = 6
-#: A paragraph ends its section with this chance, which its own text decides.
+NODE_DIGITS = 12
+#: A paragraph ends its section with this chance, which its own digest decides.
 SECTION_PARAGRAPHS = 4
 
 _PHRASE = re.compile(r"[^.,;:!?|]{1,400}[.,;:!?|]*\s*|[.,;:!?|]+\s*")
 
 
 def fingerprint(text: str) -> str:
-    """``root:section|section``, with ``;`` between paragraphs and digests of equal length in them."""
-    digest, digits = xxhash.xxh3_64_hexdigest, PHRASE_DIGITS
-    sections, paragraphs = [], []
+    """``root:section|section``, each section ``digest>paragraph;paragraph``, each paragraph ``digest=phrases``.
+
+    Every digest is made from the whole 128-bit digests below it; the
+    fingerprint keeps the root whole and the first digits of the others.
+    """
+    digest = xxhash.xxh3_128_digest
+    sections, shown, digests, paragraphs = [], [], [], []
+
+    def close_section() -> None:
+        sections.append(digest(b"".join(digests)))
+        shown.append(f"{sections[-1].hex()[:NODE_DIGITS]}>{';'.join(paragraphs)}")
+        digests.clear()
+        paragraphs.clear()
+
     for line in text.split("\n"):
-        paragraph = "".join([digest(p)[:digits] for p in _PHRASE.findall(line)])
-        paragraphs.append(paragraph)
-        if not paragraph or int(digest(paragraph)[:4], 16) % SECTION_PARAGRAPHS == 0:
-            sections.append(";".join(paragraphs))
-            paragraphs = []
+        phrases = [digest(p.encode("utf-8", "surrogatepass")) for p in _PHRASE.findall(line)]
+        digests.append(digest(b"".join(phrases)))
+        short = "".join([p.hex()[:PHRASE_DIGITS] for p in phrases])
+        paragraphs.append(f"{digests[-1].hex()[:NODE_DIGITS]}={short}")
+        if not phrases or digests[-1][0] % SECTION_PARAGRAPHS == 0:
+            close_section()
     if paragraphs:
-        sections.append(";".join(paragraphs))
-    root = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
-    return f"{root}:{'|'.join(sections)}"
+        close_section()
+    return f"{digest(b''.join(sections)).hex()}:{'|'.join(shown)}"
 
 
-def _phrases(nodes: Counter) -> Counter:
-    found: Counter = Counter()
-    for node, times in nodes.items():
-        for k in range(0, len(node), PHRASE_DIGITS):
-            found[node[k : k + PHRASE_DIGITS]] += times
-    return found
+def _differing(ours: list[str], theirs: list[str], mark: str) -> tuple[list[str], list[str]]:
+    """Nodes of either side, without those whose digest (before ``mark``) the other side has too."""
+    digests = [Counter(node.partition(mark)[0] for node in side) for side in (ours, theirs)]
+    both, left = digests[0] & digests[1], []
+    for side in (ours, theirs):
+        taken, rest = both.copy(), []
+        for node in side:
+            name = node.partition(mark)[0]
+            if taken[name]:
+                taken[name] -= 1
+            else:
+                rest.append(node)
+        left.append(rest)
+    return left[0], left[1]
 
 
-def _children(nodes: Counter, mark: str) -> Counter:
-    found: Counter = Counter()
-    for node, times in nodes.items():
-        for child in node.split(mark):
-            found[child] += times
-    return found
+def _below(nodes: list[str], mark: str, between: str) -> list[str]:
+    return [child for node in nodes for child in node.partition(mark)[2].split(between)]
+
+
+def _phrases(paragraphs: list[str]) -> Counter:
+    texts = (p.partition("=")[2] for p in paragraphs)
+    return Counter(t[k : k + PHRASE_DIGITS] for t in texts for k in range(0, len(t), PHRASE_DIGITS))
+
+
+def _phrase_count(tree: str) -> int:
+    nodes = tree.count("=") * (NODE_DIGITS + 1) + tree.count(">") * (NODE_DIGITS + 1)
+    return (len(tree) - nodes - tree.count(";") - tree.count("|")) // PHRASE_DIGITS
 
 
 def likeness(left: str, right: str) -> float:
-    """Share of phrases that two fingerprints have in common, 1 for equal texts."""
+    """Share of phrases that two fingerprints have in common, 1 for equal texts only."""
     (left_root, left), (right_root, right) = left.split(":"), right.split(":")
     if left_root == right_root:
         return 1.0
-    size = lambda tree: sum(len(p) for p in re.split("[|;]", tree)) // PHRASE_DIGITS
-    total, rest = size(left) + size(right), 0
-    ours, theirs = Counter([left]), Counter([right])
-    for step in (lambda n: _children(n, "|"), lambda n: _children(n, ";"), _phrases):
-        ours, theirs = step(ours), step(theirs)
-        both = ours & theirs
-        ours, theirs = ours - both, theirs - both
-    rest = sum(ours.values()) + sum(theirs.values())
+    ours, theirs = _differing(left.split("|"), right.split("|"), ">")
+    ours, theirs = _differing(_below(ours, ">", ";"), _below(theirs, ">", ";"), "=")
+    ours, theirs = _phrases(ours), _phrases(theirs)
+    rest = (ours - theirs).total() + (theirs - ours).total()
+    total = _phrase_count(left) + _phrase_count(right)
     return min((total - rest) / total, 1 - 1e-9) if total else 0.0
 
 
 def edited_paragraphs(old: str, new: str) -> list[int]:
     """Numbers (from 0) of the paragraphs of ``new`` that ``old`` doesn't have."""
-    old_sections, number, found = Counter(old.split(":")[1].split("|")), 0, []
-    known = _children(old_sections, ";")
+    old_sections, number, found = old.split(":")[1].split("|"), 0, []
+    known_sections, known = set(old_sections), {p for s in old_sections for p in s.partition(">")[2].split(";")}
     for section in new.split(":")[1].split("|"):
-        paragraphs = section.split(";")
-        if not old_sections[section]:
-            found += [number + k for k, p in enumerate(paragraphs) if not known[p]]
+        if section in known_sections:
+            number += section.count(";") + 1
+            continue
+        paragraphs = section.partition(">")[2].split(";")
+        found += [number + k for k, p in enumerate(paragraphs) if p not in known]
         number += len(paragraphs)
     return found
 

@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,12 @@ def _one_line(text: str | None) -> str | None:
     return None if text is None else "".join(c if c.isprintable() else "%{:02X}".format(ord(c)) for c in text)
 
 
+def _record_id(page_id: int | None, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}')}>"
+
+
 def record_member(
-    page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None
+    page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str
 ) -> bytes:
     """One record as a gzip member; ``size`` and ``digest`` describe the full payload."""
     revisit = refers_to is not None
@@ -69,11 +74,12 @@ def record_member(
     headers = "WARC/1.1\r\n" + _header_lines(
         [
             ("WARC-Type", "revisit" if revisit else "response"),
-            ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"),
+            ("WARC-Record-ID", _record_id(page_id, digest)),
+            ("WARC-Date", date),
             ("WARC-Target-URI", _one_line(url)),
             ("WARC-Payload-Digest", f"sha1:{digest}"),
             ("WARC-Profile", IDENTICAL if revisit else None),
-            ("WARC-Refers-To", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{refers_to}')}>" if revisit else None),
+            ("WARC-Refers-To", _record_id(refers_to, digest) if revisit else None),
             ("Page-ID", page_id),
             ("Refers-To-Page-ID", refers_to),
             ("Content-Type", "application/http;msgtype=response"),
@@ -142,7 +148,7 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _writer(folder: str):
+def _writer(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(k) for k in range(6))))
         row = next(rows, None)
@@ -153,7 +159,7 @@ def _writer(folder: str):
                     page_id, url, html, size, sha1, refers_to = (value.as_py() for value in row)
                     digest = base64.b32encode(bytes.fromhex(sha1)).decode()
                     payload = (html or "").encode("utf-8", "surrogatepass")
-                    member = record_member(page_id, url, payload, size, digest, refers_to)
+                    member = record_member(page_id, url, payload, size, digest, refers_to, date)
                     out.write(member)
                     written += len(member)
                     row = next(rows, None)
@@ -166,31 +172,35 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a record; returns each file's ``path``.
 
     A null ``html`` is an empty payload.  A row with a null id is always a
-    response, and nothing refers to it.  No rows give no files.
+    response, and nothing refers to it.  Rows that repeat an id are records
+    of their own: with other payloads they refer to those, and exact repeats of
+    a response are responses too.  No rows give no files.  All records are
+    dated with the start of the writing.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-    )
-    payloads = pages.where("page_id is not null").select("page_id", F.octet_length("html").alias("size"), F.sha1("html").alias("sha1"))
+    ).withColumn("sha1", F.sha1("html"))
+    payloads = pages.where("page_id is not null").select("page_id", F.octet_length("html").alias("size"), "sha1")
     payloads = payloads.where(F.col("size") >= LEAST_REVISIT_BYTES)
     firsts = payloads.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
     revisits = (
         payloads.join(firsts.where("pages > 1").drop("pages"), "sha1")
         .where("page_id != refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "sha1", "refers_to")
         .distinct()
     )
-    rows = pages.join(revisits, "page_id", "left").select(
+    rows = pages.join(revisits, ["page_id", "sha1"], "left").select(
         "page_id",
         "url",
         F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"),
         F.octet_length("html").cast("bigint").alias("size"),
-        F.sha1("html").alias("sha1"),
+        "sha1",
         "refers_to",
     )
-    return stored(rows.mapInArrow(_writer(folder), "path string"), "archives")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return stored(rows.mapInArrow(_writer(folder, date), "path string"), "archives")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ PAGES = [
     (4, "http://a.example/4", ""),
     (5, "http://b.example/5", "ä" * 100_000),
 ]
+DATE = "2020-01-01T00:00:00Z"
 SCHEMA = "page_id bigint, url string, html string"
 
 
@@ -29,11 +30,32 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[page_id] == (len(payload), digest, kind, first[page_id])
 
 
+def test_repeated_ids_keep_their_own_payloads(spark, tmp_path):
+    pages = [(1, "same"), (2, "same"), (2, "own"), (2, "own"), (3, "own"), (None, "same"), (None, None)]
+    given = spark.createDataFrame([(k, None, html, "x") for k, html in pages], SCHEMA + ", sha1 string")
+    archives = web_archives.write_archives(given, str(tmp_path))
+    digest = lambda text: web_archives.sha1_base32(text.encode())
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in web_archives.read_archives(archives).collect()]
+    expected = [(1, "same", None), (2, "same", 1), (2, "own", None), (2, "own", None), (3, "own", 2), (None, "same", None), (None, "", None)]
+    assert sorted(found, key=str) == sorted([(k, digest(text), to) for k, text, to in expected], key=str)
+    for (path,) in archives.collect():
+        with open(path, "rb") as source:
+            for record in web_archives.ArchiveReader(source):
+                assert record.headers["warc-date"].endswith("Z")
+                if record.headers["warc-type"] == "response":
+                    assert digest(record.payload.decode()) == record.headers["warc-payload-digest"].removeprefix("sha1:")
+
+
+def test_no_pages_give_no_archives(spark, tmp_path):
+    archives = web_archives.write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path))
+    assert archives.count() == web_archives.read_archives(archives).count() == 0
+
+
 def test_reader_refuses_damaged_archives():
     digest = web_archives.sha1_base32(b"text")
-    member = web_archives.record_member(1, "http://a.example", b"text", 4, digest, None)
+    member = web_archives.record_member(1, "http://a.example", b"text", 4, digest, None, DATE)
     assert [r.payload for r in web_archives.ArchiveReader(io.BytesIO(member * 2))] == [b"text"] * 2
-    changed = web_archives.record_member(1, "http://a.example", b"next", 4, digest, None)
+    changed = web_archives.record_member(1, "http://a.example", b"next", 4, digest, None, DATE)
     for damaged in (member[:-20], changed):
         with pytest.raises(web_archives.ArchiveError):
             list(web_archives.ArchiveReader(io.BytesIO(damaged)))

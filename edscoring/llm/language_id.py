@@ -3,8 +3,9 @@
 Every language has a probability for each piece of a fixed public
 vocabulary.  A word's probability in a language is the sum over all ways to
 cut it into pieces, which a forward pass over its letters adds up; a text is
-given the language in which the product over its words is largest.  The
-piece probabilities are learned by expectation maximisation, which counts
+given the language in which the product over its words is largest.  A text
+that is likelier if all pieces are equally frequent is foreign to all of
+them.  The piece probabilities are learned by expectation maximisation, which counts
 every piece by its share in all cuts of the training words.
 """
 
@@ -15,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +142,10 @@ class PieceIndex:
 
 @dataclass
 class LanguageModel:
-    """``chances[piece, language]``; the last row is zero and stands for no piece."""
+    """``chances[piece, language]``; the last row is zero and stands for no piece.
+
+    The last column gives all pieces the same probability and is no language.
+    """
 
     pieces: list[str]
     languages: list[str]
@@ -150,11 +155,11 @@ class LanguageModel:
 def fit(counts: dict[str, dict[str, int]], pieces: list[str]) -> LanguageModel:
     """Learn piece probabilities from the words of each language and their counts."""
     index, languages = PieceIndex(pieces), sorted(counts)
-    chances = np.zeros((len(pieces) + 2, len(languages)))
+    even = np.full((len(pieces) + 2, 1), 1 / (len(pieces) + 1))
+    even[-1] = 0
+    chances = np.repeat(even, len(languages) + 1, axis=1)
     for column, language in enumerate(languages):
-        lattices = list(index.lattices(counts[language]))
-        own = np.full((len(chances), 1), 1 / (len(pieces) + 1))
-        own[-1] = 0
+        lattices, own = list(index.lattices(counts[language])), even
         for _ in range(ROUNDS):
             found = np.full(len(chances), PRIOR_COUNT)
             for x in lattices:
@@ -180,7 +185,7 @@ class Scorer:
 
     def forget(self) -> None:
         self.row_of: dict[str, int] = {}
-        self.rows = np.empty((0, len(self.model.languages)))
+        self.rows = np.empty((0, self.model.chances.shape[1]))
 
     def learn(self, words: set[str]) -> None:
         if len(self.row_of) + len(words) > KNOWN_WORDS:
@@ -193,24 +198,26 @@ class Scorer:
             parts.append(np.log(x.forward(self.model.chances)[-1]))
         self.rows = np.concatenate(parts)
 
-    def predict(self, texts: list[list[str]]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[list[str]]) -> list[tuple[str, float, bool]]:
+        """Language, its probability, and whether the text is foreign to all languages."""
         self.learn(set().union(*texts))
         found = []
         for words in texts:
-            if not self.model.languages or not any(map(str.isalpha, words)):
-                found.append((UNDETERMINED, 0.0))
+            if not self.model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
+                found.append((UNDETERMINED, 0.0, True))
                 continue
             at = np.fromiter(map(self.row_of.__getitem__, words), np.int64, len(words))
-            total = self.rows[at].sum(axis=0)
-            best = int(total.argmax())
-            found.append((self.model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+            *total, even = self.rows[at].sum(axis=0)
+            best = int(np.argmax(total))
+            score = float(1 / np.exp(np.array(total) - total[best]).sum())
+            found.append((self.model.languages[best], score, bool(total[best] < even)))
         return found
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` and ``score``, the language's probability among the learned ones."""
+    """Struct of ``lang``, ``score`` (its probability among the learned languages) and ``foreign`` (fits none of them)."""
 
-    @F.arrow_udf("struct<lang string, score double>")
+    @F.arrow_udf("struct<lang string, score double, foreign boolean>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(model)
         for column in columns:
@@ -223,8 +230,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                     texts, size = [], 0
             found += scorer.predict(texts)
             yield pa.StructArray.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                names=["lang", "score"],
+                [pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+                names=["lang", "score", "foreign"],
             )
 
     return predict(text)

@@ -146,6 +146,30 @@ def test_fingerprints_of_edited_texts(spark, texts):
     assert document_trees.edited_paragraphs(old, new) == [1]
 
 
+def test_tree_comparison_equals_a_comparison_of_all_phrases():
+    draw = random.Random(2)
+    lines = [" ".join(draw.choice(["one,", "two.", "three;", "four", "five!"]) for _ in range(draw.randrange(6))) for _ in range(60)]
+    phrases = lambda text: collections.Counter(p for line in text.split("\n") for p in document_trees._PHRASE.findall(line))
+    for _ in range(200):
+        old, new = ("\n".join(draw.choices(lines, k=draw.randrange(1, 30))) for _ in range(2))
+        if draw.random() < 0.5:
+            new = old + new
+        ours, theirs = phrases(old), phrases(new)
+        total, trees = (ours + theirs).total(), [document_trees.fingerprint(t) for t in (old, new)]
+        assert (trees[0] == trees[1]) == (old == new)
+        # A node in common stands for all its phrases, so phrases that moved between nodes may go uncounted.
+        found = document_trees.likeness(*trees)
+        assert found <= (2 * (ours & theirs).total() / total if total else old == new) + 1e-9
+        numbers = document_trees.edited_paragraphs(*trees)
+        assert numbers == [k for k, line in enumerate(new.split("\n")) if line not in old.split("\n")]
+
+
+def test_digests_follow_from_those_below():
+    trees = [document_trees.fingerprint(t) for t in ("a.\n\nb. c.", "a.\n\nb. d.")]
+    (first, second), (same, other) = ([s.split(">") for s in t.split(":")[1].split("|")] for t in trees)
+    assert first == same and second[0] != other[0] and trees[0].split(":")[0] != trees[1].split(":")[0]
+
+
 def test_license_notices(spark):
     made = [None, "", "Released under the MIT License.", "x\nLicensed under CC BY-NC 4.0.", "MIT\nlicense, apache  LICENSE", "license mit"]
     found = {r.doc_id: tuple(r)[1:] for r in license_notices.license_notices(rows(spark, made)).collect()}
@@ -242,6 +266,15 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_id.identify_languages(odd).collect()} == {"und"}
 
 
+def test_texts_foreign_to_all_languages():
+    pieces = ["▁", "▁the", "▁und", "t", "h", "e", "u", "n", "d", "q", "x"]
+    scorer = language_id.Scorer(language_id.fit({"en": {"the": 50}, "de": {"und": 50}}, pieces))
+    texts = ["the the the the und", "und", "qx xq qqx", "5 m²", "12 ½", None]
+    found = scorer.predict([language_id.words_of(t) for t in texts])
+    assert [(lang, foreign) for lang, _, foreign in found[:3]] == [("en", False), ("de", False), (found[2][0], True)]
+    assert [lang == "und" for lang, _, _ in found] == [False, False, False, False, True, True]
+
+
 def test_misspelled_and_quoted_terms():
     # Invented insults, for this test only.
     scorer = toxicity.ToxicityScorer([toxicity.Term("grumbler", False, 1), toxicity.Term("slob", True, 0)])

@@ -3,7 +3,7 @@
 Every stage works on all documents that the stage before it kept, written as
 Parquet in between:
 
-1. languages: documents in no language (no letters) go;
+1. languages: documents in none of the learned languages go, as do those without letters;
 2. toxicity: documents scored as toxic go;
 3. near duplicates: of each group of near copies the smallest id stays;
 4. benchmarks: documents that benchmark passages contaminate go;
@@ -24,10 +24,13 @@ COPIES_PERCENT = 80
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter."""
+    """Drop documents without a letter, and those that fit none of the languages of ``lang``.
+
+    Without a single labelled document all go, as there is no language to keep.
+    """
     bound_batches(spark)
     found = language_id.language_of(F.col("text"), language_id.learn_languages(docs))
-    return docs.where(found["lang"] != language_id.UNDETERMINED)
+    return docs.where(~found["foreign"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,6 +119,11 @@ def _telling_words() -> list[str]:
     return sorted(found)
 
 
+def _holds_any(words: list[str]) -> str:
+    """Pattern of a text that holds one of ``words``; it is tried only where a word starts, which keeps it fast."""
+    return f"(?<![a-z])(?:{'|'.join(words)})(?![a-z])"
+
+
 def _pieces(words: Column) -> Column:
     """``words`` cut so that every block lies whole in one piece."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PIECE_WORDS))
@@ -134,7 +139,7 @@ def notice_blocks(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     known = sorted({w for _, notice in NOTICES for w in notice.split()})
-    likely = texts.where(F.col("text").rlike("|".join(_telling_words())))
+    likely = texts.where(F.col("text").rlike(_holds_any(_telling_words())))
     # One row for each of the notices' own words, so their number is fixed.
     held = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, known)))
     counted = dict(likely.select(F.explode(held).alias("word")).groupBy("word").count().collect())
@@ -143,7 +148,8 @@ def notice_blocks(texts: DataFrame) -> DataFrame:
     for label, notice in NOTICES:
         words = sorted(set(notice.split()), key=order.__getitem__)
         needed = _needed(set(words))
-        prefixes += [(w, label, words[at:], len(words), needed, _block_words(notice)) for at, w in enumerate(words[: len(words) - needed + 1])]
+        rest = (len(words), needed, _block_words(notice))
+        prefixes += [(w, label, words[at:], *rest) for at, w in enumerate(words[: len(words) - needed + 1])]
     index = spark.createDataFrame(
         prefixes, "word string, label string, rest array<string>, notice_words int, needed int, block_words int"
     )
@@ -158,7 +164,7 @@ def notice_blocks(texts: DataFrame) -> DataFrame:
     places = F.filter(F.transform("words", lambda word, at: F.when(word.isin(rare), at)), lambda at: at.isNotNull())
     found = (
         likely.select("doc_id", F.explode(F.split("text", _PARAGRAPH_END)).alias("paragraph"))
-        .where(F.col("paragraph").rlike("|".join(rare)))
+        .where(F.col("paragraph").rlike(_holds_any(rare)))
         .select("doc_id", F.explode(_pieces(_words(F.col("paragraph")))).alias("words"))
         .select("doc_id", F.explode(F.transform(places, near)).alias("place"))
         .select("doc_id", "place.*")

@@ -16,7 +16,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ TRAINING_DOCUMENTS = 300
 ROUNDS = 3
 #: Occurrences that each piece is given beforehand in every language.
 PRIOR_COUNT = 0.02
+#: How many times likelier equally frequent pieces must make a text that is foreign, so that a few letters don't suffice.
+FOREIGN_ODDS = 100
 #: Longer runs of letters are scored in parts of this length.
 PART_LETTERS = 32
 #: Words that are scored together, and that a task remembers.
@@ -52,6 +53,8 @@ def _letters(words: list[str]) -> np.ndarray:
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, the long ones in parts."""
     words = _LETTERS.findall(text.lower()) if text else []
+    # The pattern also takes signs such as a raised two.
+    words = [w for w in (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words) if w]
     if words and len(max(words, key=len)) > PART_LETTERS:
         words = [w[k : k + PART_LETTERS] for w in words for k in range(0, len(w), PART_LETTERS)]
     return words
@@ -203,14 +206,14 @@ class Scorer:
         self.learn(set().union(*texts))
         found = []
         for words in texts:
-            if not self.model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
+            if not self.model.languages or not words:
                 found.append((UNDETERMINED, 0.0, True))
                 continue
             at = np.fromiter(map(self.row_of.__getitem__, words), np.int64, len(words))
             *total, even = self.rows[at].sum(axis=0)
             best = int(np.argmax(total))
             score = float(1 / np.exp(np.array(total) - total[best]).sum())
-            found.append((self.model.languages[best], score, bool(total[best] < even)))
+            found.append((self.model.languages[best], score, bool(total[best] + np.log(FOREIGN_ODDS) < even)))
         return found
 
 

@@ -76,8 +76,8 @@ def test_pipeline_drops_near_copies_from_four_fifths(spark, texts):
 def test_pipeline_keeps_only_texts_in_a_learned_language(spark):
     # Made-up documents: two labelled languages, one text in neither, and texts without letters.
     learned = [("en", "the water of the river is cold and the boat is old"), ("de", "das wasser und der fluss sind kalt und das boot ist alt")]
-    docs = [(k, text, lang) for k, (lang, text) in enumerate(20 * learned)]
-    docs += [(100, "Kissa istuu matolla ja katselee lintuja", None), (101, "12 !", None), (102, None, "en"), (103, "the old boat", None)]
+    docs = [(k, 20 * f"{text} ", lang) for k, (lang, text) in enumerate(20 * learned)]
+    docs += [(100, "Быстрая лиса прыгает через собаку", None), (101, "12 !", None), (102, None, "en"), (103, "the old boat", None)]
     kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(docs, "doc_id bigint, text string, lang string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 103]
 

@@ -12,11 +12,15 @@ large collection would have to open nearly every pair of boxes.  The points
 are therefore dealt first: with all shingles in one order, two documents that
 overlap enough share one of their first few, and each of these shingles gets
 a tree of its own.  The order puts shingles last that many documents hold.
-Under how many of them a pair meets bounds its overlap once more.
+Where a pair meets, how many shingles each has before and after that place
+bounds the overlap too.  Of the document whose first shingles end earlier,
+those that are nobody else's first ones can't be common and don't count.  Last,
+the number of places where a pair meets bounds its overlap.
 
 Large groups of near copies would meet under very many shingles.  So each
 document is first compared with a few others drawn by chance, which links
-most of them, and the trees then only look for pairs that aren't connected.
+most of them.  Those left apart are then compared with more, drawn from other
+components, and the trees only look for pairs that still aren't connected.
 """
 
 from __future__ import annotations
@@ -44,6 +48,9 @@ COMMON_HOLDERS = 3
 #: Shingles under which a document meets others drawn by chance, and how many of these it is compared with.
 DRAWN_SHINGLES = 8
 DRAWN_PARTNERS = 2
+#: How often those left apart are then compared with others, and with how many of other components.
+LATER_DRAWS = 2
+LATER_PARTNERS = 8
 LEAF_POINTS = 32
 #: Points of one shingle that one tree holds; more are dealt into slices, and each two slices get a tree.
 TREE_POINTS = 2_048
@@ -51,9 +58,12 @@ TREE_POINTS = 2_048
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 POINT_DDL = (
-    "doc_id bigint, n_shingles bigint, set_hash binary, point binary, first_shingles array<bigint>, drawn array<bigint>"
+    "doc_id bigint, n_shingles bigint, set_hash binary, point binary, first_shingles array<bigint>, drawn array<bigint>, "
+    "last bigint"
 )
-MEMBER = ["shingle", "tile", "slice", "doc_id", "part", "n_shingles", "point"]
+#: Where a shingle stands in a document; see :func:`places_bound`.
+PLACES = ["before", "after", "after_shareable", "last"]
+MEMBER = ["shingle", "tile", "slice", "doc_id", "part", "n_shingles", *PLACES, "point"]
 
 
 def packed_counts(shingles: np.ndarray) -> bytes:
@@ -77,13 +87,31 @@ def overlap_reaches(overlap, left_size, right_size, percent: int):
     return (100 + percent) * overlap >= percent * (left_size + right_size)
 
 
+def places_bound(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The greatest overlap of documents that share a shingle at these places.
+
+    The columns are PLACES: how many shingles that others may hold come before
+    the shared one, how many of all and of those come from there on, and where
+    the document's first shingles end.  Only of the document whose first ones
+    end earlier is it known that the other has no more in common with it.
+    """
+    before, after = (np.minimum(left[..., k], right[..., k]) for k in (0, 1))
+    earlier, later = left[..., 3] < right[..., 3], left[..., 3] > right[..., 3]
+    either = np.maximum(left[..., 2], right[..., 2])
+    return before + np.minimum(after, np.where(earlier, left[..., 2], np.where(later, right[..., 2], either)))
+
+
 class BoxNode:
     """A box around some points; points that are far apart go to different halves."""
 
-    def __init__(self, rows: np.ndarray, counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray):
+    def __init__(
+        self, rows: np.ndarray, counts: np.ndarray, sizes: np.ndarray, places: np.ndarray, parts: np.ndarray
+    ):
         self.rows = rows
         own = counts[rows]
         self.greatest = own.max(axis=0)
+        self.places = places[rows].max(axis=0)
+        self.places[3] = 0
         self.least_size = sizes[rows].min()
         self.part = parts[rows[0]] if (parts[rows] == parts[rows[0]]).all() else None
         self.halves: list[BoxNode] = []
@@ -91,21 +119,23 @@ class BoxNode:
             spread = self.greatest - own.min(axis=0)
             order = np.argsort(own[:, spread.argmax()], kind="stable")
             middle = len(rows) // 2
-            self.halves = [BoxNode(rows[half], counts, sizes, parts) for half in (order[:middle], order[middle:])]
+            self.halves = [
+                BoxNode(rows[half], counts, sizes, places, parts) for half in (order[:middle], order[middle:])
+            ]
 
 
 def overlapping_pairs(
-    counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int
+    counts: np.ndarray, sizes: np.ndarray, places: np.ndarray, parts: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of all pairs in different parts whose counts allow the overlap."""
+    """Rows of all pairs in different parts whose counts and places allow the overlap."""
     left_rows, right_rows = [], []
-    root = BoxNode(np.arange(len(counts)), counts, sizes, parts)
+    root = BoxNode(np.arange(len(counts)), counts, sizes, places, parts)
     todo = [(root, root)]
     while todo:
         left, right = todo.pop()
         if left.part is not None and left.part == right.part:
             continue
-        bound = np.minimum(left.greatest, right.greatest).sum()
+        bound = min(np.minimum(left.greatest, right.greatest).sum(), places_bound(left.places, right.places))
         if not overlap_reaches(bound, left.least_size, right.least_size, percent):
             continue
         if left.halves or right.halves:
@@ -114,6 +144,7 @@ def overlapping_pairs(
             continue
         a, b = left.rows, right.rows
         bounds = np.minimum(counts[a][:, None], counts[b]).sum(axis=2)
+        bounds = np.minimum(bounds, places_bound(places[a][:, None], places[b]))
         fits = overlap_reaches(bounds, sizes[a][:, None], sizes[b], percent) & (parts[a][:, None] != parts[b])
         if left is right:
             fits = np.triu(fits)
@@ -125,7 +156,13 @@ def overlapping_pairs(
 
 
 def leaf_pairs(
-    lengths: np.ndarray, trees: np.ndarray, counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int
+    lengths: np.ndarray,
+    trees: np.ndarray,
+    counts: np.ndarray,
+    sizes: np.ndarray,
+    places: np.ndarray,
+    parts: np.ndarray,
+    percent: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """As :func:`overlapping_pairs` for all trees that are a single leaf, whose rows follow each other."""
     trees = np.where(lengths <= LEAF_POINTS, trees, -1 - np.arange(len(trees)))
@@ -135,37 +172,44 @@ def leaf_pairs(
             break
         left = np.flatnonzero(same & (parts[apart:] != parts[:-apart]))
         right = left + apart
-        fits = overlap_reaches(np.minimum(counts[left], counts[right]).sum(axis=1), sizes[left], sizes[right], percent)
+        bounds = np.minimum(np.minimum(counts[left], counts[right]).sum(axis=1), places_bound(places[left], places[right]))
+        fits = overlap_reaches(bounds, sizes[left], sizes[right], percent)
         yield left[fits], right[fits]
 
 
-def _by_holders(shingles: np.ndarray, common: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    """``shingles`` in the order that puts common ones last."""
-    if not len(common):
-        return shingles
-    place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    return shingles[np.argsort(np.where(common[place] == shingles, holders[place], 0), kind="stable")]
+def _by_holders(shingles: np.ndarray, common: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``shingles`` in the order that puts common ones last, and a number for each that grows with this order."""
+    held = np.zeros(len(shingles), np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        held = np.where(common[place] == shingles, holders[place], 0)
+    order = np.argsort(held, kind="stable")
+    return shingles[order], (held[order] << 40) + (shingles[order] >> np.uint64(24)).astype(np.int64)
 
 
 def _points(percent: int, common: np.ndarray, holders: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = hash_cache()
         for batch in batches:
-            sizes, hashes, points, firsts, drawn = [], [], [], [], []
+            sizes, hashes, points, firsts, drawn, lasts = [], [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), cache)
                 size = len(found)
-                first = _by_holders(found, common, holders)[: size + 1 - -(-percent * size // 100)] if size else found
+                ordered, place = _by_holders(found, common, holders)
+                number = size + 1 - -(-percent * size // 100) if size else 0
+                first = ordered[:number]
                 sizes.append(size)
                 hashes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 points.append(packed_counts(found))
                 firsts.append(first.view(np.int64))
+                lasts.append(place[number - 1] if size else 0)
                 drawn.append(first[np.argsort(first * _MIX)[:DRAWN_SHINGLES]].view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(points, pa.binary())]
             columns += [pa.array(lists, pa.list_(pa.int64())) for lists in (firsts, drawn)]
+            columns.append(pa.array(lasts, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *columns],
-                names=["doc_id", "n_shingles", "set_hash", "point", "first_shingles", "drawn"],
+                names=["doc_id", "n_shingles", "set_hash", "point", "first_shingles", "drawn", "last"],
             )
 
     return run
@@ -196,21 +240,22 @@ def _search_trees(percent: int):
         shingles, tiles, sizes, parts, ids, slices = (
             rows[c].to_numpy() for c in ("shingle", "tile", "n_shingles", "part", "doc_id", "slice")
         )
+        places = np.stack([rows[c].to_numpy() for c in PLACES], axis=1)
         counts = unpacked_counts(rows["point"].to_pylist())
         changes = (shingles[1:] != shingles[:-1]) | (tiles[1:] != tiles[:-1])
         starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
         lengths = np.diff(np.append(starts, len(rows)))
         # Two slices meet in a tile of their own; pairs within one of them belong to another tile.
         mixed = np.repeat(np.minimum.reduceat(slices, starts) != np.maximum.reduceat(slices, starts), lengths)
+        trees = np.repeat(starts, lengths)
+        pairs = [*leaf_pairs(np.repeat(lengths, lengths), trees, counts, sizes, places, parts, percent)]
+        for start, length in zip(starts, lengths):
+            if length > LEAF_POINTS:
+                own = slice(start, start + length)
+                sides = overlapping_pairs(counts[own], sizes[own], places[own], parts[own], percent)
+                pairs.append([start + side for side in sides])
         found = []
-        for left, right in [
-            *leaf_pairs(np.repeat(lengths, lengths), np.repeat(starts, lengths), counts, sizes, parts, percent),
-            *(
-                [side + a for side in overlapping_pairs(counts[a : a + n], sizes[a : a + n], parts[a : a + n], percent)]
-                for a, n in zip(starts, lengths)
-                if n > LEAF_POINTS
-            ),
-        ]:
+        for left, right in pairs:
             kept = ~mixed[left] | (slices[left] != slices[right])
             left, right = left[kept], right[kept]
             swapped = ids[left] < ids[right]
@@ -239,53 +284,77 @@ def _search_trees(percent: int):
 
 
 def _bounded(percent: int):
-    """Keep the pairs whose counts allow the overlap."""
+    """Keep the pairs whose counts allow the overlap, with the similarity that these allow."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             high, low = (unpacked_counts(batch.column(f"{side}_point").to_pylist()) for side in ("high", "low"))
-            sizes = (batch.column(f"{side}_size").to_numpy() for side in ("high", "low"))
-            fits = overlap_reaches(np.minimum(high, low).sum(axis=1), *sizes, percent)
-            yield batch.select(["high", "low"]).filter(pa.array(fits))
+            sizes = [batch.column(f"{side}_size").to_numpy() for side in ("high", "low")]
+            bounds = np.minimum(np.minimum(high, low).sum(axis=1), np.minimum(*sizes))
+            columns = [batch.column("high"), batch.column("low"), pa.array(bounds / (sum(sizes) - bounds))]
+            found = pa.RecordBatch.from_arrays(columns, names=["high", "low", "likeness"])
+            yield found.filter(pa.array(overlap_reaches(bounds, *sizes, percent)))
 
     return run
 
 
-def _drawn_pairs(single: DataFrame, percent: int) -> DataFrame:
-    """For each document the most promising of the partners that its drawn shingles name."""
-    members = single.select("doc_id", F.explode("drawn").alias("shingle"))
-    by_chance = F.struct(F.xxhash64("doc_id", "shingle"), "doc_id")
-    partner = members.groupBy("shingle").agg(F.min(by_chance)["doc_id"].alias("high"), F.count("*").alias("members"))
-    pairs = members.join(partner.where("members > 1"), "shingle").where("doc_id != high")
-    met = pairs.groupBy(F.col("doc_id").alias("low"), "high").agg(F.count("*").alias("shared"))
-    best = Window.partitionBy("low").orderBy(F.desc("shared"), "high")
-    met = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= DRAWN_PARTNERS).select("high", "low")
-    points = single.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
+def _drawn_pairs(placed: DataFrame, shingles: str, draw: int, partners: int, percent: int) -> DataFrame:
+    """For each document the ``partners`` most like it among those drawn under its ``shingles`` from other parts."""
+    members = placed.select("doc_id", "part", F.explode(shingles).alias("shingle"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(draw)), "doc_id", "part"))
+    partner = members.groupBy("shingle").agg(drawn.alias("drawn"), F.min("part").alias("least"), F.max("part").alias("most"))
+    partner = partner.where("least != most").select(
+        "shingle", F.col("drawn.doc_id").alias("high"), F.col("drawn.part").alias("high_part")
+    )
+    met = members.join(partner, "shingle").where("part != high_part").select("high", F.col("doc_id").alias("low")).distinct()
+    points = placed.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
     for side in ("high", "low"):
         met = met.join(points.toDF(side, f"{side}_point", f"{side}_size"), side)
-    return met.mapInArrow(_bounded(percent), "high bigint, low bigint")
+    best = Window.partitionBy("low").orderBy(F.desc("likeness"), "high")
+    bounded = met.mapInArrow(_bounded(percent), "high bigint, low bigint, likeness double")
+    return bounded.withColumn("place", F.row_number().over(best)).where(F.col("place") <= partners).select("high", "low")
 
 
-def _unconnected_pairs(single: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs that ``links`` don't connect and whose counts allow the overlap."""
+def _placed(single: DataFrame, links: DataFrame) -> DataFrame:
+    """``single`` with the component, named ``part``, that ``links`` put each document in."""
     part = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component"))
-    placed = single.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    return single.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+
+
+def _shared_first(placed: DataFrame) -> DataFrame:
+    """Each document's first shingles that are also first ones of another part, in order.
+
+    ``shareable`` is how many of its shingles are among these or come after its first ones.
+    """
     holders = Window.partitionBy("shingle")
-    shared = (
-        placed.select("doc_id", "part", F.explode("first_shingles").alias("shingle"))
+    return (
+        placed.select("doc_id", "part", F.posexplode("first_shingles").alias("place", "shingle"))
         .withColumns({"least": F.min("part").over(holders), "most": F.max("part").over(holders)})
         .withColumn("slices", F.ceil(F.count("*").over(holders) / TREE_POINTS))
         .where("least != most")
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "shingle", "slices"))).alias("shared"))
+        .join(placed, "doc_id")
+        .withColumn("shareable", F.expr("n_shingles - size(first_shingles) + size(shared)"))
+        .select("doc_id", "part", "n_shingles", "shareable", "last", "point", "shared")
+    )
+
+
+def _unconnected_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different parts whose counts allow the overlap."""
+    shared = (
+        _shared_first(placed)
+        .select("*", F.posexplode("shared").alias("before", "met"))
+        .select("*", "met.shingle", "met.slices")
+        .withColumn("after", F.expr("n_shingles - met.place"))
+        .withColumn("after_shareable", F.expr("shareable - before"))
         .withColumn("slice", F.expr("pmod(xxhash64(doc_id), slices)"))
     )
     # A document of slice s goes to the tiles (s, 0), (s, 1) and so on; a tile is named by its two slices.
     tiled = shared.withColumn("other", F.explode(F.expr("sequence(0L, slices - 1)"))).withColumn(
         "tile", F.expr("greatest(slice, other) * slices + least(slice, other)")
     )
-    members = tiled.select("shingle", "tile", "slice", "doc_id").join(
-        placed.select("doc_id", "part", "n_shingles", "point"), "doc_id"
-    )
-    dealt = members.select(*MEMBER).repartition("shingle", "tile").sortWithinPartitions("shingle", "tile")
+    dealt = tiled.select(*MEMBER).repartition("shingle", "tile").sortWithinPartitions("shingle", "tile")
     met = dealt.mapInArrow(_search_trees(percent), "high bigint, low bigint, high_size bigint, low_size bigint")
     shared = met.groupBy("high", "low", "high_size", "low_size").agg(F.count("*").alias("shared"))
     # Of the two documents' first shingles, one's all come before the other's last.  So the pair has
@@ -317,8 +386,13 @@ def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> Da
     )
     single = with_text.join(copies, ["doc_id", "set_hash"], "left_anti").drop("set_hash")
     links = copies.select(F.col("doc_id").alias("high"), F.col("first_id").alias("low"))
-    links = stored(links.union(confirmed(_drawn_pairs(single, percent), docs, percent)), "first_links")
-    rest = confirmed(_unconnected_pairs(single, links, percent), docs, percent)
+    placed = single.withColumn("part", F.col("doc_id"))
+    for draw in range(1 + LATER_DRAWS):
+        shingles, partners = ("first_shingles", LATER_PARTNERS) if draw else ("drawn", DRAWN_PARTNERS)
+        found = confirmed(_drawn_pairs(placed, shingles, draw, partners, percent), docs, percent)
+        links = stored(links.union(found), "drawn_links")
+        placed = stored(_placed(single, links), "placed")
+    rest = confirmed(_unconnected_pairs(placed, percent), docs, percent)
     components = connected_components(links.union(rest))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (

@@ -57,6 +57,7 @@ def test_groups_match_all_pairs(spark, texts, monkeypatch, percent, tree_points,
     """Also with slices of few points, and with no partners drawn, so that the trees find every link."""
     monkeypatch.setattr(overlap_join, "TREE_POINTS", tree_points)
     monkeypatch.setattr(overlap_join, "DRAWN_PARTNERS", partners)
+    monkeypatch.setattr(overlap_join, "LATER_PARTNERS", partners)
     found = overlap_join.overlapping_documents(rows(spark, texts), percent).collect()
     assert sorted(map(tuple, found)) == groups_by_all_pairs(texts, percent)
 
@@ -70,16 +71,43 @@ def test_counts_are_never_too_small():
         assert (found >= exact).all() and (found - exact <= exact.max() / 100).all()
 
 
+def any_place(sizes):
+    """Places that allow any overlap."""
+    return np.stack([0 * sizes, sizes, sizes, 0 * sizes], axis=1)
+
+
 def test_tree_finds_the_pairs_that_counts_allow():
     draw = np.random.default_rng(3)
     counts = draw.integers(0, 3, (12, 64)).repeat(25, axis=0) + (draw.random((300, 64)) < 0.1)
     sizes, parts = counts.sum(axis=1), draw.integers(0, 40, 300)
-    found = overlap_join.overlapping_pairs(counts, sizes, parts, 80)
+    found = overlap_join.overlapping_pairs(counts, sizes, any_place(sizes), parts, 80)
     bounds = np.minimum(counts[:, None], counts).sum(axis=2)
     allowed = (180 * bounds >= 80 * (sizes[:, None] + sizes)) & (parts[:, None] != parts)
     assert sorted(tuple(sorted(p)) for p in zip(*found)) == sorted(zip(*np.nonzero(np.triu(allowed))))
 
 
+def test_places_bound_the_overlap():
+    """At every first shingle that two sets share, with the shingles that others have among their first ones."""
+    draw = np.random.default_rng(8)
+    sets = [np.sort(draw.choice(80, draw.integers(20, 50), replace=False)) for _ in range(40)]
+    firsts = [s[: draw.integers(5, 20)] for s in sets]
+    holders = np.bincount(np.concatenate(firsts), minlength=80)
+
+    def places(k, shingle):
+        shared = firsts[k][holders[firsts[k]] > 1]
+        before, after = (shared < shingle).sum(), (sets[k] >= shingle).sum()
+        return np.array([before, after, len(sets[k]) - len(firsts[k]) + len(shared) - before, firsts[k][-1]])
+
+    met = 0
+    for a in range(40):
+        for b in range(a):
+            overlap = len(np.intersect1d(sets[a], sets[b]))
+            for shingle in np.intersect1d(firsts[a], firsts[b]):
+                met += 1
+                assert overlap_join.places_bound(places(a, shingle), places(b, shingle)) >= overlap
+    assert met > 100
+
+
 def test_repeated_ids_and_missing_ones(spark):
     rows = [(1, "a b c"), (1, "d e f"), (2, "A B C"), (3, "D e f"), (None, "a b c"), (None, None)]
     found = overlap_join.overlapping_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
@@ -96,11 +124,12 @@ def test_single_leaves_give_the_same_pairs_as_trees():
     starts = np.cumsum(lengths) - lengths
     counts = draw.integers(0, 3, (40, 64)).repeat(lengths, axis=0) + (draw.random((lengths.sum(), 64)) < 0.3)
     sizes, parts = counts.sum(axis=1), draw.integers(0, 9, lengths.sum())
+    views = [counts, sizes, any_place(sizes), parts]
     expected = set()
     for a, n in zip(starts, lengths):
         if n <= overlap_join.LEAF_POINTS:
-            left, right = overlap_join.overlapping_pairs(counts[a : a + n], sizes[a : a + n], parts[a : a + n], 80)
+            left, right = overlap_join.overlapping_pairs(*(v[a : a + n] for v in views), 80)
             expected |= set(zip((left + a).tolist(), (right + a).tolist()))
-    every = [np.repeat(lengths, lengths), np.repeat(starts, lengths), counts, sizes, parts, 80]
+    every = [np.repeat(lengths, lengths), np.repeat(starts, lengths), *views, 80]
     found = {pair for part in overlap_join.leaf_pairs(*every) for pair in zip(*(side.tolist() for side in part))}
     assert found == expected and found

@@ -298,16 +298,15 @@ def _bounded(percent: int):
     return run
 
 
-def _drawn_pairs(placed: DataFrame, shingles: str, draw: int, partners: int, percent: int) -> DataFrame:
-    """For each document the ``partners`` most like it among those drawn under its ``shingles`` from other parts."""
-    members = placed.select("doc_id", "part", F.explode(shingles).alias("shingle"))
+def _drawn_pairs(members: DataFrame, single: DataFrame, draw: int, partners: int, percent: int) -> DataFrame:
+    """For each document the ``partners`` most like it among those drawn from other parts under its shingles."""
     drawn = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(draw)), "doc_id", "part"))
     partner = members.groupBy("shingle").agg(drawn.alias("drawn"), F.min("part").alias("least"), F.max("part").alias("most"))
     partner = partner.where("least != most").select(
         "shingle", F.col("drawn.doc_id").alias("high"), F.col("drawn.part").alias("high_part")
     )
     met = members.join(partner, "shingle").where("part != high_part").select("high", F.col("doc_id").alias("low")).distinct()
-    points = placed.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
+    points = single.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
     for side in ("high", "low"):
         met = met.join(points.toDF(side, f"{side}_point", f"{side}_size"), side)
     best = Window.partitionBy("low").orderBy(F.desc("likeness"), "high")
@@ -315,39 +314,38 @@ def _drawn_pairs(placed: DataFrame, shingles: str, draw: int, partners: int, per
     return bounded.withColumn("place", F.row_number().over(best)).where(F.col("place") <= partners).select("high", "low")
 
 
-def _placed(single: DataFrame, links: DataFrame) -> DataFrame:
-    """``single`` with the component, named ``part``, that ``links`` put each document in."""
-    part = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component"))
-    return single.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
-
-
-def _shared_first(placed: DataFrame) -> DataFrame:
-    """Each document's first shingles that are also first ones of another part, in order.
-
-    ``shareable`` is how many of its shingles are among these or come after its first ones.
-    """
+def _held_by_several(single: DataFrame) -> DataFrame:
+    """The first shingles that are first ones of several documents, with their places in each."""
     holders = Window.partitionBy("shingle")
     return (
-        placed.select("doc_id", "part", F.posexplode("first_shingles").alias("place", "shingle"))
-        .withColumns({"least": F.min("part").over(holders), "most": F.max("part").over(holders)})
-        .withColumn("slices", F.ceil(F.count("*").over(holders) / TREE_POINTS))
+        single.select("doc_id", F.posexplode("first_shingles").alias("place", "shingle"))
+        .withColumns({"least": F.min("doc_id").over(holders), "most": F.max("doc_id").over(holders)})
         .where("least != most")
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "shingle", "slices"))).alias("shared"))
-        .join(placed, "doc_id")
-        .withColumn("shareable", F.expr("n_shingles - size(first_shingles) + size(shared)"))
-        .select("doc_id", "part", "n_shingles", "shareable", "last", "point", "shared")
+        .select("doc_id", "place", "shingle")
     )
 
 
-def _unconnected_pairs(placed: DataFrame, percent: int) -> DataFrame:
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component, named ``part``, that ``links`` put each document in."""
+    part = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component"))
+    return members.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+
+
+def _unconnected_pairs(members: DataFrame, single: DataFrame, percent: int) -> DataFrame:
     """Pairs in different parts whose counts allow the overlap."""
+    holders = Window.partitionBy("shingle")
     shared = (
-        _shared_first(placed)
+        members.withColumns({"least": F.min("part").over(holders), "most": F.max("part").over(holders)})
+        .withColumn("slices", F.ceil(F.count("*").over(holders) / TREE_POINTS))
+        .where("least != most")
+        .groupBy("doc_id", "part")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "shingle", "slices"))).alias("shared"))
+        .join(single.select("doc_id", "n_shingles", "last", "point"), "doc_id")
         .select("*", F.posexplode("shared").alias("before", "met"))
         .select("*", "met.shingle", "met.slices")
         .withColumn("after", F.expr("n_shingles - met.place"))
-        .withColumn("after_shareable", F.expr("shareable - before"))
+        # All but the first shingles, of which there are n + 1 - ceil(percent * n / 100), may be anyone's.
+        .withColumn("after_shareable", F.expr(f"({percent} * n_shingles + 99) div 100 - 1 + size(shared) - before"))
         .withColumn("slice", F.expr("pmod(xxhash64(doc_id), slices)"))
     )
     # A document of slice s goes to the tiles (s, 0), (s, 1) and so on; a tile is named by its two slices.
@@ -386,13 +384,14 @@ def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> Da
     )
     single = with_text.join(copies, ["doc_id", "set_hash"], "left_anti").drop("set_hash")
     links = copies.select(F.col("doc_id").alias("high"), F.col("first_id").alias("low"))
-    placed = single.withColumn("part", F.col("doc_id"))
-    for draw in range(1 + LATER_DRAWS):
-        shingles, partners = ("first_shingles", LATER_PARTNERS) if draw else ("drawn", DRAWN_PARTNERS)
-        found = confirmed(_drawn_pairs(placed, shingles, draw, partners, percent), docs, percent)
-        links = stored(links.union(found), "drawn_links")
-        placed = stored(_placed(single, links), "placed")
-    rest = confirmed(_unconnected_pairs(placed, percent), docs, percent)
+    by_chance = single.select("doc_id", F.col("doc_id").alias("part"), F.explode("drawn").alias("shingle"))
+    found = confirmed(_drawn_pairs(by_chance, single, 0, DRAWN_PARTNERS, percent), docs, percent)
+    links = stored(links.union(found), "drawn_links")
+    held = stored(_held_by_several(single), "held")
+    for draw in range(1, 1 + LATER_DRAWS):
+        drawn = _drawn_pairs(_placed(held, links), single, draw, LATER_PARTNERS, percent)
+        links = stored(links.union(confirmed(drawn, docs, percent)), "drawn_links")
+    rest = confirmed(_unconnected_pairs(_placed(held, links), single, percent), docs, percent)
     components = connected_components(links.union(rest))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edscoring.operators.scoring import score_visits
+from edscoring.operators.scoring import complete_scores, score_visits
 from edscoring.operators.upsert import MONTH, read_months, upsert
 from edscoring.plans import common
 from edscoring.session import lasting_folder
@@ -45,8 +45,7 @@ def upsert_scored_visits(
     """Merge the scored visits into a table keyed by visit, latest version winning."""
     scores, rows = common.checked_score_file(spark, root, file_name)
     table = target or lasting_folder(spark, "scored_visits_latest", root, file_name)
-    scored = score_visits(common.visits(spark, root), scores, scores_rows=rows)
-    return upsert(table, scored)
+    return upsert(table, common.visits(spark, root), lambda visits: complete_scores(visits, scores, rows))
 
 
 def stream_score_visits(

@@ -5,15 +5,18 @@ import os
 import re
 
 import pytest
+from helpers import score_row, score_set
 from pyspark.sql import functions as F
 
 from edscoring.functions.columns import utc_date
-from edscoring.operators.scoring import latest_visits, unmatched_code_counts
+from edscoring.operators import upsert as upserts
+from edscoring.operators.scoring import complete_scores, latest_visits, unmatched_code_counts
 from edscoring.operators.summaries import class_totals
 from edscoring.operators.upsert import merge_visits, replace_months, upsert
 from edscoring.plans import reports, streams
 from edscoring.plans.common import checked_score_file
 from edscoring.sources.visits import SchemaMismatchError, ingest_visits, read_ingested, read_visits
+from edscoring.streaming import visit_stream as stream_jobs
 from edscoring.streaming.visit_stream import read_counts, stream_unmatched_counts, visit_stream
 
 
@@ -135,3 +138,37 @@ def test_merge_reads_only_touched_months(spark, tmp_path):
 def test_empty_input_gives_an_empty_table(spark, tmp_path):
     assert codes(upsert(str(tmp_path / "t"), made_up(spark))) == []
     assert codes(upsert(str(tmp_path / "t"), made_up(spark, (1, 1, 1, "A")))) == [(1, "A")]
+
+
+def test_versions_in_several_months_of_one_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "VISITS_PER_FILE", 1)
+    table = str(tmp_path / "t")
+    upsert(table, made_up(spark, (1, 1, 1, "A"), (2, 1, 1, "B"), (3, 3, 3, "C"), (4, 3, 3, "D")))
+    batch = made_up(spark, (1, 1, 2, "A2"), (1, 2, 4, "A4"), (1, 3, 3, "A3"), (2, None, 4, "B4"), (3, 3, 2, "old"))
+    for _ in range(2):
+        assert codes(upsert(table, batch)) == [(1, "A4"), (2, "B4"), (3, "C"), (4, "D")]
+
+
+def test_stored_scores_stay_and_new_visits_are_scored(spark, tmp_path):
+    def merged(profile, *rows):
+        scores = score_set(spark, [score_row("A", profile)])
+        got = upsert(str(tmp_path / "t"), made_up(spark, *rows), lambda visits: complete_scores(visits, scores))
+        return sorted((r.visit_id, r.drug, r.injury, r.unc) for r in got.collect())
+
+    assert merged("D", (1, 1, 1, "A"), (2, 1, 1, "A")) == [(1, 1, 0, 0), (2, 1, 0, 0)]
+    assert merged("I", (2, 1, 2, "A"), (3, 1, 1, None)) == [(1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("job", [streams.upsert_scored_visits])
+def test_whole_visits_are_moved_once_and_without_scores(spark, data_dir, tmp_path, monkeypatch, job):
+    plans = []
+
+    def recorded(rows, emptied, table):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_months(rows, emptied, table)
+
+    monkeypatch.setattr(upserts, "replace_months", recorded)
+    monkeypatch.setattr(stream_jobs, "replace_months", recorded)
+    job(spark, os.path.join(data_dir, "sf0.001"), target=str(tmp_path / "t"))
+    above, *moves = plans[-1].split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in above and len(moves) == 1

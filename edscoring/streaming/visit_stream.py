@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from edscoring.functions.columns import utc_date
 from edscoring.operators.joins import lookup_join
-from edscoring.operators.scoring import listed_codes, score_visits
+from edscoring.operators.scoring import complete_scores, listed_codes, score_visits
 from edscoring.operators.summaries import class_totals
 from edscoring.operators.upsert import MONTH, merge_visits, replace_months, upsert
 from edscoring.schema import VISITS_SCHEMA
@@ -63,7 +63,7 @@ def stream_upserts(stream: DataFrame, scores: DataFrame, table: str, checkpoint:
     """Keep the folder ``table`` at the latest scored version of each visit as batches arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, score_visits(batch, scores, scores_rows=scores_rows))
+        upsert(table, batch, lambda visits: complete_scores(visits, scores, scores_rows))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)

@@ -84,7 +84,7 @@ def stream_daily_totals(stream: DataFrame, scores: DataFrame, latest: str, total
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, emptied = merge_visits(latest, score_visits(batch, scores, scores_rows=scores_rows))
+        rows, emptied = merge_visits(latest, batch, lambda visits: complete_scores(visits, scores, scores_rows))
         replace_months(daily_totals(rows, MONTH).hint("rebalance", F.col(MONTH)), emptied, totals)
         replace_months(rows, emptied, latest)
 

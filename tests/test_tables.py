@@ -159,7 +159,7 @@ def test_stored_scores_stay_and_new_visits_are_scored(spark, tmp_path):
     assert merged("I", (2, 1, 2, "A"), (3, 1, 1, None)) == [(1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)]
 
 
-@pytest.mark.parametrize("job", [streams.upsert_scored_visits, streams.stream_upsert_scored_visits])
+@pytest.mark.parametrize("job", [streams.upsert_scored_visits, streams.stream_upsert_scored_visits, streams.stream_daily_class_totals])
 def test_whole_visits_are_moved_once_and_without_scores(spark, data_dir, tmp_path, monkeypatch, job):
     plans = []
 

@@ -80,11 +80,11 @@ def merge_visits(
     spark = batch.sparkSession
     incoming = batch.withColumn(MONTH, utc_month(F.col("discharge_at")))
     stored = read_months(spark, table, (complete(batch) if complete else batch).schema)
-    arriving = _months_of(incoming)
-    known = _months_of(stored.join(incoming.select("visit_id"), "visit_id", "left_semi"))
-    touched = incoming
+    known, touched = set(), incoming
     if not stored.isEmpty():
-        touched = stored.where(in_months(list(arriving | known))).unionByName(incoming, allowMissingColumns=True)
+        known = _months_of(stored.join(incoming.select("visit_id"), "visit_id", "left_semi"))
+        kept = stored.where(in_months(list(known | _months_of(incoming))))
+        touched = kept.unionByName(incoming, allowMissingColumns=True)
 
     folder = run_folder(spark, "superseded_visits")
     _superseded(touched.select("visit_id", "received_at", MONTH)).write.parquet(folder)

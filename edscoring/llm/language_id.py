@@ -37,8 +37,8 @@ FOREIGN_ODDS = 100
 #: Longer runs of letters are scored in parts of this length.
 PART_LETTERS = 32
 #: Words that are scored together, and that a task remembers.
-CHUNK_WORDS = 100_000
-KNOWN_WORDS = 300_000
+CHUNK_WORDS = 50_000
+KNOWN_WORDS = 150_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"

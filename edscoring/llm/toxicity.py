@@ -188,7 +188,7 @@ class ToxicityScorer:
     def __init__(self, terms: list[Term]):
         automaton = LexiconAutomaton(terms)
         weights = {None: 0.0, 0: EXACT_WEIGHT, 1: MISSPELLED_WEIGHT}
-        self.weights = BoundedCache(lambda word: weights[automaton.match(word)], 700_000)
+        self.weights = BoundedCache(lambda word: weights[automaton.match(word)])
 
     def score(self, text: str | None) -> float:
         lowered = text.lower() if text else ""

@@ -20,9 +20,12 @@ def split_words(text: str | None, table: bytes = LOWER) -> list[bytes]:
 
 
 class BoundedCache(dict):
-    """Values by key, made on first use by ``make`` and forgotten together once there are ``most``."""
+    """Values by key, made on first use by ``make`` and forgotten together once there are ``most``.
 
-    def __init__(self, make, most: int = 500_000):
+    Worker processes keep what they took for it, so many rare words must not add up.
+    """
+
+    def __init__(self, make, most: int = 150_000):
         super().__init__()
         self.make, self.most = make, most
 

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import pytest
@@ -22,6 +23,7 @@ from edscoring.llm import (
     token_planes,
     toxicity,
 )
+from edscoring.llm.words import hash_cache
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id bigint, text string, lang string, component_id string"
@@ -142,6 +144,20 @@ def test_token_files_round_trip(spark, texts, tmp_path):
             start += len(ids)
 
 
+def test_remembered_words_take_little_memory():
+    """Two workers and their executor share one limit, whatever number of distinct words they meet."""
+    scorer = toxicity.ToxicityScorer([toxicity.Term("term", False, 0)])
+    tracemalloc.start()
+    try:
+        hashes = hash_cache()
+        for k in range(400_000):
+            hashes[b"word%d" % k]
+            scorer.weights[f"word{k}"]
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     found = {r.doc_id: r for r in document_trees.compare_with_following(rows(spark, texts)).collect()}
     plain = [t or "" for t in texts]

@@ -36,19 +36,24 @@ BLOCK_IDS = 1 << 16
 #: A file is closed after the document that reaches this many ids.
 FILE_IDS = 1 << 26
 
-#: Words that a worker process remembers.
+#: Words that a worker process remembers, and cuts of texts with other white space than single spaces.
 REMEMBERED = 700_000
+REMEMBERED_CUTS = 200_000
+#: How the vocabulary writes a space.
+SPACE = "Ġ"
 
 #: How the vocabulary's tokenizer cuts a text before it merges bytes.
 _CUTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
 class TokenEncoder:
-    """Ids of texts by the tokenizers library, which sees every distinct cut of a text once.
+    """Ids of texts by the tokenizers library, which sees every distinct word once.
 
     No cut holds a space that follows another character, unless white space
-    follows too.  Texts are therefore split at spaces first, and the ids of
-    what stands between them are remembered as well.
+    follows too.  Texts are therefore split at spaces, and the ids of what
+    stands between them are remembered.  A call of the library costs more than
+    a word, so all new words of a text go into one; a token that begins with a
+    space then begins a word.
     """
 
     def __init__(self, path: str):
@@ -58,28 +63,42 @@ class TokenEncoder:
         special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(special)) if special else None
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.cuts = BoundedCache(self._encode, REMEMBERED)
-        self.words = BoundedCache(self._encode_word, REMEMBERED)
+        tokens = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.opens_word[[number for token, number in tokens.items() if token.startswith(SPACE)]] = True
+        self.cuts = BoundedCache(self._encode, REMEMBERED_CUTS)
+        self.words = BoundedCache(lambda word: self._encode(f" {word}"), REMEMBERED)
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width)
 
-    def _encode_word(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise ValueError("the space before belongs to other white space")
-        return self._encode_cuts(f" {word}")
+    def _encode(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
 
     def _encode_cuts(self, text: str) -> bytes:
         return b"".join(map(self.cuts.__getitem__, _CUTS.findall(text)))
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, none of which is empty or begins with white space."""
+        ids = self._ids("".join([f" {word}" for word in words]))
+        starts = np.flatnonzero(self.opens_word[ids])
+        if len(starts) == len(words):
+            found, places = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
+            self.words.update(zip(words, [found[a:b] for a, b in zip(places, places[1:])]))
+
     def encode(self, text: str) -> bytes:
         if self.special and self.special.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
-        try:
-            return self._encode_cuts(first) + b"".join(map(self.words.__getitem__, words))
-        except ValueError:
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        new = {word for word in words if word not in self.words}
+        if any(not word or word[0].isspace() for word in new):
+            # The space before belongs to other white space.
             return self._encode_cuts(text)
+        if new:
+            self._learn(new)
+        return self._encode_cuts(first) + b"".join(map(self.words.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=1)

@@ -9,6 +9,7 @@ import re
 import tracemalloc
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,24 @@ def test_token_files_round_trip(spark, texts, tmp_path):
             start += len(ids)
 
 
+def test_new_words_of_a_text_are_encoded_together():
+    encoder = token_planes.TokenEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_planes.VOCABULARY))
+    library, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return library.encode(text, **options)
+
+    encoder.tokenizer = Counted()
+    # Made-up words, some with a line break, an ending that is white space, or a sign that the vocabulary uses.
+    text = " ".join(["First", *(f"wörd{k}x\n{k % 7}'s" for k in range(300)), "Ġx", "end\n", "last"])
+    ids = library.encode(text, add_special_tokens=False).ids
+    for _ in range(2):
+        assert np.frombuffer(encoder.encode(text), encoder.width).tolist() == ids
+    assert len(calls) <= 2
+
+
 def test_remembered_words_take_little_memory():
     """Two workers and their executor share one limit, whatever number of distinct words they meet."""
     scorer = toxicity.ToxicityScorer([toxicity.Term("term", False, 0)])

@@ -4,8 +4,12 @@ The shingles of a document are hashed into groups, and the number in each
 group makes it a point.  Two documents can't share more shingles of a group
 than the one with fewer has, so the sum of the smaller coordinates bounds
 their overlap; the greatest coordinates in two boxes of points do so for
-every pair between them.  Only pairs whose bound reaches the threshold are
-compared on their full sets.
+every pair between them.  Pairs whose bound reaches the threshold are held
+against a finer one: of many more groups, one bit tells whether a document
+has an odd number of shingles in it, and two documents differ in at least as
+many shingles as bits.  For long texts these groups are too few, so what
+passes is held against bits in proportion to the text, and only then compared
+on full sets.
 
 Unrelated texts of one length have much the same counts, so one tree over a
 large collection would have to open nearly every pair of boxes.  The points
@@ -14,7 +18,8 @@ overlap enough share one of their first few, and each of these shingles gets
 a tree of its own.  The order puts shingles last that many documents hold.
 Where a pair meets, how many shingles each has before and after that place
 bounds the overlap too.  Of the document whose first shingles end earlier,
-those that are nobody else's first ones can't be common and don't count.  Last,
+those that are first ones of no other text of similar length can't be common
+and don't count.  Last,
 the number of places where a pair meets bounds its overlap.
 
 Large groups of near copies would meet under very many shingles.  So each
@@ -41,6 +46,8 @@ from edscoring.sources.tables import read_table
 
 OVERLAP_PERCENT = 80
 GROUPS = 64
+#: Finer groups, of which only it is kept whether their number of shingles is odd.
+PARITIES = 1_024
 #: Documents whose shingles tell which ones are common; the order changes the work, never the result.
 SAMPLED_DOCUMENTS = 20_000
 #: Sampled documents that hold a common shingle.
@@ -54,16 +61,18 @@ LATER_PARTNERS = 8
 LEAF_POINTS = 32
 #: Points of one shingle that one tree holds; more are dealt into slices, and each two slices get a tree.
 TREE_POINTS = 2_048
+#: Pairs whose parities are held against each other at once.
+CHECKED_PAIRS = 1 << 16
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 POINT_DDL = (
-    "doc_id bigint, n_shingles bigint, set_hash binary, point binary, first_shingles array<bigint>, drawn array<bigint>, "
-    "last bigint"
+    "doc_id bigint, n_shingles bigint, set_hash binary, point binary, parities binary, all_parities binary, "
+    "first_shingles array<bigint>, drawn array<bigint>, last bigint"
 )
 #: Where a shingle stands in a document; see :func:`places_bound`.
 PLACES = ["before", "after", "after_shareable", "last"]
-MEMBER = ["shingle", "tile", "slice", "doc_id", "part", "n_shingles", *PLACES, "point"]
+MEMBER = ["shingle", "tile", "slice", "doc_id", "part", "n_shingles", *PLACES, "point", "parities"]
 
 
 def packed_counts(shingles: np.ndarray) -> bytes:
@@ -82,6 +91,34 @@ def unpacked_counts(points: list[bytes]) -> np.ndarray:
     return rows[:, 1:].astype(np.int32) << rows[:, :1].astype(np.int32)
 
 
+def packed_parities(shingles: np.ndarray, groups: int = PARITIES) -> bytes:
+    """A bit for each of the finer groups, set if it has an odd number of shingles."""
+    counts = np.bincount((shingles >> np.uint64(30)).astype(np.int64) % groups, minlength=groups)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def all_parities(shingles: np.ndarray) -> bytes:
+    """As :func:`packed_parities` for a power of two of groups, two to four for each shingle."""
+    return packed_parities(shingles, max(64, 1 << (2 * len(shingles)).bit_length()))
+
+
+def unlike_parities(left: bytes, right: bytes) -> int:
+    """In how many groups :func:`all_parities` of two documents differ; the longer is folded to the shorter."""
+    left, right = sorted((np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)), key=len)
+    right = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
+    return int(np.bitwise_count(left ^ right).sum())
+
+
+def unpacked_parities(parities: list[bytes]) -> np.ndarray:
+    """The bits of several documents, 64 in a number."""
+    return np.frombuffer(b"".join(parities), np.uint64).reshape(-1, PARITIES // 64)
+
+
+def parities_bound(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
+    """The greatest overlap of documents with these parities: every bit that differs is a shingle of only one."""
+    return (left_size + right_size - np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)) // 2
+
+
 def overlap_reaches(overlap, left_size, right_size, percent: int):
     """Whether sets of these sizes with this overlap are at least ``percent`` similar."""
     return (100 + percent) * overlap >= percent * (left_size + right_size)
@@ -191,7 +228,7 @@ def _points(percent: int, common: np.ndarray, holders: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = hash_cache()
         for batch in batches:
-            sizes, hashes, points, firsts, drawn, lasts = [], [], [], [], [], []
+            sizes, hashes, points, parities, fine, firsts, drawn, lasts = ([] for _ in range(8))
             for text in batch.column(1):
                 found = shingle_set(text.as_py(), cache)
                 size = len(found)
@@ -201,16 +238,17 @@ def _points(percent: int, common: np.ndarray, holders: np.ndarray):
                 sizes.append(size)
                 hashes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 points.append(packed_counts(found))
+                parities.append(packed_parities(found))
+                fine.append(all_parities(found))
                 firsts.append(first.view(np.int64))
                 lasts.append(place[number - 1] if size else 0)
                 drawn.append(first[np.argsort(first * _MIX)[:DRAWN_SHINGLES]].view(np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(points, pa.binary())]
+            columns = [pa.array(sizes, pa.int64())]
+            columns += [pa.array(packed, pa.binary()) for packed in (hashes, points, parities, fine)]
             columns += [pa.array(lists, pa.list_(pa.int64())) for lists in (firsts, drawn)]
             columns.append(pa.array(lasts, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns],
-                names=["doc_id", "n_shingles", "set_hash", "point", "first_shingles", "drawn", "last"],
-            )
+            names = ["doc_id", "n_shingles", "set_hash", "point", "parities", "all_parities", "first_shingles", "drawn", "last"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
     return run
 
@@ -242,6 +280,7 @@ def _search_trees(percent: int):
         )
         places = np.stack([rows[c].to_numpy() for c in PLACES], axis=1)
         counts = unpacked_counts(rows["point"].to_pylist())
+        parities = unpacked_parities(rows["parities"].to_pylist())
         changes = (shingles[1:] != shingles[:-1]) | (tiles[1:] != tiles[:-1])
         starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
         lengths = np.diff(np.append(starts, len(rows)))
@@ -255,8 +294,15 @@ def _search_trees(percent: int):
                 sides = overlapping_pairs(counts[own], sizes[own], places[own], parts[own], percent)
                 pairs.append([start + side for side in sides])
         found = []
-        for left, right in pairs:
+        pieces = (
+            (left[k : k + CHECKED_PAIRS], right[k : k + CHECKED_PAIRS])
+            for left, right in pairs
+            for k in range(0, len(left), CHECKED_PAIRS)
+        )
+        for left, right in pieces:
+            bounds = parities_bound(parities[left], parities[right], sizes[left], sizes[right])
             kept = ~mixed[left] | (slices[left] != slices[right])
+            kept &= overlap_reaches(bounds, sizes[left], sizes[right], percent)
             left, right = left[kept], right[kept]
             swapped = ids[left] < ids[right]
             high, low = np.where(swapped, right, left), np.where(swapped, left, right)
@@ -291,6 +337,8 @@ def _bounded(percent: int):
             high, low = (unpacked_counts(batch.column(f"{side}_point").to_pylist()) for side in ("high", "low"))
             sizes = [batch.column(f"{side}_size").to_numpy() for side in ("high", "low")]
             bounds = np.minimum(np.minimum(high, low).sum(axis=1), np.minimum(*sizes))
+            parities = (unpacked_parities(batch.column(f"{side}_parities").to_pylist()) for side in ("high", "low"))
+            bounds = np.minimum(bounds, parities_bound(*parities, *sizes))
             columns = [batch.column("high"), batch.column("low"), pa.array(bounds / (sum(sizes) - bounds))]
             found = pa.RecordBatch.from_arrays(columns, names=["high", "low", "likeness"])
             yield found.filter(pa.array(overlap_reaches(bounds, *sizes, percent)))
@@ -298,6 +346,30 @@ def _bounded(percent: int):
     return run
 
 
+def _finely_bounded(percent: int):
+    """Keep the pairs whose parities in all groups allow the overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch.column(f"{side}_parities").to_pylist() for side in ("high", "low"))
+            unlike = np.fromiter(map(unlike_parities, *sides), np.int64, len(batch))
+            sizes = [batch.column(f"{side}_size").to_numpy() for side in ("high", "low")]
+            fits = overlap_reaches((sum(sizes) - unlike) // 2, *sizes, percent)
+            yield batch.select(["high", "low"]).filter(pa.array(fits))
+
+    return run
+
+
+def _linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` that link.  Texts are long, so only pairs that all parities allow are compared by them."""
+    pairs = stored(pairs, "near_pairs")
+    chosen = stored(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "near_ids")
+    parities = points.join(chosen, "doc_id", "left_semi").select("doc_id", "all_parities", "n_shingles")
+    for side in ("high", "low"):
+        pairs = pairs.join(parities.toDF(side, f"{side}_parities", f"{side}_size"), side)
+    return confirmed(pairs.mapInArrow(_finely_bounded(percent), "high bigint, low bigint").distinct(), docs, percent)
+
+
 def _drawn_pairs(members: DataFrame, single: DataFrame, draw: int, partners: int, percent: int) -> DataFrame:
     """For each document the ``partners`` most like it among those drawn from other parts under its shingles."""
     drawn = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(draw)), "doc_id", "part"))
@@ -306,21 +378,24 @@ def _drawn_pairs(members: DataFrame, single: DataFrame, draw: int, partners: int
         "shingle", F.col("drawn.doc_id").alias("high"), F.col("drawn.part").alias("high_part")
     )
     met = members.join(partner, "shingle").where("part != high_part").select("high", F.col("doc_id").alias("low")).distinct()
-    points = single.select("doc_id", "point", "n_shingles").dropDuplicates(["doc_id"])
+    points = single.select("doc_id", "point", "parities", "n_shingles").dropDuplicates(["doc_id"])
     for side in ("high", "low"):
-        met = met.join(points.toDF(side, f"{side}_point", f"{side}_size"), side)
+        met = met.join(points.toDF(side, f"{side}_point", f"{side}_parities", f"{side}_size"), side)
     best = Window.partitionBy("low").orderBy(F.desc("likeness"), "high")
     bounded = met.mapInArrow(_bounded(percent), "high bigint, low bigint, likeness double")
     return bounded.withColumn("place", F.row_number().over(best)).where(F.col("place") <= partners).select("high", "low")
 
 
-def _held_by_several(single: DataFrame) -> DataFrame:
-    """The first shingles that are first ones of several documents, with their places in each."""
-    holders = Window.partitionBy("shingle")
+def _held_by_several(single: DataFrame, percent: int) -> DataFrame:
+    """The first shingles that are also first ones of a text of similar length, with their places in each document.
+
+    Of two that link, the shorter has at least ``percent`` of the longer's number of shingles.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
     return (
-        single.select("doc_id", F.posexplode("first_shingles").alias("place", "shingle"))
-        .withColumns({"least": F.min("doc_id").over(holders), "most": F.max("doc_id").over(holders)})
-        .where("least != most")
+        single.select("doc_id", "n_shingles", F.posexplode("first_shingles").alias("place", "shingle"))
+        .withColumns({"shorter": F.lag("n_shingles").over(by_size), "longer": F.lead("n_shingles").over(by_size)})
+        .where(f"100 * shorter >= {percent} * n_shingles or 100 * n_shingles >= {percent} * longer")
         .select("doc_id", "place", "shingle")
     )
 
@@ -340,7 +415,7 @@ def _unconnected_pairs(members: DataFrame, single: DataFrame, percent: int) -> D
         .where("least != most")
         .groupBy("doc_id", "part")
         .agg(F.array_sort(F.collect_list(F.struct("place", "shingle", "slices"))).alias("shared"))
-        .join(single.select("doc_id", "n_shingles", "last", "point"), "doc_id")
+        .join(single.select("doc_id", "n_shingles", "last", "point", "parities"), "doc_id")
         .select("*", F.posexplode("shared").alias("before", "met"))
         .select("*", "met.shingle", "met.slices")
         .withColumn("after", F.expr("n_shingles - met.place"))
@@ -382,16 +457,17 @@ def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> Da
         .where("doc_id != first_id"),
         "copies",
     )
-    single = with_text.join(copies, ["doc_id", "set_hash"], "left_anti").drop("set_hash")
+    distinct = with_text.join(copies, ["doc_id", "set_hash"], "left_anti").drop("set_hash")
+    single = stored(distinct.drop("first_shingles", "all_parities"), "single")
     links = copies.select(F.col("doc_id").alias("high"), F.col("first_id").alias("low"))
     by_chance = single.select("doc_id", F.col("doc_id").alias("part"), F.explode("drawn").alias("shingle"))
-    found = confirmed(_drawn_pairs(by_chance, single, 0, DRAWN_PARTNERS, percent), docs, percent)
+    found = _linked(_drawn_pairs(by_chance, single, 0, DRAWN_PARTNERS, percent), with_text, docs, percent)
     links = stored(links.union(found), "drawn_links")
-    held = stored(_held_by_several(single), "held")
+    held = stored(_held_by_several(distinct, percent), "held")
     for draw in range(1, 1 + LATER_DRAWS):
         drawn = _drawn_pairs(_placed(held, links), single, draw, LATER_PARTNERS, percent)
-        links = stored(links.union(confirmed(drawn, docs, percent)), "drawn_links")
-    rest = confirmed(_unconnected_pairs(_placed(held, links), single, percent), docs, percent)
+        links = stored(links.union(_linked(drawn, with_text, docs, percent)), "drawn_links")
+    rest = _linked(_unconnected_pairs(_placed(held, links), single, percent), with_text, docs, percent)
     components = connected_components(links.union(rest))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (

@@ -71,6 +71,48 @@ def test_counts_are_never_too_small():
         assert (found >= exact).all() and (found - exact <= exact.max() / 100).all()
 
 
+def test_parities_never_rule_out_an_overlap():
+    """Also between documents whose parities have different lengths."""
+    draw = np.random.default_rng(2)
+    pool = np.unique(draw.integers(0, 1 << 63, 6000).astype(np.uint64))
+    sets = [np.sort(draw.choice(pool, size, replace=False)) for size in (1, 40, 300, 900, 2500, 5000)]
+    sets += [np.sort(np.append(s[len(s) // 5 :], pool[:3])) for s in sets]
+    sets = [np.unique(s) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    coarse = overlap_join.unpacked_parities([overlap_join.packed_parities(s) for s in sets])
+    fine = [overlap_join.all_parities(s) for s in sets]
+    for a, left in enumerate(sets):
+        overlaps = np.array([len(np.intersect1d(left, right)) for right in sets])
+        assert (overlap_join.parities_bound(coarse[[a]], coarse, sizes[a], sizes) >= overlaps).all()
+        unlike = np.array([overlap_join.unlike_parities(fine[a], other) for other in fine])
+        assert (unlike <= sizes[a] + sizes - 2 * overlaps).all() and unlike[a] == 0
+
+
+def test_near_copies_that_do_not_link_are_not_listed(spark, monkeypatch):
+    """Copies of one made-up text with about a tenth of the shingles changed in each: few pairs of them link."""
+    draw = random.Random(9)
+    base = [f"w{draw.randrange(5000)}" for _ in range(300)]
+    texts = []
+    for _ in range(150):
+        changed = set(draw.sample(range(300), 6))
+        texts.append(" ".join(f"new{draw.randrange(40)}" if k in changed else w for k, w in enumerate(base)))
+    listed = []
+
+    def counted(pairs, *rest):
+        listed.append(pairs.count())
+        return linked(pairs, *rest)
+
+    linked = overlap_join.confirmed
+    monkeypatch.setattr(overlap_join, "confirmed", counted)
+    monkeypatch.setattr(overlap_join, "DRAWN_PARTNERS", 0)
+    monkeypatch.setattr(overlap_join, "LATER_PARTNERS", 0)
+    found = overlap_join.overlapping_documents(rows(spark, texts)).collect()
+    assert sorted(map(tuple, found)) == groups_by_all_pairs(texts, 80)
+    sets = [shingles(t) for t in texts]
+    links = sum(100 * len(a & b) >= 80 * len(a | b) for k, a in enumerate(sets) for b in sets[:k])
+    assert links <= listed[-1] <= 2 * links + 150
+
+
 def any_place(sizes):
     """Places that allow any overlap."""
     return np.stack([0 * sizes, sizes, sizes, 0 * sizes], axis=1)

@@ -15,6 +15,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,8 @@ class TokenEncoder:
     def __init__(self, path: str):
         import tokenizers
 
+        # Spark already has a task for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(special)) if special else None
@@ -70,7 +73,9 @@ class TokenEncoder:
         self.words = BoundedCache(lambda word: self._encode(f" {word}"), REMEMBERED)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width)
+        # Unlike encode(), this doesn't work out where in the text each token stands.
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.width)
 
     def _encode(self, text: str) -> bytes:
         return self._ids(text).tobytes()
@@ -92,7 +97,7 @@ class TokenEncoder:
         first, *words = text.split(" ")
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        new = {word for word in words if word not in self.words}
+        new = set(filterfalse(self.words.__contains__, words))
         if any(not word or word[0].isspace() for word in new):
             # The space before belongs to other white space.
             return self._encode_cuts(text)

@@ -154,13 +154,17 @@ def test_new_words_of_a_text_are_encoded_together():
             calls.append(text)
             return library.encode(text, **options)
 
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
     encoder.tokenizer = Counted()
     # Made-up words, some with a line break, an ending that is white space, or a sign that the vocabulary uses.
     text = " ".join(["First", *(f"wörd{k}x\n{k % 7}'s" for k in range(300)), "Ġx", "end\n", "last"])
     ids = library.encode(text, add_special_tokens=False).ids
     for _ in range(2):
         assert np.frombuffer(encoder.encode(text), encoder.width).tolist() == ids
-    assert len(calls) <= 2
+    assert 0 < len(calls) <= 2
 
 
 def test_remembered_words_take_little_memory():

@@ -15,10 +15,10 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from edscoring.llm.files import new_file, open_file
 from edscoring.llm.ordered import in_buckets
-from edscoring.llm.stored import stored
+from edscoring.llm.stored import bound_batches, stored
 from edscoring.llm.words import BoundedCache
 from edscoring.session import run_folder
 from edscoring.sources.tables import read_table
@@ -40,6 +40,8 @@ FILE_IDS = 1 << 26
 #: Words that a worker process remembers, and cuts of texts with other white space than single spaces.
 REMEMBERED = 700_000
 REMEMBERED_CUTS = 200_000
+#: New words that one call of the library encodes.
+LEARNED_TOGETHER = 500
 #: How the vocabulary writes a space.
 SPACE = "Ġ"
 
@@ -52,9 +54,9 @@ class TokenEncoder:
 
     No cut holds a space that follows another character, unless white space
     follows too.  Texts are therefore split at spaces, and the ids of what
-    stands between them are remembered.  A call of the library costs more than
-    a word, so all new words of a text go into one; a token that begins with a
-    space then begins a word.
+    stands between them are remembered.  Each distinct word of a batch of texts
+    is looked up once.  A call of the library costs more than a word, so many
+    new words go into one; a token that begins with a space then begins a word.
     """
 
     def __init__(self, path: str):
@@ -63,8 +65,7 @@ class TokenEncoder:
         # Spark already has a task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special)) if special else None
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         tokens = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(tokens.values()) + 1, bool)
@@ -83,7 +84,7 @@ class TokenEncoder:
     def _encode_cuts(self, text: str) -> bytes:
         return b"".join(map(self.cuts.__getitem__, _CUTS.findall(text)))
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``, none of which is empty or begins with white space."""
         ids = self._ids("".join([f" {word}" for word in words]))
         starts = np.flatnonzero(self.opens_word[ids])
@@ -91,19 +92,46 @@ class TokenEncoder:
             found, places = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
             self.words.update(zip(words, [found[a:b] for a, b in zip(places, places[1:])]))
 
-    def encode(self, text: str) -> bytes:
-        if self.special and self.special.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
+    def _word_ids(self, words: list[str]) -> list[bytes | None]:
+        """Ids of each of the distinct ``words`` after a space; none if that space belongs to other white space."""
         if len(self.words) >= REMEMBERED:
             self.words.clear()
-        new = set(filterfalse(self.words.__contains__, words))
-        if any(not word or word[0].isspace() for word in new):
-            # The space before belongs to other white space.
-            return self._encode_cuts(text)
-        if new:
-            self._learn(new)
-        return self._encode_cuts(first) + b"".join(map(self.words.__getitem__, words))
+        found = [*map(self.words.get, words)]
+        new = [k for k, ids in enumerate(found) if ids is None and words[k] and not words[k][0].isspace()]
+        for first in range(0, len(new), LEARNED_TOGETHER):
+            places = new[first : first + LEARNED_TOGETHER]
+            self._learn([words[k] for k in places])
+            for k in places:
+                found[k] = self.words[words[k]]
+        return found
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of ``texts``, none of which is null."""
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        parts = pc.split_pattern(pc.if_else(pa.array(special), "", texts), " ")
+        words, starts = parts.flatten(), parts.offsets.to_numpy()
+        firsts = [self._encode_cuts(first) for first in words.take(parts.offsets[:-1]).to_pylist()]
+        words = words.dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_pylist())
+        # No space stands before the first word of a text.
+        places = words.indices.to_numpy().copy()
+        places[starts[:-1]] = len(ids) + np.arange(len(texts))
+        words = pa.array(ids + firsts, pa.binary()).take(pa.array(places))
+        encoded = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, words), b"")
+        # A text is null now if one of its words is.
+        apart = special | encoded.is_null().to_numpy(zero_copy_only=False)
+        if apart.any():
+            rest = [
+                self._encode(texts[k].as_py()) if special[k] else self._encode_cuts(texts[k].as_py())
+                for k in np.flatnonzero(apart).tolist()
+            ]
+            encoded = pc.replace_with_mask(encoded, pa.array(apart), pa.array(rest, pa.binary()))
+        return encoded
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all(pa.array([text]))[0].as_py()
 
 
 @functools.lru_cache(maxsize=1)
@@ -115,11 +143,10 @@ def encoder_of(path: str) -> TokenEncoder:
 def _encoder(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(path)
-        end = np.array([END_ID], encoder.width).tobytes()
+        end = pa.scalar(np.array([END_ID], encoder.width).tobytes())
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(2)]
-            columns = [batch.column(0), batch.column(1), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "ids"])
+            ids = pc.binary_join_element_wise(encoder.encode_all(batch.column(2).fill_null("")), end, b"")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], names=["bucket", "doc_id", "ids"])
 
     return encode
 
@@ -285,5 +312,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the token files of the whole ``documents`` table and read them back."""
+    bound_batches(spark)
     folder = run_folder(spark, "token_planes")
     return read_token_files(write_token_files(read_table(spark, root, "documents"), folder))

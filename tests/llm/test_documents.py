@@ -10,6 +10,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,21 @@ def test_new_words_of_a_text_are_encoded_together():
     assert 0 < len(calls) <= 2
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    encoder = token_planes.TokenEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_planes.VOCABULARY))
+    library, calls, ids_of = encoder.tokenizer, [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: calls.append(text) or ids_of(text))
+    monkeypatch.setattr(token_planes, "encoder_of", lambda path: encoder)
+    # Made-up texts: each has a new word; then white space of other kinds, a closing sign inside, and no text.
+    texts = [f"The wörd{k}x, and" for k in range(200)]
+    texts += ["The  and", " The", "The \n and", "The\n and ", "\t", "", None, "The<|endoftext|> and  more"]
+    batch = pa.record_batch([[0.0] * len(texts), range(len(texts)), texts], names=["bucket", "doc_id", "text"])
+    (found,) = token_planes._encoder("")(iter([batch]))
+    for text, ids in zip(texts, found["ids"].to_pylist()):
+        assert np.frombuffer(ids, encoder.width).tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 0]
+    assert 0 < len(calls) < 20
+
+
 def test_remembered_words_take_little_memory():
     """Two workers and their executor share one limit, whatever number of distinct words they meet."""
     scorer = toxicity.ToxicityScorer([toxicity.Term("term", False, 0)])

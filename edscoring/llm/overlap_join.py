@@ -64,6 +64,9 @@ TREE_POINTS = 2_048
 #: Pairs whose parities are held against each other at once.
 CHECKED_PAIRS = 1 << 16
 
+#: Bits of a first shingle that tell it from others.  Two that agree in them only add pairs to look at, and zeros take little room.
+FIRST_BITS = np.uint64(0xFFFFFFFFFF000000)
+
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 POINT_DDL = (
@@ -234,7 +237,7 @@ def _points(percent: int, common: np.ndarray, holders: np.ndarray):
                 size = len(found)
                 ordered, place = _by_holders(found, common, holders)
                 number = size + 1 - -(-percent * size // 100) if size else 0
-                first = ordered[:number]
+                first = ordered[:number] & FIRST_BITS
                 sizes.append(size)
                 hashes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 points.append(packed_counts(found))
@@ -370,7 +373,7 @@ def _linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, percent: int)
     return confirmed(pairs.mapInArrow(_finely_bounded(percent), "high bigint, low bigint").distinct(), docs, percent)
 
 
-def _drawn_pairs(members: DataFrame, single: DataFrame, draw: int, partners: int, percent: int) -> DataFrame:
+def _drawn_pairs(members: DataFrame, points: DataFrame, draw: int, partners: int, percent: int) -> DataFrame:
     """For each document the ``partners`` most like it among those drawn from other parts under its shingles."""
     drawn = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(draw)), "doc_id", "part"))
     partner = members.groupBy("shingle").agg(drawn.alias("drawn"), F.min("part").alias("least"), F.max("part").alias("most"))
@@ -378,7 +381,7 @@ def _drawn_pairs(members: DataFrame, single: DataFrame, draw: int, partners: int
         "shingle", F.col("drawn.doc_id").alias("high"), F.col("drawn.part").alias("high_part")
     )
     met = members.join(partner, "shingle").where("part != high_part").select("high", F.col("doc_id").alias("low")).distinct()
-    points = single.select("doc_id", "point", "parities", "n_shingles").dropDuplicates(["doc_id"])
+    points = points.select("doc_id", "point", "parities", "n_shingles").dropDuplicates(["doc_id"])
     for side in ("high", "low"):
         met = met.join(points.toDF(side, f"{side}_point", f"{side}_parities", f"{side}_size"), side)
     best = Window.partitionBy("low").orderBy(F.desc("likeness"), "high")
@@ -391,10 +394,21 @@ def _held_by_several(single: DataFrame, percent: int) -> DataFrame:
 
     Of two that link, the shorter has at least ``percent`` of the longer's number of shingles.
     """
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    # Every first shingle is shuffled, so size and place travel as one number.
+    by_size = Window.partitionBy("shingle").orderBy("size_place")
     return (
         single.select("doc_id", "n_shingles", F.posexplode("first_shingles").alias("place", "shingle"))
-        .withColumns({"shorter": F.lag("n_shingles").over(by_size), "longer": F.lead("n_shingles").over(by_size)})
+        .select("doc_id", "shingle", F.expr("shiftleft(n_shingles, 32) + place").alias("size_place"))
+        .withColumns({"before": F.lag("size_place").over(by_size), "after": F.lead("size_place").over(by_size)})
+        .select(
+            "doc_id",
+            "shingle",
+            F.expr("cast(size_place & 2147483647 as int)").alias("place"),
+            *[
+                F.shiftright(column, 32).alias(name)
+                for column, name in (("size_place", "n_shingles"), ("before", "shorter"), ("after", "longer"))
+            ],
+        )
         .where(f"100 * shorter >= {percent} * n_shingles or 100 * n_shingles >= {percent} * longer")
         .select("doc_id", "place", "shingle")
     )
@@ -406,7 +420,7 @@ def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(part, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component")
 
 
-def _unconnected_pairs(members: DataFrame, single: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs in different parts whose counts allow the overlap."""
     holders = Window.partitionBy("shingle")
     shared = (
@@ -415,7 +429,7 @@ def _unconnected_pairs(members: DataFrame, single: DataFrame, percent: int) -> D
         .where("least != most")
         .groupBy("doc_id", "part")
         .agg(F.array_sort(F.collect_list(F.struct("place", "shingle", "slices"))).alias("shared"))
-        .join(single.select("doc_id", "n_shingles", "last", "point", "parities"), "doc_id")
+        .join(points.select("doc_id", "n_shingles", "last", "point", "parities"), "doc_id")
         .select("*", F.posexplode("shared").alias("before", "met"))
         .select("*", "met.shingle", "met.slices")
         .withColumn("after", F.expr("n_shingles - met.place"))
@@ -449,7 +463,7 @@ def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> Da
     than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    points = stored(docs.mapInArrow(_points(percent, *common_shingles(docs)), POINT_DDL), "points")
+    points = stored(docs.mapInArrow(_points(percent, *common_shingles(docs)), POINT_DDL), "points", compression="zstd")
     with_text = points.where("n_shingles > 0 and doc_id is not null")
     copies = stored(
         with_text.select("set_hash", "doc_id")
@@ -457,17 +471,18 @@ def overlapping_documents(docs: DataFrame, percent: int = OVERLAP_PERCENT) -> Da
         .where("doc_id != first_id"),
         "copies",
     )
-    distinct = with_text.join(copies, ["doc_id", "set_hash"], "left_anti").drop("set_hash")
-    single = stored(distinct.drop("first_shingles", "all_parities"), "single")
+    # Without copies; only lists of shingles are taken from here, as each use shuffles what it takes.
+    distinct = with_text.join(copies, ["doc_id", "set_hash"], "left_anti")
+    drawn = stored(distinct.select("doc_id", "drawn"), "drawn")
     links = copies.select(F.col("doc_id").alias("high"), F.col("first_id").alias("low"))
-    by_chance = single.select("doc_id", F.col("doc_id").alias("part"), F.explode("drawn").alias("shingle"))
-    found = _linked(_drawn_pairs(by_chance, single, 0, DRAWN_PARTNERS, percent), with_text, docs, percent)
+    by_chance = drawn.select("doc_id", F.col("doc_id").alias("part"), F.explode("drawn").alias("shingle"))
+    found = _linked(_drawn_pairs(by_chance, with_text, 0, DRAWN_PARTNERS, percent), with_text, docs, percent)
     links = stored(links.union(found), "drawn_links")
     held = stored(_held_by_several(distinct, percent), "held")
     for draw in range(1, 1 + LATER_DRAWS):
-        drawn = _drawn_pairs(_placed(held, links), single, draw, LATER_PARTNERS, percent)
-        links = stored(links.union(_linked(drawn, with_text, docs, percent)), "drawn_links")
-    rest = _linked(_unconnected_pairs(_placed(held, links), single, percent), with_text, docs, percent)
+        pairs = _drawn_pairs(_placed(held, links), with_text, draw, LATER_PARTNERS, percent)
+        links = stored(links.union(_linked(pairs, with_text, docs, percent)), "drawn_links")
+    rest = _linked(_unconnected_pairs(_placed(held, links), with_text, percent), with_text, docs, percent)
     components = connected_components(links.union(rest))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (

@@ -113,6 +113,17 @@ def test_near_copies_that_do_not_link_are_not_listed(spark, monkeypatch):
     assert links <= listed[-1] <= 2 * links + 150
 
 
+def test_counts_of_the_documents_are_written_once(spark, monkeypatch):
+    """They are most of what the search keeps on disk for each document."""
+    written, write = [], overlap_join.stored
+    monkeypatch.setattr(overlap_join, "stored", lambda df, *rest, **options: written.append(df.columns) or write(df, *rest, **options))
+    # Made-up texts: two copies and one that differs in its last word.
+    texts = [" ".join(f"w{k}" for k in range(60))] * 2 + [" ".join(f"w{k}" for k in range(59)) + " other"]
+    found = overlap_join.overlapping_documents(rows(spark, texts)).collect()
+    assert sorted(map(tuple, found)) == [(0, 56, 0), (1, 56, 0), (2, 56, 0)]
+    assert sum("parities" in columns for columns in written) == 1
+
+
 def any_place(sizes):
     """Places that allow any overlap."""
     return np.stack([0 * sizes, sizes, sizes, 0 * sizes], axis=1)

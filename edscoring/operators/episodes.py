care_episodes: move visits to their patient before they get scores

Symptom: Finding care episodes shuffled over three times the size of its input.
Evidence: On 0.09 GB it shuffled 293 MB, of which 195 MB were visits on their way to their patient, already widened by nine exact scores and the beginnings of nine sums.
Fix: Visits are moved, sorted and assigned to their episode while they are short, and get their scores afterwards; the sums then follow the sorted visits instead of sorting wide rows again.
Effect: at 1 GB of input CPU 686 -> 674 s, shuffle 2.96 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 403 -> 508 MB; at 6 GB of input CPU 3675 -> 2428 s, shuffle 17.67 -> 11.19 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 403 -> 440 MB; with hot keys, at 1 GB of input CPU 792 -> 473 s, shuffle 2.81 -> 1.80 GB, spill 0.27 -> 0.17 GB, read 0.66 -> 0.66 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 906 -> 1111 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edscoring.functions.columns import MICROS_PER_HOUR
@@ -12,26 +12,49 @@ RETURN_HOURS = 72
 HANDOVER_HOURS = 24
 
 
+def in_episodes(visits: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
+    """Add ``episode``, the discharge that began the episode of each visit, and lay the visits out by episode.
+
+    ``unknown`` is the visit's id if its patient is unknown, so that it stands
+    alone; ``new_facility`` marks one visit to each facility of the episode.
+    Visits without a discharge time are in no episode.
+    """
+    in_time = Window.partitionBy("patient_id", "unknown").orderBy("discharge_at")
+    until_now = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_facility = Window.partitionBy("patient_id", "unknown", "episode").orderBy("facility_id")
+    discharge, facility = F.unix_micros("discharge_at"), F.col("facility_id")
+    begun = F.when(F.col("_since_last") <= hours * MICROS_PER_HOUR, None).otherwise(F.col("discharge_at"))
+    return (
+        visits.where(F.col("discharge_at").isNotNull())
+        .withColumn("unknown", F.when(F.col("patient_id").isNull(), F.col("visit_id")))
+        .withColumn("_since_last", discharge - F.lag(discharge).over(in_time))
+        .withColumn("episode", F.max(begun).over(until_now))
+        .withColumn("new_facility", facility.isNotNull() & ~facility.eqNullSafe(F.lag(facility).over(by_facility)))
+        .drop("_since_last")
+    )
+
+
 def care_episodes(scored: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
     """Chains of visits in which a patient returned at most ``hours`` after the visit before.
 
-    ``scored`` holds one row per visit.  Spark's session windows merge the
-    visits in order of time and hold just one open episode, however often a
-    patient comes back.  A visit of an unknown patient is its own episode.
+    ``scored`` holds one row per visit.  A visit of an unknown patient is its
+    own episode.  If :func:`in_episodes` ran before the visits got their
+    scores, they were moved and sorted while their rows were short.  The sums
+    follow that order and hold just one open episode.
     """
-    # A session closes at its gap, so one more microsecond keeps returns after exactly these hours.
-    session = F.session_window("discharge_at", f"{hours} hours 1 microsecond")
-    unknown = F.when(F.col("patient_id").isNull(), F.col("visit_id"))
+    if "episode" not in scored.columns:
+        scored = in_episodes(scored, hours)
+    # The smallest pair can't be kept in a hash table, so Spark sums along the sorted visits.
     first = F.min(F.struct("discharge_at", "visit_id"))
-    episodes = scored.withColumn("unknown", unknown).groupBy("patient_id", "unknown", session).agg(
+    episodes = scored.groupBy("patient_id", "unknown", "episode").agg(
         first["visit_id"].alias("first_visit_id"),
         F.min("discharge_at").alias("start_at"),
         F.max("discharge_at").alias("end_at"),
         F.count(F.lit(1)).alias("visits"),
-        F.size(F.collect_set("facility_id")).cast("bigint").alias("facilities"),
+        F.count_if("new_facility").alias("facilities"),
         *[F.sum(c).alias(f"sum_{c}") for c in SCORES],
     )
-    return episodes.drop("unknown", "session_window")
+    return episodes.drop("unknown", "episode")
 
 
 def ambulance_arrivals(visits: DataFrame, runs: DataFrame, hours: int = HANDOVER_HOURS) -> DataFrame:

@@ -1,12 +1,14 @@
 """Monitoring reports over a few made-up visits, with results worked out by hand."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from edscoring.operators import episodes, file_quality, monitoring
+from edscoring.plans import monitoring as jobs
 from edscoring.schema import SCORE, SCORES
 
 
@@ -108,6 +110,29 @@ def test_episodes_match_a_scan(spark):
     )
 
 
+def test_episodes_with_gaps_in_the_data(spark):
+    """Unknown facilities aren't counted, visits without a time are in no episode, a microsecond too late is too late."""
+    visits = [
+        (1, 1, None, "2016-01-01 00:00:00"),
+        (2, 1, 5, "2016-01-01 01:00:00"),
+        (3, 1, 6, "2016-01-01 02:00:00"),
+        (4, 1, 5, "2016-01-04 02:00:00"),
+        (5, 1, None, "2016-01-07 02:00:00.000001"),
+        (6, 1, 5, None),
+        (7, None, 5, None),
+    ]
+    found = episodes.care_episodes(with_scores(table(spark, visits, "visit_id long, patient_id long, facility_id int, discharge_at string")))
+    assert rows(found, "first_visit_id", "visits", "facilities") == [(1, 4, 2), (5, 1, 0)]
+
+
+def test_visits_are_moved_to_their_episodes_before_they_get_scores(spark, data_dir):
+    plan = jobs.care_episodes(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above, *moves = plan.split("Exchange hashpartitioning")
+    sums, join, _ = above.partition("BroadcastHashJoin")
+    assert join and len(moves) == 2
+    assert "SortAggregate" in sums and "Sort [" not in sums
+
+
 def test_ambulance_runs_belong_to_the_first_visit_after_them(spark):
     visits = [(1, 5, 1, "2016-01-01 10:00"), (2, 5, 1, "2016-01-01 20:00"), (3, 5, 2, "2016-01-01 09:00"), (4, None, 1, "2016-01-01 09:00")]
     runs = [

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -80,22 +80,27 @@ def merge_visits(
     spark = batch.sparkSession
     incoming = batch.withColumn(MONTH, utc_month(F.col("discharge_at")))
     stored = read_months(spark, table, (complete(batch) if complete else batch).schema)
+    if batch.isEmpty():
+        return stored.where(F.lit(False)), []
     known, touched = set(), incoming
     if not stored.isEmpty():
         known = _months_of(stored.join(incoming.select("visit_id"), "visit_id", "left_semi"))
         kept = stored.where(in_months(list(known | _months_of(incoming))))
         touched = kept.unionByName(incoming, allowMissingColumns=True)
 
-    folder = run_folder(spark, "superseded_visits")
-    _superseded(touched.select("visit_id", "received_at", MONTH)).write.parquet(folder)
-    superseded = spark.read.schema(touched.select("visit_id", "received_at", MONTH).schema).parquet(folder)
+    folder, counted = run_folder(spark, "superseded_visits"), Observation()
+    versions = touched.select("visit_id", "received_at", MONTH)
+    # The busiest month is counted as its ids pass by; the count is exact for up to 7,500 months.
+    busiest_month = F.expr(f"approx_top_k({MONTH}, 1)").alias("busiest")
+    _superseded(versions.observe(counted, busiest_month)).write.parquet(folder)
+    superseded = spark.read.schema(versions.schema).parquet(folder)
     emptied = known & _months_of(superseded)
     if emptied:
         old = superseded.select(F.col("visit_id").alias("_id"), F.col(MONTH).alias("_month"))
         gone = (F.col("visit_id") == F.col("_id")) & F.col(MONTH).eqNullSafe(F.col("_month"))
         emptied -= _months_of(touched.where(in_months(list(emptied))).join(old, gone, "left_anti"))
 
-    busiest = touched.groupBy(MONTH).count().agg(F.max("count")).first()[0] or 0
+    busiest = counted.get["busiest"][0]["count"]
     part = F.pmod(F.hash("visit_id"), F.lit(1 + busiest // VISITS_PER_FILE))
     marked = touched.withColumn("_superseded", F.lit(False)).unionByName(
         superseded.withColumn("_superseded", F.lit(True)), allowMissingColumns=True

@@ -140,6 +140,29 @@ def test_empty_input_gives_an_empty_table(spark, tmp_path):
     assert codes(upsert(str(tmp_path / "t"), made_up(spark, (1, 1, 1, "A")))) == [(1, "A")]
 
 
+def test_first_batch_is_read_whole_only_twice(spark, tmp_path):
+    """Once for its ids and once for its whole visits; its first rows also show that it isn't empty."""
+    read = spark.sparkContext.accumulator(0)
+    batch = made_up(spark, *[(i % 100, i % 3 or None, 1 + i // 100, str(i)) for i in range(400)])
+
+    def counted(visit):
+        read.add(1)
+        return visit
+
+    got = upsert(str(tmp_path / "t"), spark.createDataFrame(batch.rdd.map(counted), batch.schema))
+    assert codes(got) == [(i, str(300 + i)) for i in range(100)]
+    assert 2 * 400 <= read.value < 3 * 400
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1, 1, "A"), (2, None, 1, "B")]])
+def test_empty_batch_changes_nothing(spark, tmp_path, rows):
+    """Also one whose emptiness shows only as it is read."""
+    table = str(tmp_path / "t")
+    upsert(table, made_up(spark, *rows))
+    found = codes(upsert(table, made_up(spark, (3, 1, 1, "C")).where(F.length("dx") > 1)))
+    assert found == [(i, dx) for i, _, _, dx in rows]
+
+
 def test_versions_in_several_months_of_one_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "VISITS_PER_FILE", 1)
     table = str(tmp_path / "t")

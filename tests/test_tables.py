@@ -85,6 +85,27 @@ def test_streamed_daily_totals_match_batch(spark, data_dir):
     assert same(streamed, batch.select(*streamed.columns))
 
 
+def test_daily_totals_read_a_first_batch_three_times(spark, data_dir, tmp_path):
+    """For its ids, for the totals and for its whole visits; its first rows also show that it isn't empty."""
+    root = os.path.join(data_dir, "sf0.01")
+    scores, rows = checked_score_file(spark, root, "2015_icd10_update.csv")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    visits = streams.arriving_visits(spark, root)
+    stream = visits.mapInArrow(counted, visits.schema)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        stream_jobs.stream_daily_totals(stream, scores, *[str(tmp_path / d) for d in ("latest", "totals", "checkpoint")], rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert 3 <= read.value / read_visits(spark, root).count() < 4
+
+
 VISIT = "visit_id bigint, discharge_at timestamp, received_at timestamp, dx string"
 
 
